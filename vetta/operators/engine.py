@@ -444,3 +444,21 @@ class Evaluation:
             "passed",
             "error",
         )
+
+
+def apply_rules(df, rules, key_value=0):
+    """Apply rules to one table: ``(audit, verdicts)``.
+
+    ``df`` needs a unique-per-record ``row_id`` column (copies of a record
+    may repeat it). ``rules`` are :class:`Rule` objects, whatever their
+    feed_id; they are evaluated together as one group. audit has row_id and
+    failed_rules; verdicts has rule_id, rule_type, severity, row_count,
+    failure_count, metric_value, threshold, passed and error.
+    """
+    rows = df.withColumn("feed_id", F.lit(key_value).cast("bigint"))
+    rules = [Rule(**{**r.__dict__, "feed_id": key_value}) for r in rules]
+    ev = Evaluation(rows, rules)
+    stats = ev.group_stats()
+    audit = ev.audit(stats, carry=())
+    verdicts = ev.verdicts(audit, None, stats).drop("feed_id")
+    return audit.drop("feed_id"), verdicts
