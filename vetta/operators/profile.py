@@ -90,14 +90,15 @@ def grouped_profile(df, cols, keys=()):
     )
 
 
-def column_profile(df, cols=None, approx=False, rsd=0.01):
+def column_profile(df, cols=None, approx=False, lg_k=14):
     """Schema and statistics per column.
 
     Columns: column_name, ordinal, data_type, row_count, null_count,
     null_ratio, distinct_count, distinct_ratio. With ``approx=True`` the
-    distinct count comes from a HyperLogLog++ sketch (relative standard
-    deviation ``rsd``) computed in the same single aggregate as the null
-    counts, with no shuffle of values; the other figures stay exact.
+    distinct count comes from a mergeable HLL sketch with 2^``lg_k``
+    buckets (about 0.8% standard error at 14), computed in the same single
+    aggregate as the null counts, with no shuffle of values; the other
+    figures stay exact.
     """
     cols = list(cols or df.columns)
     spark = df.sparkSession
@@ -106,7 +107,7 @@ def column_profile(df, cols=None, approx=False, rsd=0.01):
         aggs = [F.count(F.lit(1)).alias("__n")]
         for i, c in enumerate(cols):
             aggs.append(F.count_if(col(c).isNull()).alias(f"__x{i}"))
-            aggs.append(F.approx_count_distinct(_as_text(df, c), rsd).alias(f"__d{i}"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_as_text(df, c), lg_k)).alias(f"__d{i}"))
         rows = F.array(
             *[
                 F.struct(
