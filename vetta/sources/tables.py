@@ -11,3 +11,26 @@ def read_table(spark, base_dir, name):
 def tables(spark, base_dir, *names):
     """Read several tables at once, in the order given."""
     return tuple(read_table(spark, base_dir, n) for n in names)
+
+
+def _is_directory(spark, path):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark, base_dir, name, max_files_per_trigger=None):
+    """Read table ``name`` as a stream of its Parquet files.
+
+    A table stored as one file is addressed by a glob that matches exactly
+    that file, since the streaming file source watches folders and globs.
+    """
+    path = os.path.join(base_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    if not _is_directory(spark, path):
+        path = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
