@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from vetta.functions.columns import col, email_key, to_double
+from vetta.functions.columns import col, email_key, strip_ws, to_double
 from vetta.model import CONTACT_FIELDS
 from vetta.operators import profile
 from vetta.sources import samples
@@ -36,7 +36,7 @@ def column_profile(spark, base_dir):
 
 
 def approx_column_profile(spark, base_dir):
-    """As :func:`column_profile` with distinct counts from HyperLogLog++ (1% standard error)."""
+    """As :func:`column_profile` with distinct counts from mergeable HLL sketches (under 1% error)."""
     return profile.column_profile(_contacts(spark, base_dir), approx=True)
 
 
@@ -142,7 +142,7 @@ def duplicate_row_report(spark, base_dir):
 def email_domain_profile(spark, base_dir):
     """Rows and distinct emails per domain (lower-cased); emails without a domain under NULL."""
     df = _contacts(spark, base_dir).where(F.col("email").isNotNull())
-    e = F.lower(F.trim(F.col("email")))
+    e = F.lower(strip_ws("email"))
     at = F.locate("@", F.reverse(e))
     domain = F.when(at > 0, F.substring_index(e, "@", -1))
     domain = F.when(domain != "", domain)
@@ -161,3 +161,26 @@ def cross_file_email_uniqueness(spark, base_dir):
         F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("rows")
     )
     return g.where(F.col("files") >= 2)
+
+
+def contact_duplicate_clusters(spark, base_dir):
+    """Rows that belong together through a shared email or phone, directly or through other rows.
+
+    Email key: trimmed, lower-cased, non-empty. Phone key: the ten digits
+    before the first letter (a leading 1 of eleven dropped). One row per
+    row_id in a component of two or more: the component's smallest row_id
+    and its size.
+    """
+    from vetta.functions.columns import phone_key
+    from vetta.operators.clusters import components_with_size, connected_components
+
+    df = _contacts(spark, base_dir)
+    keys = F.array(
+        F.when(email_key("email").isNotNull(), F.concat(F.lit("e:"), email_key("email"))),
+        F.when(phone_key("phone").isNotNull(), F.concat(F.lit("p:"), phone_key("phone"))),
+    )
+    node_keys = df.select(F.col("row_id").alias("node"), F.explode(F.array_compact(keys)).alias("key"))
+    comps = components_with_size(connected_components(node_keys))
+    return comps.select(
+        F.col("node").alias("row_id"), F.col("component").alias("cluster_id"), F.col("size").cast("bigint").alias("cluster_size")
+    )
