@@ -1,7 +1,5 @@
 """Profile, classify, suggest and apply: metadata and rule suggestion per feed."""
 
-import json
-
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,71 +224,83 @@ def masked_sample_export(spark, base_dir, n=20):
 _DOC_RESULT = "valid boolean, error_kind string, columns string"
 
 
-def _parse_doc(text):
+def _document_checker():
+    """Build the per-document check as a closure, so it ships to executors by value."""
     import ast
+    import json
 
-    t = text.strip()
-    try:
-        doc = json.loads(t)
-    except ValueError:
+    def parse(text):
+        t = text.strip()
         try:
-            doc = ast.literal_eval(t)
-        except (ValueError, SyntaxError, MemoryError, RecursionError, TypeError):
-            return None
-    return doc if isinstance(doc, dict) else None
-
-
-def _is_str(v):
-    return isinstance(v, str)
-
-
-def _valid_doc(doc):
-    dm = doc.get("dataset_metadata")
-    if not isinstance(dm, dict):
-        return False
-    if not (_is_str(dm.get("dataset_name")) and isinstance(dm.get("contains_pii"), bool) and _is_str(dm.get("business_domain"))):
-        return False
-    cols = doc.get("columns")
-    if not isinstance(cols, list):
-        return False
-    for c in cols:
-        if not isinstance(c, dict) or not (_is_str(c.get("column_name")) and _is_str(c.get("semantic_type"))):
+            doc = json.loads(t)
+        except ValueError:
+            try:
+                doc = ast.literal_eval(t)
+            except (ValueError, SyntaxError, MemoryError, RecursionError, TypeError):
+                return None
+        return doc if isinstance(doc, dict) else None
+
+    def is_str(v):
+        return isinstance(v, str)
+
+    def valid(doc):
+        dm = doc.get("dataset_metadata")
+        if not isinstance(dm, dict):
             return False
-        if "pii_category" not in c or not (c["pii_category"] is None or _is_str(c["pii_category"])):
+        if not (is_str(dm.get("dataset_name")) and isinstance(dm.get("contains_pii"), bool) and is_str(dm.get("business_domain"))):
             return False
-        rules = c.get("recommended_quality_rules")
-        if not isinstance(rules, list):
+        cols = doc.get("columns")
+        if not isinstance(cols, list):
             return False
-        for r in rules:
-            if not isinstance(r, dict) or not _is_str(r.get("rule_type")) or not _is_str(r.get("description")):
+        for c in cols:
+            if not isinstance(c, dict) or not (is_str(c.get("column_name")) and is_str(c.get("semantic_type"))):
                 return False
-            if r.get("expression") is not None and not _is_str(r.get("expression")):
+            if "pii_category" not in c or not (c["pii_category"] is None or is_str(c["pii_category"])):
                 return False
-            if r.get("severity") not in ("low", "medium", "high"):
+            rules = c.get("recommended_quality_rules")
+            if not isinstance(rules, list):
                 return False
-    return True
-
-
-def check_document(text):
-    """Validate one metadata document: ``(valid, error_kind, columns_json)``.
-
-    columns_json lists ``[column_name, semantic_type]`` of a valid document.
-    """
-    doc = _parse_doc(text)
-    if doc is None:
-        return False, "parse", None
-    if not _valid_doc(doc):
-        return False, "schema", None
-    return True, None, json.dumps([[c["column_name"], c["semantic_type"]] for c in doc["columns"]])
+            for r in rules:
+                if not isinstance(r, dict) or not is_str(r.get("rule_type")) or not is_str(r.get("description")):
+                    return False
+                if r.get("expression") is not None and not is_str(r.get("expression")):
+                    return False
+                if r.get("severity") not in ("low", "medium", "high"):
+                    return False
+        return True
+
+    def check(text):
+        doc = parse(text)
+        if doc is None:
+            return False, "parse", None
+        if not valid(doc):
+            return False, "schema", None
+        return True, None, json.dumps([[c["column_name"], c["semantic_type"]] for c in doc["columns"]])
+
+    return check
+
+
+check_document = _document_checker()
+check_document.__doc__ = """Validate one metadata document: ``(valid, error_kind, columns_json)``.
+
+The text, trimmed, must be one dictionary literal in JSON or Python-literal
+syntax, with dataset_metadata (dataset_name, contains_pii, business_domain)
+and a columns list whose items carry column_name, semantic_type,
+pii_category (text or null) and recommended_quality_rules (rule_type,
+optional expression, severity low/medium/high, description). columns_json
+lists ``[column_name, semantic_type]`` of a valid document.
+"""
 
 
 def validate_documents(docs):
     """Parse and validate ``doc_text`` of each row (Arrow-batched Python, one small helper per value)."""
     import pandas as pd
 
+    checker = _document_checker()
+
     @F.pandas_udf(_DOC_RESULT)
     def check(texts: pd.Series) -> pd.DataFrame:
-        out = [check_document(t) for t in texts]
+        out = [checker(t) for t in texts]
         return pd.DataFrame(out, columns=["valid", "error_kind", "columns"])
 
     return docs.withColumn("__check", check(F.col("doc_text")))
