@@ -207,7 +207,16 @@ class Evaluation:
         return f"__o{i}_a", f"__o{i}_b"
 
     def group_stats(self):
-        """One row per group: row count, outlier statistics, correlations and dominant shapes."""
+        """One row per group: row count, outlier statistics, correlations and dominant shapes.
+
+        The result is small (one row per group) and is used by the flags and
+        the verdicts alike, so it is cached after its first computation.
+        """
+        if getattr(self, "_stats", None) is None:
+            self._stats = self._group_stats().cache()
+        return self._stats
+
+    def _group_stats(self):
         k = self.key
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for i, ((c, cast, method), feeds) in enumerate(sorted(self.outlier_specs.items(), key=str)):

@@ -36,7 +36,9 @@ def _profile(df, cols, keys):
 
 def _date_order(df, cols, keys):
     """Per group and ordered pair (later, earlier): rows with both dates, and rows where later > earlier."""
-    d = {c: to_date(c) for c in cols}
+    names = {c: f"__d{i}" for i, c in enumerate(cols)}
+    df = df.select(*keys, *[to_date(c).alias(names[c]) for c in cols])
+    d = {c: F.col(names[c]) for c in cols}
     aggs = []
     pairs = list(permutations(cols, 2))
     for i, (a, b) in enumerate(pairs):

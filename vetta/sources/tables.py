@@ -3,9 +3,28 @@
 import os
 
 
+# Tables large enough that their per-row work (regular expressions, casts) should use every core.
+ROW_TABLES = ("contact_rows", "csv_lines", "documents", "lineitem", "orders", "events", "labeled_values")
+
+
+def spread(df):
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as a single file or row group is read by one task, which
+    would also run all the per-row work before the first shuffle. Round-robin
+    repartitioning to the default parallelism fixes that; when the scan is
+    already split at least that finely, as with large tables, nothing is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark, base_dir, name):
     """Read table ``name`` stored as Parquet under ``base_dir``."""
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    return spread(df) if name in ROW_TABLES else df
 
 
 def tables(spark, base_dir, *names):
