@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from vetta.functions import sql_text as _s
 from vetta.functions.columns import col, email_key, strip_ws, to_double
 from vetta.model import CONTACT_FIELDS
 from vetta.operators import profile
@@ -184,3 +185,105 @@ def contact_duplicate_clusters(spark, base_dir):
     return comps.select(
         F.col("node").alias("row_id"), F.col("component").alias("cluster_id"), F.col("size").cast("bigint").alias("cluster_size")
     )
+
+
+# ----- DuckDB statements of the same results, used as test oracles ---------------------
+
+_ALL_COLUMNS = ("row_id", "file_id", "line_no", *CONTACT_FIELDS, "ingested_at")
+
+
+def _unpivot_sql(cols, value=lambda c: f"CAST({c} AS VARCHAR)"):
+    parts = [f"SELECT '{c}' AS column_name, {value(c)} AS value FROM contact_rows" for c in cols]
+    return " UNION ALL ".join(parts)
+
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in RAW_TABLES)
+
+COLUMN_NULL_RATIOS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"(count(*) - count({c})) / nullif(count(*), 0) AS null_ratio FROM contact_rows"
+    for c in _ALL_COLUMNS
+)
+
+COLUMN_DISTINCT_RATIOS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_count, "
+    f"(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)) / nullif(count(*), 0) AS distinct_ratio FROM contact_rows"
+    for c in _ALL_COLUMNS
+)
+
+CONTACT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS ordinal, '{t}' AS data_type, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS null_count, (count(*) - count({c})) / nullif(count(*), 0) AS null_ratio, "
+    f"CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_count, "
+    f"(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)) / nullif(count(*), 0) AS distinct_ratio FROM contact_rows"
+    for i, (c, t) in enumerate(
+        zip(_ALL_COLUMNS, ["bigint", "bigint", "bigint", *["string"] * 9, "timestamp"])
+    )
+)
+
+PER_FILE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT file_id, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_count FROM contact_rows GROUP BY file_id"
+    for c in CONTACT_FIELDS
+)
+
+TOP_TEN_VALUES_SQL = f"""
+WITH v AS ({_unpivot_sql(CONTACT_FIELDS)}),
+c AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC) AS rk FROM c)
+SELECT column_name, CAST(rk AS INTEGER) AS rank, value, CAST(n AS BIGINT) AS count, n / (SELECT count(*) FROM contact_rows) AS share
+FROM r WHERE rk <= 10
+"""
+
+VALUE_LENGTHS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(min(length({c})) AS INTEGER) AS min_len, CAST(max(length({c})) AS INTEGER) AS max_len, "
+    f"avg(length({c})) AS avg_len, CAST(count(*) FILTER (WHERE length({c}) = 0) AS BIGINT) AS empty_count, "
+    f"CAST(count(*) FILTER (WHERE regexp_matches({c}, '^\\s|\\s$')) AS BIGINT) AS padded_count FROM contact_rows"
+    for c in CONTACT_FIELDS
+)
+
+SHAPE_COUNTS_SQL = f"""
+WITH v AS ({_unpivot_sql(CONTACT_FIELDS, value=_s.shape)}),
+c AS (SELECT column_name, value AS shape, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, shape, CAST(n AS BIGINT) AS count, n / sum(n) OVER (PARTITION BY column_name) AS share FROM c
+"""
+
+NULL_MASKS_SQL = (
+    "SELECT concat("
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '1' ELSE '0' END" for c in CONTACT_FIELDS)
+    + ") AS null_mask, CAST(count(*) AS BIGINT) AS row_count FROM contact_rows GROUP BY 1"
+)
+
+NUMERIC_FIELD_STATS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(count(x) FILTER (WHERE NOT isnan(x)) AS BIGINT) AS numeric_count,
+    CAST(count(*) FILTER (WHERE isnan(x)) AS BIGINT) AS nan_count,
+    CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND x IS NULL) AS BIGINT) AS unparsable_count,
+    min(x) FILTER (WHERE NOT isnan(x)) AS min, max(x) FILTER (WHERE NOT isnan(x)) AS max,
+    avg(x) FILTER (WHERE NOT isnan(x)) AS mean, stddev_samp(x) FILTER (WHERE NOT isnan(x)) AS stddev,
+    quantile_cont(x, 0.25) FILTER (WHERE NOT isnan(x)) AS q1, quantile_cont(x, 0.5) FILTER (WHERE NOT isnan(x)) AS median,
+    quantile_cont(x, 0.75) FILTER (WHERE NOT isnan(x)) AS q3
+    FROM (SELECT {c}, {_s.to_double(c)} AS x FROM contact_rows)"""
+    for c in ("price", "quantity")
+)
+
+FIRST_TWENTY_ROWS_SQL = "SELECT * FROM contact_rows ORDER BY row_id LIMIT 20"
+
+REPEATED_ROWS_SQL = f"""
+SELECT row_id, file_id, CAST(count(*) AS BIGINT) AS copies FROM contact_rows
+GROUP BY {", ".join(_ALL_COLUMNS)} HAVING count(*) > 1
+"""
+
+EMAIL_DOMAINS_SQL = """
+WITH e AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS e FROM contact_rows WHERE email IS NOT NULL)
+SELECT CASE WHEN strpos(e, '@') > 0 AND split_part(e, '@', -1) <> '' THEN split_part(e, '@', -1) END AS domain,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT e) AS BIGINT) AS distinct_emails
+FROM e GROUP BY 1
+"""
+
+EMAILS_ACROSS_FILES_SQL = """
+WITH f AS (SELECT DISTINCT file_id, feed_id FROM delivered_files),
+r AS (SELECT f.feed_id, c.file_id, lower(regexp_replace(c.email, '^\\s+|\\s+$', '', 'g')) AS email
+      FROM contact_rows c JOIN f USING (file_id))
+SELECT feed_id, email, CAST(count(DISTINCT file_id) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS rows
+FROM r WHERE email IS NOT NULL AND email <> '' GROUP BY 1, 2 HAVING count(DISTINCT file_id) >= 2
+"""

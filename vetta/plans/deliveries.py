@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from vetta.functions import sql_text as _s
 from vetta.functions.columns import col, to_date
 from vetta.model import CONTACT_FIELDS
 from vetta.plans.feed_quality import previous_files
@@ -152,3 +153,65 @@ def schema_drift_by_file(spark, base_dir):
         ).alias("reordered"),
         (F.col("h") == F.col("e")).alias("matches"),
     )
+
+
+# ----- DuckDB statements of the same results, used as test oracles ---------------------
+
+_F = ", ".join(CONTACT_FIELDS)
+
+CURRENT_CONTACTS_SQL = f"""
+WITH f AS (SELECT DISTINCT file_id, feed_id, file_name, delivered_at FROM delivered_files),
+r AS (SELECT f.feed_id, f.file_name, c.line_no, c.row_id, c.file_id, {", ".join("c." + x for x in CONTACT_FIELDS)}, c.ingested_at,
+             row_number() OVER (PARTITION BY f.feed_id, f.file_name, c.line_no ORDER BY f.delivered_at DESC, c.file_id DESC, c.row_id DESC) AS rk
+      FROM contact_rows c JOIN f USING (file_id))
+SELECT feed_id, file_name, line_no, row_id, file_id, {_F}, ingested_at FROM r WHERE rk = 1
+"""
+
+MANIFEST_RECONCILIATION_SQL = """
+WITH f AS (SELECT DISTINCT file_id, feed_id, declared_rows FROM delivered_files WHERE zone = 'loaded'),
+c AS (SELECT file_id, count(*) AS n, count(DISTINCT row_id) AS d FROM contact_rows GROUP BY 1)
+SELECT f.file_id, f.feed_id, f.declared_rows, CAST(coalesce(n, 0) AS BIGINT) AS loaded_rows, CAST(coalesce(d, 0) AS BIGINT) AS distinct_rows,
+  CASE WHEN coalesce(n, 0) = 0 THEN 'empty' WHEN declared_rows IS NULL THEN 'undeclared'
+       WHEN declared_rows = coalesce(d, 0) THEN 'match' ELSE 'mismatch' END AS status
+FROM f LEFT JOIN c USING (file_id)
+"""
+
+DELIVERY_DELAYS_SQL = """
+WITH f AS (SELECT DISTINCT file_id, feed_id, business_date, delivered_at FROM delivered_files),
+d AS (SELECT feed_id, epoch_us(delivered_at) / 3600000000.0 - epoch_us(CAST(business_date AS TIMESTAMP)) / 3600000000.0 AS h FROM f)
+SELECT feed_id, CAST(count(*) AS BIGINT) AS files, min(h) AS min_delay, quantile_cont(h, 0.5) AS median_delay, max(h) AS max_delay,
+       CAST(count(*) FILTER (WHERE h > 48) AS BIGINT) AS late_files
+FROM d GROUP BY 1
+"""
+
+LATE_ORDERS_SQL = f"""
+WITH f AS (SELECT DISTINCT file_id, feed_id, business_date FROM delivered_files),
+r AS (SELECT c.file_id, f.feed_id, f.business_date, {_s.to_date('c.order_date')} AS od FROM contact_rows c JOIN f USING (file_id))
+SELECT file_id, feed_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE od < business_date - INTERVAL 30 DAY) AS BIGINT) AS late_rows,
+       count(*) FILTER (WHERE od < business_date - INTERVAL 30 DAY) / count(*) AS late_share
+FROM r GROUP BY 1, 2
+"""
+
+NULL_RATIO_DRIFT_SQL = f"""
+WITH f AS (SELECT DISTINCT d.file_id, d.feed_id, d.delivered_at FROM delivered_files d WHERE d.file_id IN (SELECT file_id FROM contact_rows)),
+p AS (SELECT file_id, feed_id, lag(file_id) OVER (PARTITION BY feed_id ORDER BY delivered_at, file_id) AS prev_file_id FROM f),
+n AS ({" UNION ALL ".join(f"SELECT file_id, '{c}' AS column_name, (count(*) - count({c})) / count(*) AS r FROM contact_rows GROUP BY file_id" for c in CONTACT_FIELDS)})
+SELECT p.file_id, p.prev_file_id, p.feed_id, a.column_name, a.r AS null_ratio, b.r AS prev_null_ratio, a.r - b.r AS delta
+FROM p JOIN n a ON a.file_id = p.file_id JOIN n b ON b.file_id = p.prev_file_id AND b.column_name = a.column_name
+WHERE p.prev_file_id IS NOT NULL
+"""
+
+HEADER_DRIFT_SQL = """
+WITH f AS (SELECT DISTINCT file_id, feed_id FROM delivered_files WHERE zone = 'landing'),
+h AS (SELECT file_id, list_transform(string_split(regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', ''), ','), lambda x: lower(trim(x))) AS h
+      FROM (SELECT DISTINCT file_id, line FROM csv_lines WHERE line_no = 1)),
+j AS (SELECT f.file_id, f.feed_id, h.h, e.expected_columns AS e FROM f JOIN h USING (file_id) JOIN feeds e USING (feed_id))
+SELECT file_id, feed_id,
+  list_sort(list_distinct(list_filter(e, lambda x: NOT list_contains(h, x)))) AS missing,
+  list_sort(list_distinct(list_filter(h, lambda x: NOT list_contains(e, x)))) AS extra,
+  list_sort(list_distinct(list_filter(h, lambda x: len(list_filter(h, lambda y: y = x)) > 1))) AS duplicated,
+  (list_sort(list_distinct(h)) = list_sort(list_distinct(e)) AND list_filter(h, lambda x, i: list_position(h, x) = i) <> e) AS reordered,
+  h = e AS matches
+FROM j
+"""

@@ -290,3 +290,22 @@ def rule_dry_run(spark, base_dir, n=20):
         "error",
         F.col("failure_count").alias("sample_failures"),
     )
+
+
+# ----- DuckDB statements of the same results, used as test oracles ---------------------
+
+CURRENT_RULES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY feed_id, rule_id ORDER BY version DESC, updated_at DESC, rule_key DESC) AS rk FROM rule_defs)
+SELECT feed_id, rule_id, rule_key, version, rule_type, target_columns, params, lower(trim(severity)) AS severity,
+       coalesce(threshold, CASE WHEN rule_type = 'unique' THEN 0.0 ELSE 0.05 END) AS threshold
+FROM r WHERE rk = 1 AND NOT is_deleted
+"""
+
+RULE_COVERAGE_SQL = f"""
+WITH cur AS ({CURRENT_RULES_SQL}),
+t AS (SELECT feed_id, unnest(list_distinct(target_columns)) AS column_name FROM cur),
+c AS (SELECT feed_id, column_name, count(*) AS n FROM t GROUP BY 1, 2),
+p AS (SELECT DISTINCT feed_id, unnest(expected_columns) AS column_name FROM feeds)
+SELECT p.feed_id, p.column_name, CAST(coalesce(n, 0) AS BIGINT) AS rule_count, coalesce(n, 0) > 0 AS covered
+FROM p LEFT JOIN c USING (feed_id, column_name)
+"""
