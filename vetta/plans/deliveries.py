@@ -9,6 +9,7 @@ from vetta.model import CONTACT_FIELDS
 from vetta.plans.feed_quality import previous_files
 from vetta.sources import contacts
 from vetta.sources.tables import read_table, tables
+from vetta.storage import results_dir, upsert_table
 
 
 def _hours(later, earlier):
@@ -19,10 +20,23 @@ def _delay_hours():
     return _hours(F.col("delivered_at"), F.col("business_date").cast("timestamp_ntz"))
 
 
-def current_contact_rows(spark, base_dir):
-    """One current row per feed, file name and line: re-sent files replace, repeats collapse."""
+def current_contact_rows(spark, base_dir, out_dir=None):
+    """One current row per feed, file name and line: re-sent files replace, repeats collapse.
+
+    The loaded rows are upserted into a stored current contact table (under
+    ``out_dir`` or the shared results folder) keyed by feed, file name and
+    line; a later delivery of a file replaces its lines and an earlier one
+    changes nothing, so reruns leave the table as it is.
+    """
     contact_rows, delivered_files = tables(spark, base_dir, "contact_rows", "delivered_files")
-    return contacts.current_contact_rows(contact_rows, delivered_files)
+    out_dir = out_dir or results_dir(spark, "current_contact_rows", base_dir)
+
+    def merge(stored):
+        if stored is None:
+            return contacts.current_contact_rows(contact_rows, delivered_files)
+        return contacts.upsert_current_contacts(stored, contact_rows, delivered_files)
+
+    return upsert_table(spark, f"{out_dir}/current_contacts", merge)
 
 
 def file_manifest_reconcile(spark, base_dir):

@@ -13,7 +13,7 @@ from vetta.operators import rules as rule_ops
 from vetta.operators.engine import Evaluation, load_rules, rules_frame
 from vetta.sources.contacts import feed_rows
 from vetta.sources.tables import tables
-from vetta.storage import results_dir, write_table
+from vetta.storage import results_dir, upsert_table, write_table
 
 VERDICT_COLUMNS = [
     "feed_id",
@@ -40,10 +40,24 @@ def feed_evaluation(spark, base_dir, key="feed_id"):
     return Evaluation(rows, load_rules(rule_defs, feeds), key=key)
 
 
-def current_rule_set(spark, base_dir):
-    """Newest version of each feed's rules, retired ones removed, severities and thresholds normalised."""
+def current_rule_set(spark, base_dir, out_dir=None):
+    """Newest version of each feed's rules, retired ones removed, severities and thresholds normalised.
+
+    The rule export is upserted into a stored current-rule table (under
+    ``out_dir`` or the shared results folder): a newer version replaces a
+    rule, a retired one removes it, and reapplying the same export changes
+    nothing.
+    """
     (rule_defs,) = tables(spark, base_dir, "rule_defs")
-    return rule_ops.current_rule_set(rule_defs)
+    out_dir = out_dir or results_dir(spark, "current_rule_set", base_dir)
+
+    def merge(stored):
+        return rule_ops.current_rules_full(rule_defs) if stored is None else rule_ops.upsert_rules(stored, rule_defs)
+
+    stored = upsert_table(spark, f"{out_dir}/current_rules", merge)
+    return stored.select(
+        "feed_id", "rule_id", "rule_key", "version", "rule_type", "target_columns", "params", "severity", "threshold"
+    )
 
 
 def rule_set_validation(spark, base_dir):
@@ -73,10 +87,14 @@ def audit_rows(spark, base_dir):
 
 
 def rule_verdicts(spark, base_dir):
-    """Per feed and current rule: rows, failures, metric, threshold, pass flag and error."""
+    """Per feed and current rule: rows, failures, metric, threshold, pass flag and error.
+
+    Failures are counted from the flags of every stored row, so the count is
+    a partial aggregate by (feed, rule) and no row is shuffled.
+    """
     ev = feed_evaluation(spark, base_dir)
     stats = ev.group_stats()
-    return ev.verdicts(ev.audit(stats), None, stats).select(VERDICT_COLUMNS)
+    return ev.verdicts(ev.flagged(stats), None, stats).select(VERDICT_COLUMNS)
 
 
 def failure_counts(spark, base_dir):
@@ -205,12 +223,12 @@ def quarantine_bad_rows(spark, base_dir, out_dir=None):
 def feed_daily_failure_trend(spark, base_dir):
     """Row-level failures per feed, business date of the delivering file and rule."""
     ev = feed_evaluation(spark, base_dir)
-    audit = ev.audit(carry=("feed_id", "file_id", "business_date"))
-    days = audit.groupBy("feed_id", "business_date").agg(F.sum("copies").alias("row_count"))
+    flagged = ev.flagged()
+    days = flagged.groupBy("feed_id", "business_date").agg(F.count(F.lit(1)).alias("row_count"))
     fails = (
-        audit.select("feed_id", "business_date", "copies", F.explode("failed_rules").alias("rule_id"))
+        flagged.select("feed_id", "business_date", F.explode("failed_rules").alias("rule_id"))
         .groupBy("feed_id", "business_date", "rule_id")
-        .agg(F.sum("copies").alias("failure_count"))
+        .agg(F.count(F.lit(1)).alias("failure_count"))
     )
     rules = rules_frame(ev.spark, ev.rules).where(F.col("evaluable") & F.col("rule_type").isin(*ROW_LEVEL_TYPES))
     return (
@@ -230,9 +248,8 @@ def feed_daily_failure_trend(spark, base_dir):
 def file_verdicts(ev):
     """Verdicts with each file judged alone against its feed's rules (``ev`` keyed by file_id)."""
     stats = ev.group_stats()
-    audit = ev.audit(stats)
     groups = ev.rows.select("file_id", "feed_id").distinct()
-    return ev.verdicts(audit, groups, stats)
+    return ev.verdicts(ev.flagged(stats), groups, stats)
 
 
 def verdicts_per_file(spark, base_dir):

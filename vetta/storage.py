@@ -34,3 +34,32 @@ def write_table(df, path, partition_by=None):
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _versions(spark, path):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def upsert_table(spark, path, merge):
+    """Merge into the latest committed version of the table at ``path`` and commit the next version.
+
+    ``merge`` receives the latest stored DataFrame (or None) and returns the
+    new content. Each version is written to its own folder and counts once
+    its write has committed, so a reader never sees a half-written table and
+    a failed run leaves the previous version in place.
+    """
+    versions = _versions(spark, path)
+    current = spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
+    nxt = (versions[-1] + 1) if versions else 1
+    merge(current).write.mode("overwrite").parquet(f"{path}/version={nxt}")
+    return spark.read.parquet(f"{path}/version={nxt}")
