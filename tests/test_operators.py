@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from vetta.functions import patterns
 from vetta.functions.columns import phone_key, shape, to_date, to_double, to_int
 from vetta.operators import checks, classify, profile, suggest
 from vetta.operators.engine import Rule, apply_rules
@@ -195,3 +196,31 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = sorted(map(tuple, profile.column_profile(df).collect()))
     b = sorted(map(tuple, profile.column_profile(df.repartition(3)).collect()))
     assert a == b
+
+
+def test_dry_run_reports_broken_rules_one_by_one(spark):
+    from vetta.operators.engine import dry_run
+
+    # Made-up rows with a text price.
+    df = spark.createDataFrame([(i, f"{i}.50", "a@x.org" if i % 2 else "bad") for i in range(30)], "row_id bigint, price string, email string")
+    rules = [
+        Rule(0, "r1", "range_check", ("price",), {"min": "0"}),
+        Rule(0, "r2", "not_null", ("nope",)),
+        Rule(0, "r3", "regex", ("email",), {"pattern": "["}),
+        Rule(0, "r4", "regex", ("email",), {"pattern": patterns.EMAIL}),
+        Rule(0, "r5", "sql", ("price",), condition="no_such_column > 1"),
+    ]
+    got = {r["rule_id"]: (r["success"], r["error"], r["sample_failures"]) for r in dry_run(df, rules).collect()}
+    assert got == {
+        "r1": (False, "needs_cast", None),
+        "r2": (False, "unknown_column", None),
+        "r3": (False, "invalid_pattern", None),
+        "r4": (True, None, 10),
+        "r5": (False, "invalid_condition", None),
+    }
+
+
+def test_repeated_rule_ids_are_rejected(spark):
+    df = spark.createDataFrame([(1, "a")], "row_id bigint, v string")
+    with pytest.raises(ValueError):
+        apply_rules(df, [Rule(0, "r1", "not_null", ("v",)), Rule(0, "r1", "not_null", ("v",))])

@@ -464,6 +464,7 @@ def apply_rules(df, rules, key_value=0):
     failed_rules; verdicts has rule_id, rule_type, severity, row_count,
     failure_count, metric_value, threshold, passed and error.
     """
+    check_rule_list(rules)
     rows = df.withColumn("feed_id", F.lit(key_value).cast("bigint"))
     rules = [Rule(**{**r.__dict__, "feed_id": key_value}) for r in rules]
     ev = Evaluation(rows, rules)
@@ -471,3 +472,70 @@ def apply_rules(df, rules, key_value=0):
     audit = ev.audit(stats, carry=())
     verdicts = ev.verdicts(audit, None, stats).drop("feed_id")
     return audit.drop("feed_id"), verdicts
+
+
+def rule_problems(df, rule):
+    """Problems that keep ``rule`` from running on ``df``, found on the driver before any job.
+
+    Column names and types come from the schema, patterns are compiled by
+    the JVM's regex engine and SQL conditions are analysed by Spark.
+    """
+    from pyspark.sql import types as T
+
+    from vetta.model import CAST_TYPES, RULE_TYPES, SEVERITIES
+
+    out = []
+    if rule.rule_type not in RULE_TYPES:
+        out.append("unknown_type")
+    if rule.severity is not None and rule.severity not in SEVERITIES:
+        out.append("unknown_severity")
+    missing = [t for t in rule.targets if t not in df.columns]
+    if missing or not rule.targets:
+        out.append("unknown_column")
+    if rule.rule_type == "regex":
+        try:
+            df.sparkSession.sparkContext._jvm.java.util.regex.Pattern.compile(rule.params.get("pattern"))
+        except Exception:
+            out.append("invalid_pattern")
+    if rule.rule_type in CAST_TYPES and rule.cast is None and not missing:
+        text = [t for t in rule.targets if isinstance(df.schema[t].dataType, T.StringType)]
+        if text:
+            out.append("needs_cast")
+    if rule.rule_type == "sql":
+        if rule.condition is None:
+            out.append("missing_condition")
+        else:
+            try:
+                df.select(F.expr(rule.condition)).schema
+            except Exception:
+                out.append("invalid_condition")
+    return tuple(sorted(out))
+
+
+def check_rule_list(rules):
+    """Reject a hand-written rule list with repeated ids before any job runs."""
+    seen = set()
+    for r in rules:
+        key = (r.feed_id, r.rule_id)
+        if key in seen:
+            raise ValueError(f"rule id {r.rule_id!r} appears more than once")
+        seen.add(key)
+
+
+def dry_run(df, rules, n=20, order_by=("row_id",)):
+    """Try every rule on the first ``n`` rows by ``order_by``, reporting each broken rule on its own.
+
+    Columns: rule_id, success, error, sample_failures. A rule with problems
+    (unknown type, column or severity, a pattern that does not compile, a
+    numeric rule on text without a cast, a missing or invalid condition)
+    fails alone; the others are evaluated on the sample, statistics included.
+    """
+    check_rule_list(rules)
+    sample = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+    checked = [Rule(**{**r.__dict__, "problems": rule_problems(df, r)}) for r in rules]
+    if "row_id" not in sample.columns:
+        sample = sample.withColumn("row_id", F.monotonically_increasing_id())
+    _, v = apply_rules(sample, checked)
+    return v.select(
+        "rule_id", F.col("error").isNull().alias("success"), "error", F.col("failure_count").alias("sample_failures")
+    )

@@ -17,3 +17,32 @@ def contact_file_ingest(spark, base_dir, out_dir=None):
     out_dir = out_dir or results_dir(spark, "contact_file_ingest", base_dir)
     rows = ingest_landing_files(spark, csv_lines, delivered_files, out_dir)
     return rows.select(F.col("file_id").cast("bigint"), F.col("line_no").cast("bigint"), *CONTACT_FIELDS)
+
+
+def ingest_quarantine_report(spark, base_dir, out_dir=None):
+    """Quarantined landing records per file and reason, next to the records loaded from it.
+
+    Runs (or resumes) the landing ingest, then counts its quarantine table:
+    a whole file under 'bad_header' points at a broken sender, a few
+    'field_count' records at a few bad lines. Columns: file_id, feed_id,
+    reason, records, loaded_records.
+    """
+    csv_lines, delivered_files = tables(spark, base_dir, "csv_lines", "delivered_files")
+    out_dir = out_dir or results_dir(spark, "contact_file_ingest", base_dir)
+    rows = ingest_landing_files(spark, csv_lines, delivered_files, out_dir)
+    try:
+        bad = spark.read.parquet(f"{out_dir}/quarantine")
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
+        bad = spark.createDataFrame([], "line_no bigint, reason string, text string, file_id bigint")
+    files = delivered_files.dropDuplicates(["file_id"]).select("file_id", "feed_id")
+    loaded = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("loaded_records"))
+    counts = bad.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("records"))
+    return counts.join(files, "file_id", "left").join(loaded, "file_id", "left").select(
+        F.col("file_id").cast("bigint"),
+        "feed_id",
+        "reason",
+        F.col("records").cast("bigint"),
+        F.coalesce("loaded_records", F.lit(0)).cast("bigint").alias("loaded_records"),
+    )

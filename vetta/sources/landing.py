@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from vetta.model import CONTACT_FIELDS
 
-BLOCK_LINES = 4096
+BLOCK_LINES = 65536
 
 # One CSV field after its leading comma (records are matched with a comma put in front, so
 # every match consumes at least that comma): a quoted field that ends at a comma or the end
