@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from vetta.functions import patterns
 from vetta.functions.columns import col
-from vetta.operators.profile import unpivot
+from vetta.operators.profile import value_counts
 
 DETECTOR_ORDER = ("email", "date", "number", "phone", "company", "job_title", "person_name")
 
@@ -48,7 +48,7 @@ def _typed_kind(dt):
     return "other"
 
 
-def classify_columns(df, cols=None, keys=(), min_share=0.8, overrides=None):
+def classify_columns(df, cols=None, keys=(), min_share=0.8, overrides=None, counts=None):
     """Semantic type and personal-data class per column, from all values.
 
     Columns: *keys, column_name, semantic_type, match_share, pii_category,
@@ -61,51 +61,70 @@ def classify_columns(df, cols=None, keys=(), min_share=0.8, overrides=None):
     identifiers, company and job title indirect ones, and a ``text`` column
     is direct when any value contains an email address or phone number.
     ``overrides`` maps a column name to a fixed semantic type.
+
+    Detectors run once per distinct value: the rows are first reduced to
+    ``(*keys, column_name, value) -> count`` (pass ``counts`` to reuse such
+    an aggregate), so repeated values cost nothing extra.
     """
     cols = list(cols or df.columns)
     overrides = overrides or {}
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    specs = []
-    for i, c in enumerate(cols):
-        kind = _typed_kind(df.schema[c].dataType)
-        order = _detector_order(c) if kind is None else []
-        aggs.append(F.count(col(c)).alias(f"__n{i}"))
-        for d in order:
-            aggs.append(F.count_if(col(c).rlike(patterns.TYPE_PATTERNS[d])).alias(f"__m{i}_{d}"))
-        if kind is None:
-            aggs.append(F.count_if(col(c).rlike(patterns.EMAIL_IN) | col(c).rlike(patterns.PHONE_IN)).alias(f"__t{i}"))
-        specs.append((i, c, kind, order))
-    stats = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    structs = []
-    for i, c, kind, order in specs:
-        n = F.col(f"__n{i}")
-        if c in overrides:
-            st, share, hits = F.lit(overrides[c]), F.lit(None).cast("double"), F.lit(None).cast("bigint")
-        elif kind is not None:
-            st, share, hits = F.lit(kind), F.lit(None).cast("double"), F.lit(None).cast("bigint")
-        else:
-            st = F.when(n == 0, "unknown")
-            share = F.lit(None).cast("double")
-            hits = F.lit(None).cast("bigint")
-            for d in order:
-                m = F.col(f"__m{i}_{d}")
-                hit = (n > 0) & (m >= F.lit(min_share) * n)
-                st = st.when(hit, d)
-            st = st.otherwise("text")
-            for d in reversed(order):
-                m = F.col(f"__m{i}_{d}")
-                share = F.when(st == d, m / n).otherwise(share)
-                hits = F.when(st == d, m).otherwise(hits)
-            hits = F.when(st == "text", F.col(f"__t{i}")).otherwise(hits)
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
+    text_cols = [c for c in cols if _typed_kind(df.schema[c].dataType) is None]
+    typed_cols = [c for c in cols if c not in text_cols]
+    parts = []
+    if text_cols:
+        vc = counts if counts is not None else value_counts(df, text_cols, keys)
+        vc = vc.where(F.col("column_name").isin(*text_cols))
+        v, n = F.col("value"), F.col("count")
+        aggs = [F.sum(F.when(v.isNotNull(), n).otherwise(0)).alias("__n")]
+        for d in DETECTOR_ORDER:
+            aggs.append(F.sum(F.when(v.rlike(patterns.TYPE_PATTERNS[d]), n).otherwise(0)).alias(f"__m_{d}"))
+        aggs.append(F.sum(F.when(v.rlike(patterns.EMAIL_IN) | v.rlike(patterns.PHONE_IN), n).otherwise(0)).alias("__t"))
+        ev = vc.groupBy(*keys, "column_name").agg(*aggs)
+        st = share = hits = None
+        for c in text_cols:
+            order = _detector_order(c)
+            total = F.col("__n")
+            if c in overrides:
+                c_st, c_share, c_hits = F.lit(overrides[c]), F.lit(None).cast("double"), F.lit(None).cast("bigint")
+            else:
+                c_st = F.when(total == 0, "unknown")
+                for d in order:
+                    c_st = c_st.when(F.col(f"__m_{d}") >= F.lit(min_share) * total, d)
+                c_st = c_st.otherwise("text")
+                c_share, c_hits = F.lit(None).cast("double"), F.when(c_st == "text", F.col("__t"))
+                for d in order:
+                    c_share = F.when(c_st == d, F.col(f"__m_{d}") / total).otherwise(c_share)
+                    c_hits = F.when(c_st == d, F.col(f"__m_{d}")).otherwise(c_hits)
+            is_c = F.col("column_name") == c
+            st = F.when(is_c, c_st) if st is None else st.when(is_c, c_st)
+            share = F.when(is_c, c_share) if share is None else share.when(is_c, c_share)
+            hits = F.when(is_c, c_hits) if hits is None else hits.when(is_c, c_hits)
+        parts.append(
+            ev.select(
+                *keys,
+                "column_name",
                 st.alias("semantic_type"),
                 share.cast("double").alias("match_share"),
                 hits.cast("bigint").alias("__hits"),
             )
         )
-    out = stats.select(*keys, F.inline(F.array(*structs)))
+    if typed_cols:
+        base = df.select(*keys).distinct() if keys else df.sparkSession.range(1).select()
+        typed = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.lit(overrides.get(c, _typed_kind(df.schema[c].dataType))).alias("semantic_type"),
+                    F.lit(None).cast("double").alias("match_share"),
+                    F.lit(None).cast("bigint").alias("__hits"),
+                )
+                for c in typed_cols
+            ]
+        )
+        parts.append(base.select(*keys, F.inline(typed)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     st = F.col("semantic_type")
     cat = (
         F.when(st.isin(*DIRECT), "direct_identifier")
@@ -122,9 +141,9 @@ def classify_columns(df, cols=None, keys=(), min_share=0.8, overrides=None):
     )
 
 
-def semantic_types(df, cols=None, keys=(), min_share=0.8, overrides=None):
+def semantic_types(df, cols=None, keys=(), min_share=0.8, overrides=None, counts=None):
     """Per column: ``column_name, semantic_type, match_share``."""
-    return classify_columns(df, cols, keys, min_share, overrides).select(*keys, "column_name", "semantic_type", "match_share")
+    return classify_columns(df, cols, keys, min_share, overrides, counts).select(*keys, "column_name", "semantic_type", "match_share")
 
 
 def pii_columns(df, cols=None, keys=()):
@@ -139,24 +158,26 @@ def _escape_class_char(ch):
     return F.when(ch.isin("\\", "[", "]", "^", "-", "&"), F.concat(F.lit("\\"), ch)).otherwise(ch)
 
 
-def induce_pattern(df, cols, keys=(), min_support=0.05):
+def induce_pattern(df, cols, keys=(), min_support=0.05, counts=None):
     """A character-class pattern per column admitting the punctuation really present.
 
     Characters other than letters and 0-9 are counted once per value; those
     in at least ``min_support`` of non-NULL values are kept, sorted by code
     point and escaped, giving ``^[\\p{L}0-9<kept>]+\\z``. coverage is the
-    share of non-NULL values the pattern matches. Values are first reduced to
-    their set of special characters, so the rest of the work runs on a
-    small aggregate.
+    share of non-NULL values the pattern matches. Distinct values (with their
+    counts; pass ``counts`` to reuse them) are reduced to their set of
+    special characters, so the rest of the work runs on a small aggregate.
     """
-    u = unpivot(df, cols, keys, value=lambda c: col(c)).where(F.col("value").isNotNull())
-    sets = u.select(
+    vc = counts if counts is not None else value_counts(df, cols, keys)
+    vc = vc.where(F.col("column_name").isin(*cols) & F.col("value").isNotNull())
+    sets = vc.select(
         *keys,
         "column_name",
         F.array_sort(F.array_distinct(F.regexp_extract_all(F.col("value"), F.lit(_SPECIAL), 0))).alias("chars"),
         (F.col("value") == "").alias("empty"),
+        "count",
     )
-    g = sets.groupBy(*keys, "column_name", "chars", "empty").agg(F.count(F.lit(1)).alias("n"))
+    g = sets.groupBy(*keys, "column_name", "chars", "empty").agg(F.sum("count").alias("n"))
     nonnull = g.groupBy(*keys, "column_name").agg(F.sum("n").alias("__nn"))
     per_char = g.select(*keys, "column_name", "n", F.explode("chars").alias("ch")).groupBy(*keys, "column_name", "ch").agg(F.sum("n").alias("cnt"))
     kept = (

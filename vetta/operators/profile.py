@@ -228,22 +228,27 @@ def value_lengths(df, cols):
     return df.agg(*aggs).select(F.inline(rows))
 
 
-def shape_histogram(df, cols, keys=()):
-    """Rows per ``(*keys, column_name, shape)`` over non-NULL values, with the shape's share."""
-    u = unpivot(df, cols, keys, value=lambda c: shape(col(c))).where(F.col("value").isNotNull())
-    counts = u.groupBy(*keys, "column_name", F.col("value").alias("shape")).agg(F.count(F.lit(1)).alias("count"))
+def shape_histogram(df, cols, keys=(), counts=None):
+    """Rows per ``(*keys, column_name, shape)`` over non-NULL values, with the shape's share.
+
+    Shapes are computed once per distinct value of the value-count
+    aggregate (pass ``counts`` to reuse one).
+    """
+    vc = counts if counts is not None else value_counts(df, cols, keys)
+    vc = vc.where(F.col("column_name").isin(*cols) & F.col("value").isNotNull())
+    counts = vc.groupBy(*keys, "column_name", shape(F.col("value")).alias("shape")).agg(F.sum("count").alias("count"))
     totals = counts.groupBy(*keys, "column_name").agg(F.sum("count").alias("__nn"))
     return counts.join(totals, [*keys, "column_name"]).select(
         *keys, "column_name", "shape", "count", (F.col("count") / F.col("__nn")).alias("share")
     )
 
 
-def dominant_shapes(df, cols, keys=()):
+def dominant_shapes(df, cols, keys=(), counts=None):
     """Most frequent shape per ``(*keys, column_name)``, ties to the smallest; with its coverage.
 
     Columns: *keys, column_name, dominant_shape, coverage (share of non-NULL values).
     """
-    h = shape_histogram(df, cols, keys)
+    h = shape_histogram(df, cols, keys, counts)
     best = F.min(F.struct(F.negative(F.col("count")).alias("neg"), F.col("shape"), F.col("share")))
     return h.groupBy(*keys, "column_name").agg(best.alias("b")).select(
         *keys, "column_name", F.col("b.shape").alias("dominant_shape"), F.col("b.share").alias("coverage")

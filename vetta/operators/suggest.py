@@ -16,22 +16,25 @@ from vetta.functions import patterns
 from vetta.functions.columns import col, to_date
 from vetta.model import CATEGORY_OF
 from vetta.operators.classify import semantic_types, induce_pattern
-from vetta.operators.profile import column_profile, dominant_shapes, grouped_profile
+from vetta.operators.profile import dominant_shapes, value_counts
 
 PRESET = {k: patterns.TYPE_PATTERNS[k] for k in ("email", "phone", "number", "date")}
 INDUCED = ("person_name", "company", "job_title")
 
 
-def _profile(df, cols, keys):
-    if keys:
-        p = grouped_profile(df, cols, keys)
-        return p.select(
-            *keys,
-            "column_name",
-            (F.col("null_count") / F.col("row_count")).alias("null_ratio"),
-            (F.col("distinct_count") / F.col("row_count")).alias("distinct_ratio"),
-        )
-    return column_profile(df, cols).select("column_name", "null_ratio", "distinct_ratio")
+def _profile(counts, keys):
+    """Null and distinct ratios per ``(*keys, column_name)`` from a value-count aggregate."""
+    p = counts.groupBy(*keys, "column_name").agg(
+        F.sum("count").alias("__rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("__nulls"),
+        F.count(F.lit(1)).alias("__distinct"),
+    )
+    return p.select(
+        *keys,
+        "column_name",
+        (F.col("__nulls") / F.col("__rows")).alias("null_ratio"),
+        (F.col("__distinct") / F.col("__rows")).alias("distinct_ratio"),
+    )
 
 
 def _date_order(df, cols, keys):
@@ -75,10 +78,13 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
     cols = list(cols)
     spark = df.sparkSession
     pos = spark.createDataFrame([(c, i + 1) for i, c in enumerate(cols)], "column_name string, __pos int")
-    prof = _profile(df, cols, keys)
-    types = semantic_types(df, cols, keys, min_share)
-    shapes = dominant_shapes(df, cols, keys)
-    induced = induce_pattern(df, [c for c in cols], keys)
+    # One value-count aggregate feeds the profile, the types, the shapes and the
+    # induced patterns; within the plan its exchange is computed once and reused.
+    counts = value_counts(df, cols, keys)
+    prof = _profile(counts, keys)
+    types = semantic_types(df, cols, keys, min_share, counts=counts)
+    shapes = dominant_shapes(df, cols, keys, counts=counts)
+    induced = induce_pattern(df, cols, keys, counts=counts)
 
     def rule(frame, rule_type, severity, targets, pattern=None):
         return frame.select(
