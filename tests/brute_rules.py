@@ -224,65 +224,80 @@ def sql_condition(condition, rows):
     return out
 
 
-def evaluate(base):
-    """Verdict rows (dicts) and the audit mapping row_id -> sorted failed rule ids."""
+def evaluate(base, group="feed_id", sample=None):
+    """Verdict rows (dicts) and the audit mapping row_id -> sorted failed rule ids.
+
+    ``group`` is the evaluated set: each feed, or each file alone. ``sample``
+    keeps only each feed's first rows by row_id.
+    """
     contact_rows, delivered, rule_defs, feeds = load(base)
     contact_rows = contact_rows.astype(object).where(contact_rows.notna(), None)
     files = delivered.drop_duplicates("file_id")[["file_id", "feed_id"]]
     rows = contact_rows.merge(files, on="file_id")
+    if sample:
+        rows = rows.sort_values(["feed_id", "row_id"]).groupby("feed_id").head(sample)
     verdicts, audit = [], {}
     for rid in rows["row_id"]:
         audit[rid] = []
+    groups = [(g, f) for g, f in rows[[group, "feed_id"]].drop_duplicates().itertuples(index=False)] if group != "feed_id" else None
     for rule in current_rules(rule_defs).itertuples():
-        fr = rows[rows.feed_id == rule.feed_id].reset_index(drop=True)
-        probs = problems(rule, rule_defs, feeds)
-        evaluable = not (set(probs) - {"duplicate_definition"})
-        n = len(fr)
-        fc = coef = None
-        if evaluable:
-            if rule.rule_type in ROW_LEVEL:
-                good = good_mask(rule, fr, sql_condition)
-                fc = sum(1 for g in good if not g)
-                for rid, g in zip(fr["row_id"], good):
-                    if not g and rule.rule_id not in audit[rid]:
-                        audit[rid].append(rule.rule_id)
-            elif rule.rule_type == "unique":
-                keys = [tuple(fr[c].iloc[i] for c in rule.target_columns) for i in range(n)]
-                fc = n - len(set(keys))
-            else:
-                p = params_of(rule.params)
-                cast = CASTS[p["cast"]]
-                a, b = rule.target_columns[0], rule.target_columns[1]
-                pairs = [(cast(x), cast(y)) for x, y in zip(fr[a], fr[b])]
-                pairs = [(x, y) for x, y in pairs if nn(x) and nn(y)]
-                if len(pairs) >= 2:
-                    mx = sum(x for x, _ in pairs) / len(pairs)
-                    my = sum(y for _, y in pairs) / len(pairs)
-                    cov = sum((x - mx) * (y - my) for x, y in pairs) / len(pairs)
-                    sx = math.sqrt(sum((x - mx) ** 2 for x, _ in pairs) / len(pairs))
-                    sy = math.sqrt(sum((y - my) ** 2 for _, y in pairs) / len(pairs))
-                    coef = cov / (sx * sy) if sx != 0 and sy != 0 else None
-                lo, hi = float(p.get("min", -1)), float(p.get("max", 1))
-                fc = 1 if coef is not None and (coef < lo or coef > hi) else 0
-        if not evaluable:
-            metric = passed = None
-        elif rule.rule_type == "correlation_check":
-            metric, passed = coef, fc == 0
+        targets = [(None, rule.feed_id)] if group == "feed_id" else [(g, f) for g, f in groups if f == rule.feed_id]
+        for gid, _ in targets:
+            fr = rows[rows.feed_id == rule.feed_id] if gid is None else rows[rows[group] == gid]
+            _judge(rule, fr.reset_index(drop=True), rule_defs, feeds, audit, verdicts, group, gid)
+    return verdicts, {k: sorted(v) for k, v in audit.items()}
+
+
+def _judge(rule, fr, rule_defs, feeds, audit, verdicts, group, gid):
+    """Evaluate one rule on one evaluated set ``fr``; append its verdict and flags."""
+    probs = problems(rule, rule_defs, feeds)
+    evaluable = not (set(probs) - {"duplicate_definition"})
+    n = len(fr)
+    fc = coef = None
+    if evaluable:
+        if rule.rule_type in ROW_LEVEL:
+            good = good_mask(rule, fr, sql_condition)
+            fc = sum(1 for g in good if not g)
+            for rid, g in zip(fr["row_id"], good):
+                if not g and rule.rule_id not in audit[rid]:
+                    audit[rid].append(rule.rule_id)
+        elif rule.rule_type == "unique":
+            keys = [tuple(fr[c].iloc[i] for c in rule.target_columns) for i in range(n)]
+            fc = n - len(set(keys))
         else:
-            metric = fc / n if n else None
-            passed = True if n == 0 else metric <= rule.threshold
-        verdicts.append(
-            dict(
-                feed_id=rule.feed_id,
-                rule_id=rule.rule_id,
-                rule_type=rule.rule_type,
-                severity=rule.severity,
-                row_count=n,
-                failure_count=fc,
-                metric_value=metric,
-                threshold=rule.threshold,
-                passed=passed,
-                error=",".join(probs) if not evaluable else None,
-            )
+            p = params_of(rule.params)
+            cast = CASTS[p["cast"]]
+            a, b = rule.target_columns[0], rule.target_columns[1]
+            pairs = [(cast(x), cast(y)) for x, y in zip(fr[a], fr[b])]
+            pairs = [(x, y) for x, y in pairs if nn(x) and nn(y)]
+            if len(pairs) >= 2:
+                mx = sum(x for x, _ in pairs) / len(pairs)
+                my = sum(y for _, y in pairs) / len(pairs)
+                cov = sum((x - mx) * (y - my) for x, y in pairs) / len(pairs)
+                sx = math.sqrt(sum((x - mx) ** 2 for x, _ in pairs) / len(pairs))
+                sy = math.sqrt(sum((y - my) ** 2 for _, y in pairs) / len(pairs))
+                coef = cov / (sx * sy) if sx != 0 and sy != 0 else None
+            lo, hi = float(p.get("min", -1)), float(p.get("max", 1))
+            fc = 1 if coef is not None and (coef < lo or coef > hi) else 0
+    if not evaluable:
+        metric = passed = None
+    elif rule.rule_type == "correlation_check":
+        metric, passed = coef, fc == 0
+    else:
+        metric = fc / n if n else None
+        passed = True if n == 0 else metric <= rule.threshold
+    verdicts.append(
+        dict(
+            **({group: gid} if gid is not None else {}),
+            feed_id=rule.feed_id,
+            rule_id=rule.rule_id,
+            rule_type=rule.rule_type,
+            severity=rule.severity,
+            row_count=n,
+            failure_count=fc,
+            metric_value=metric,
+            threshold=rule.threshold,
+            passed=passed,
+            error=",".join(probs) if not evaluable else None,
         )
-    return verdicts, {k: sorted(v) for k, v in audit.items()}
+    )

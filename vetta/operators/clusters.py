@@ -15,7 +15,7 @@ checkpoint folder, which cuts the lineage and survives executor loss.
 
 from pyspark.sql import functions as F
 
-from vetta.storage import checkpoint_root
+from vetta.storage import cut_lineage
 
 
 def connected_components(node_keys, max_rounds=None):
@@ -24,22 +24,22 @@ def connected_components(node_keys, max_rounds=None):
     Nodes without keys do not appear. ``max_rounds`` only guards against a
     runaway loop; by default the rounds run until nothing changes.
     """
-    spark = node_keys.sparkSession
-    checkpoint_root(spark)
-    edges = node_keys.select("node", "key").distinct().checkpoint()
-    labels = edges.groupBy("node").agg(F.col("node").alias("label")).checkpoint()
+    edges = cut_lineage(node_keys.select("node", "key").distinct())
+    labels = cut_lineage(edges.groupBy("node").agg(F.col("node").alias("label")))
     rounds = 0
     while True:
         rounds += 1
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
-        step = labels.join(via_keys, "node").select("node", F.least("label", "new").alias("label"))
+        step = labels.join(via_keys, "node").select("node", F.col("label").alias("old"), F.least("label", "new").alias("label"))
         # Pointer jumping: take the label of the node named by the label, when smaller.
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, "label", "left").select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        new_labels = jumped.checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new_labels
+        jumped = step.join(hop, "label", "left").select(
+            "node", "old", F.least("label", F.coalesce("hop", "label")).alias("label")
+        )
+        new_labels = cut_lineage(jumped.select("node", "label", (F.col("label") < F.col("old")).alias("changed")))
+        changed = new_labels.where(F.col("changed")).limit(1).count()
+        labels = new_labels.drop("changed")
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
             return labels.select("node", F.col("label").alias("component"))
 

@@ -63,3 +63,18 @@ def upsert_table(spark, path, merge):
     nxt = (versions[-1] + 1) if versions else 1
     merge(current).write.mode("overwrite").parquet(f"{path}/version={nxt}")
     return spark.read.parquet(f"{path}/version={nxt}")
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint writes its data in a second job; holding the rows
+    in the cache meanwhile keeps that job from recomputing them. The
+    checkpointed copy survives executor loss and starts a fresh lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
