@@ -210,10 +210,11 @@ class Evaluation:
         """One row per group: row count, outlier statistics, correlations and dominant shapes.
 
         The result is small (one row per group) and is used by the flags and
-        the verdicts alike, so it is cached after its first computation.
+        the verdicts alike; the same plan object is handed out each time, so
+        Spark reuses its shuffle within a query instead of recomputing it.
         """
         if getattr(self, "_stats", None) is None:
-            self._stats = self._group_stats().cache()
+            self._stats = self._group_stats()
         return self._stats
 
     def _group_stats(self):

@@ -23,7 +23,7 @@ def _read(spark, path, schema):
         return spark.createDataFrame([], schema)
 
 
-def incremental_file_checks(spark, base_dir, out_dir=None, files_per_batch=8):
+def incremental_file_checks(spark, base_dir, out_dir=None, files_per_batch=64):
     """Judge newly delivered files in delivery order, upserting per-file verdicts into a history table.
 
     Each batch evaluates its files alone (statistics within each file) and
