@@ -1,4 +1,3 @@
-import math
 import os
 import tempfile
 
@@ -45,35 +44,3 @@ def duck(sf001):
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql):
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert len(g) == len(w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= 1e-6 * max(1.0, abs(b)), (g, w)
-            else:
-                assert a == b, (g, w)

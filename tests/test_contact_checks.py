@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same
+from sql_compare import assert_same
 from vetta.plans import contact_checks as cc
 
 CASES = [
