@@ -80,32 +80,42 @@ def classify_columns(df, cols=None, keys=(), min_share=0.8, overrides=None, coun
             aggs.append(F.sum(F.when(v.rlike(patterns.TYPE_PATTERNS[d]), n).otherwise(0)).alias(f"__m_{d}"))
         aggs.append(F.sum(F.when(v.rlike(patterns.EMAIL_IN) | v.rlike(patterns.PHONE_IN), n).otherwise(0)).alias("__t"))
         ev = vc.groupBy(*keys, "column_name").agg(*aggs)
-        st = share = hits = None
-        for c in text_cols:
-            order = _detector_order(c)
-            total = F.col("__n")
-            if c in overrides:
-                c_st, c_share, c_hits = F.lit(overrides[c]), F.lit(None).cast("double"), F.lit(None).cast("bigint")
-            else:
-                c_st = F.when(total == 0, "unknown")
-                for d in order:
-                    c_st = c_st.when(F.col(f"__m_{d}") >= F.lit(min_share) * total, d)
-                c_st = c_st.otherwise("text")
-                c_share, c_hits = F.lit(None).cast("double"), F.when(c_st == "text", F.col("__t"))
-                for d in order:
-                    c_share = F.when(c_st == d, F.col(f"__m_{d}") / total).otherwise(c_share)
-                    c_hits = F.when(c_st == d, F.col(f"__m_{d}")).otherwise(c_hits)
-            is_c = F.col("column_name") == c
-            st = F.when(is_c, c_st) if st is None else st.when(is_c, c_st)
-            share = F.when(is_c, c_share) if share is None else share.when(is_c, c_share)
-            hits = F.when(is_c, c_hits) if hits is None else hits.when(is_c, c_hits)
+        # The type is the first detector, in the column's own order, that reaches
+        # min_share: a join with a small table of (column, detector, position) and the
+        # lowest qualifying position. Relational steps keep every expression small,
+        # however many columns are classified.
+        order = ev.sparkSession.createDataFrame(
+            [(c, d, i) for c in text_cols if c not in overrides for i, d in enumerate(_detector_order(c))],
+            "column_name string, detector string, position int",
+        )
+        per_detector = ev.select(
+            *keys,
+            "column_name",
+            "__n",
+            F.inline(F.array(*[F.struct(F.lit(d).alias("detector"), F.col(f"__m_{d}").alias("m")) for d in DETECTOR_ORDER])),
+        )
+        chosen = (
+            per_detector.join(order, ["column_name", "detector"])
+            .where((F.col("__n") > 0) & (F.col("m") >= F.lit(min_share) * F.col("__n")))
+            .groupBy(*keys, "column_name")
+            .agg(F.min(F.struct("position", "detector", "m")).alias("__c"))
+        )
+        fixed = F.lit(None).cast("string")
+        for c, t in overrides.items():
+            if c in text_cols:
+                fixed = F.when(F.col("column_name") == c, F.lit(t)).otherwise(fixed)
+        typed_ev = ev.join(chosen, [*keys, "column_name"], "left")
+        st = F.coalesce(fixed, F.when(F.col("__n") == 0, "unknown"), F.col("__c.detector"), F.lit("text"))
         parts.append(
-            ev.select(
+            typed_ev.select(
                 *keys,
                 "column_name",
                 st.alias("semantic_type"),
-                share.cast("double").alias("match_share"),
-                hits.cast("bigint").alias("__hits"),
+                F.when(fixed.isNull(), F.col("__c.m") / F.col("__n")).cast("double").alias("match_share"),
+                F.when(fixed.isNotNull(), F.lit(None)).when(F.col("__c.m").isNotNull(), F.col("__c.m"))
+                .when(F.col("__n") > 0, F.col("__t"))
+                .cast("bigint")
+                .alias("__hits"),
             )
         )
     if typed_cols:

@@ -59,7 +59,7 @@ def _date_order(df, cols, keys):
     return s.select(*keys, F.inline(rows))
 
 
-def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None):
+def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None, counts=None):
     """Proposed rule table over ``cols``.
 
     Columns: *keys, rule_id, rule_category, rule_type, target_columns,
@@ -73,14 +73,15 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
     give cross_column (medium, op '>' and cast 'date'). Rules are numbered
     dq_01, dq_02... per group by first target position, rule type and targets.
     ``allowed`` (keys plus an ``allowed`` array of column names) limits each
-    group's rules to targets it promises, before numbering.
+    group's rules to targets it promises, before numbering. ``counts`` is an
+    existing value-count aggregate of ``df`` over ``cols`` and ``keys``.
     """
     cols = list(cols)
     spark = df.sparkSession
     pos = spark.createDataFrame([(c, i + 1) for i, c in enumerate(cols)], "column_name string, __pos int")
     # One value-count aggregate feeds the profile, the types, the shapes and the
     # induced patterns; within the plan its exchange is computed once and reused.
-    counts = value_counts(df, cols, keys)
+    counts = counts if counts is not None else value_counts(df, cols, keys)
     prof = _profile(counts, keys)
     types = semantic_types(df, cols, keys, min_share, counts=counts)
     shapes = dominant_shapes(df, cols, keys, counts=counts)

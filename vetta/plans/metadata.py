@@ -7,7 +7,7 @@ from vetta.functions.columns import col
 from vetta.model import CONTACT_FIELDS
 from vetta.operators import classify, suggest
 from vetta.operators.engine import Evaluation, Rule
-from vetta.operators.profile import grouped_profile
+from vetta.operators.profile import value_counts
 from vetta.sources.contacts import feed_rows
 from vetta.sources import samples
 from vetta.sources.tables import read_table, tables
@@ -65,13 +65,23 @@ def dataset_metadata(spark, base_dir):
     return _domain(classes, feeds)
 
 
-def _metadata(rows, feeds):
-    classes = classify.classify_columns(rows, CONTACT_FIELDS, keys=["feed_id"])
-    prof = grouped_profile(rows, CONTACT_FIELDS, keys=["feed_id"]).select(
+def _feed_counts(rows):
+    """Per feed, field and stored value: the number of rows. Profiles, types and suggestions share it."""
+    return value_counts(rows, CONTACT_FIELDS, keys=["feed_id"])
+
+
+def _metadata(rows, feeds, counts=None):
+    counts = counts if counts is not None else _feed_counts(rows)
+    classes = classify.classify_columns(rows, CONTACT_FIELDS, keys=["feed_id"], counts=counts)
+    prof = counts.groupBy("feed_id", "column_name").agg(
+        F.sum("count").alias("__rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("__nulls"),
+        F.count(F.lit(1)).alias("__distinct"),
+    ).select(
         "feed_id",
         "column_name",
-        F.try_divide(F.col("null_count"), F.col("row_count")).cast("double").alias("null_ratio"),
-        F.try_divide(F.col("distinct_count"), F.col("row_count")).cast("double").alias("distinct_ratio"),
+        F.try_divide(F.col("__nulls"), F.col("__rows")).cast("double").alias("null_ratio"),
+        F.try_divide(F.col("__distinct"), F.col("__rows")).cast("double").alias("distinct_ratio"),
     )
     grid = feeds.select("feed_id", F.explode(F.array(*[F.lit(c) for c in CONTACT_FIELDS])).alias("column_name"))
     facts = _domain(classes, feeds)
@@ -94,9 +104,9 @@ def _metadata(rows, feeds):
     )
 
 
-def _suggestions(rows, feeds):
+def _suggestions(rows, feeds, counts=None):
     allowed = feeds.select("feed_id", F.col("expected_columns").alias("allowed"))
-    return suggest.suggest_rules(rows, CONTACT_FIELDS, keys=["feed_id"], allowed=allowed)
+    return suggest.suggest_rules(rows, CONTACT_FIELDS, keys=["feed_id"], allowed=allowed, counts=counts)
 
 
 def _documents(meta, sugg):
@@ -139,9 +149,10 @@ def metadata_generation(spark, base_dir, out_dir=None):
     ``out_dir`` or the shared results folder.
     """
     rows, feeds = _feed_rows(spark, base_dir)
-    meta = _metadata(rows, feeds)
+    counts = _feed_counts(rows)
     out_dir = out_dir or results_dir(spark, "metadata_generation", base_dir)
-    write_table(_documents(meta, _suggestions(rows, feeds)), f"{out_dir}/documents")
+    meta = write_table(_metadata(rows, feeds, counts), f"{out_dir}/columns")
+    write_table(_documents(meta, _suggestions(rows, feeds, counts)), f"{out_dir}/documents")
     return meta
 
 
@@ -182,8 +193,9 @@ def quality_run_end_to_end(spark, base_dir, out_dir=None):
     """
     rows, feeds = _feed_rows(spark, base_dir)
     out_dir = out_dir or results_dir(spark, "quality_run_end_to_end", base_dir)
-    meta = _metadata(rows, feeds)
-    sugg = write_table(_suggestions(rows, feeds), f"{out_dir}/suggested_rules")
+    counts = write_table(_feed_counts(rows), f"{out_dir}/value_counts")
+    meta = write_table(_metadata(rows, feeds, counts), f"{out_dir}/columns")
+    sugg = write_table(_suggestions(rows, feeds, counts), f"{out_dir}/suggested_rules")
     write_table(_documents(meta, sugg), f"{out_dir}/documents")
     rules = [
         Rule(
