@@ -46,6 +46,11 @@ def shared_table_profile(spark, base_dir, table="customer"):
     return profile.column_profile(read_table(spark, base_dir, table))
 
 
+def lineitem_column_profile(spark, base_dir):
+    """Column profile of the line-item table, the largest shared table: the profiling job at volume."""
+    return profile.column_profile(read_table(spark, base_dir, "lineitem"))
+
+
 def profile_per_file(spark, base_dir):
     """Rows, NULLs and distinct values of each contact field within each loaded file."""
     df = _contacts(spark, base_dir)
