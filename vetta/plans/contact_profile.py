@@ -292,3 +292,36 @@ r AS (SELECT f.feed_id, c.file_id, lower(regexp_replace(c.email, '^\\s+|\\s+$',
 SELECT feed_id, email, CAST(count(DISTINCT file_id) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS rows
 FROM r WHERE email IS NOT NULL AND email <> '' GROUP BY 1, 2 HAVING count(DISTINCT file_id) >= 2
 """
+
+
+def _column_profile_sql(table, typed_columns):
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {i + 1} AS ordinal, '{t}' AS data_type, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS null_count, (count(*) - count({c})) / nullif(count(*), 0) AS null_ratio, "
+        f"CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_count, "
+        f"(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)) / nullif(count(*), 0) AS distinct_ratio FROM {table}"
+        for i, (c, t) in enumerate(typed_columns)
+    )
+
+
+CUSTOMER_COLUMN_PROFILE_SQL = _column_profile_sql(
+    "customer",
+    [("c_custkey", "bigint"), ("c_name", "string"), ("c_nationkey", "int"), ("c_acctbal", "double"), ("c_mktsegment", "string")],
+)
+
+LINEITEM_COLUMN_PROFILE_SQL = _column_profile_sql(
+    "lineitem",
+    [
+        ("l_orderkey", "bigint"),
+        ("l_partkey", "bigint"),
+        ("l_suppkey", "bigint"),
+        ("l_linenumber", "int"),
+        ("l_quantity", "double"),
+        ("l_extendedprice", "double"),
+        ("l_discount", "double"),
+        ("l_tax", "double"),
+        ("l_returnflag", "string"),
+        ("l_linestatus", "string"),
+        ("l_shipdate", "timestamp"),
+    ],
+)
