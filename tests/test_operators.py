@@ -224,3 +224,42 @@ def test_repeated_rule_ids_are_rejected(spark):
     df = spark.createDataFrame([(1, "a")], "row_id bigint, v string")
     with pytest.raises(ValueError):
         apply_rules(df, [Rule(0, "r1", "not_null", ("v",)), Rule(0, "r1", "not_null", ("v",))])
+
+
+def test_single_table_audit_verdicts_and_queue(spark):
+    from vetta.operators import report
+
+    # Made-up contact rows; row 3 is stored twice.
+    df = spark.createDataFrame(
+        [(1, "a@x.org", "1"), (2, None, "2"), (3, "bad", "-4"), (3, "bad", "-4"), (4, "a@x.org", None)],
+        "row_id bigint, email string, price string",
+    )
+    rules = [
+        Rule(0, "dq_01", "not_null", ("email",), severity="high", recommended_action="Flag for manual review"),
+        Rule(0, "dq_02", "regex", ("email",), {"pattern": patterns.EMAIL}, severity="high"),
+        Rule(0, "dq_03", "range_check", ("price",), {"min": "0", "inclusive": "false", "cast": "double"}, severity="medium"),
+        Rule(0, "dq_04", "unique", ("email",), threshold=0.0),
+        Rule(0, "dq_05", "range_check", ("price",), {"min": "0"}),
+    ]
+    audit = report.audit_rows(df, rules)
+    assert audit.columns == ["row_id", "email", "price", "violation_dq_01", "violation_dq_02", "violation_dq_03"]
+    sums = audit.agg(*[F.sum(c).alias(c) for c in audit.columns[3:]]).collect()[0].asDict()
+    counts = {r["rule_id"]: r["failure_count"] for r in report.failure_counts(df, rules).collect()}
+    assert counts == {"dq_01": 1, "dq_02": 2, "dq_03": 2, "dq_04": 2, "dq_05": None}
+    assert all(sums[f"violation_{k}"] == counts[k] for k in ("dq_01", "dq_02", "dq_03"))
+    errors = {r["rule_id"]: r["error"] for r in report.rule_verdicts(df, rules).collect()}
+    assert errors["dq_05"] == "needs_cast" and errors["dq_01"] is None
+    queue = sorted((r["row_id"], r["rule_id"]) for r in report.review_queue(df, rules).collect())
+    assert queue == [(2, "dq_01"), (3, "dq_02"), (3, "dq_03")]
+    with pytest.raises(ValueError):
+        report.audit_rows(df.withColumn("violation_dq_01", F.lit(0)), rules)
+
+
+def test_dataset_metadata_from_a_table(spark):
+    from vetta.operators.classify import dataset_metadata
+
+    df = spark.createDataFrame([("a@x.org", "3")], "email string, qty string")
+    r = dataset_metadata(df, "orders").collect()[0]
+    assert (r["dataset_name"], r["contains_pii"], r["business_domain"]) == ("orders", True, "customer_data")
+    r = dataset_metadata(df.select("qty"), "orders", domain="sales").collect()[0]
+    assert (r["contains_pii"], r["business_domain"]) == (False, "sales")

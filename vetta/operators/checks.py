@@ -88,14 +88,10 @@ def dominant_shape(df, c):
     return counts.agg(F.min(F.struct(F.negative("n"), F.col("s")))["s"]).scalar()
 
 
-def check_format(df, c):
-    """The value has the column's dominant shape (computed over ``df``)."""
-    return F.coalesce(shape(_c(c)) == dominant_shape(df, c), F.lit(True))
-
-
-def numeric_values(df, c, cast="double"):
-    """``df`` with ``__v``: the cast value of ``c``."""
-    return df.select(cast_text(c, cast).alias("__v"))
+def check_format(df, c, expected_shape=None):
+    """The value has ``expected_shape``, or by default the column's dominant shape over ``df``."""
+    target = F.lit(expected_shape) if expected_shape is not None else dominant_shape(df, c)
+    return F.coalesce(shape(_c(c)) == target, F.lit(True))
 
 
 def outlier_bounds(df, c, method="iqr", k=None, cast="double", approx=False, accuracy=10000):

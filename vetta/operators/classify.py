@@ -207,3 +207,23 @@ def induce_pattern(df, cols, keys=(), min_support=0.05, counts=None):
         *keys, "column_name", pattern.alias("pattern"), (F.col("__ok") / F.col("__nn")).cast("double").alias("coverage")
     )
     return out
+
+
+def dataset_metadata(df, name, domain=None, cols=None):
+    """One row: ``dataset_name, contains_pii, business_domain`` for a table.
+
+    contains_pii is true when any column has a personal-data class; the
+    domain is the caller's when given and not blank, else ``customer_data``
+    when a column holds emails, phones or person names, else ``unknown``.
+    """
+    classes = classify_columns(df, cols)
+    facts = classes.agg(
+        F.coalesce(F.bool_or(F.col("pii_category").isNotNull()), F.lit(False)).alias("contains_pii"),
+        F.coalesce(F.bool_or(F.col("semantic_type").isin(*DIRECT)), F.lit(False)).alias("__cust"),
+    )
+    given = domain if domain is not None and domain.strip() else None
+    return facts.select(
+        F.lit(name).alias("dataset_name"),
+        "contains_pii",
+        (F.lit(given) if given else F.when(F.col("__cust"), "customer_data").otherwise("unknown")).alias("business_domain"),
+    )
