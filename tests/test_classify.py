@@ -1,5 +1,6 @@
 """Semantic types, PII classes and induced patterns against a plain-Python computation."""
 
+import json
 import os
 
 import pandas as pd
@@ -78,3 +79,17 @@ def test_induced_patterns_match_python(spark, sf001):
         cov = sum(1 for v in vals if rx(pattern).match(v) and rx(pattern).match(v).end() == len(v)) / len(vals)
         assert got[c][0] == pattern
         assert abs(got[c][1] - cov) < 1e-12
+
+
+def test_generated_metadata_documents_validate(spark, sf001, tmp_path):
+    from vetta.plans.metadata import check_document
+
+    out = str(tmp_path / "meta")
+    rows = metadata.metadata_generation(spark, sf001, out_dir=out).collect()
+    docs = spark.read.parquet(f"{out}/documents").collect()
+    feeds = {r["feed_id"] for r in rows}
+    assert {d["feed_id"] for d in docs} == feeds and len(rows) == 9 * len(feeds)
+    for d in docs:
+        valid, kind, cols = check_document(d["doc_text"])
+        assert valid and kind is None
+        assert sorted(c for c, _ in json.loads(cols)) == sorted(CONTACT_FIELDS)

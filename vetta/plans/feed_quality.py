@@ -80,10 +80,16 @@ def rule_coverage_report(spark, base_dir):
     )
 
 
-def audit_rows(spark, base_dir):
-    """Every contact row of every feed, with the sorted ids of the row-level rules it breaks."""
+def audit_rows(spark, base_dir, out_dir=None):
+    """Every contact row of every feed, with the sorted ids of the row-level rules it breaks.
+
+    The audit table (with each record's stored copies) is written under
+    ``out_dir`` or the shared results folder, replacing an earlier run over
+    the same inputs, and returned from there.
+    """
     ev = feed_evaluation(spark, base_dir)
-    return ev.audit().select("row_id", "feed_id", "failed_rules")
+    out_dir = out_dir or results_dir(spark, "audit_rows", base_dir)
+    return write_table(ev.audit(), f"{out_dir}/audit").select("row_id", "feed_id", "failed_rules")
 
 
 def rule_verdicts(spark, base_dir):
