@@ -71,3 +71,41 @@ def test_long_chain_converges(spark):
     df = spark.createDataFrame(edges, "node bigint, key string")
     comps = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert set(comps) == set(range(n + 1)) and set(comps.values()) == {0}
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from vetta.operators.skew import salted_join
+
+    # One key holds most rows; the threshold is lowered so it counts as hot.
+    big = spark.createDataFrame([(i, "hot" if i % 4 else f"k{i}") for i in range(400)], "node bigint, key string")
+    small = spark.createDataFrame([("hot", 1), *[(f"k{i}", i) for i in range(0, 400, 4)]], "key string, v bigint")
+    plain = sorted(map(tuple, big.join(small, "key").select("node", "key", "v").collect()))
+    salted = salted_join(big, small, "key", "node", salts=8, min_rows=10, max_hot=5).select("node", "key", "v")
+    assert sorted(map(tuple, salted.collect())) == plain
+    left = salted_join(big, small.where("key = 'hot'"), "key", "node", salts=8, how="left", min_rows=10, max_hot=5)
+    assert left.count() == 400
+
+
+def test_components_with_a_hot_key(spark):
+    # Half the nodes share one key, as a placeholder email would.
+    edges = [(i, "shared") for i in range(0, 300, 2)] + [(i, f"p{i // 3}") for i in range(300)]
+    df = spark.createDataFrame(edges, "node bigint, key string")
+    from vetta.operators import clusters
+
+    comps = {r["node"]: r["component"] for r in clusters.connected_components(df).collect()}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    owner = {}
+    for n, k in edges:
+        find(n)
+        if k in owner:
+            a, b = find(n), find(owner[k])
+            parent[max(a, b)] = min(a, b)
+        else:
+            owner[k] = n
+    assert comps == {n: find(n) for n, _ in edges}

@@ -9,28 +9,35 @@ a record the smallest label of its keys, and a record's label also jumps to
 the label of the record it names (pointer jumping), which shortens long
 chains. Rounds repeat until no label changes; labels only decrease, so this
 ends. The per-key minimum is a partial aggregate (a hot key collapses inside
-each task), and each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage and survives executor loss.
+each task); the lookup back from a key to its rows is a salted join, so a
+key holding a third of the rows is spread over many tasks. Each round's labels are checkpointed to the shared checkpoint folder,
+which cuts the lineage and survives executor loss.
 """
 
 from pyspark.sql import functions as F
 
+from vetta.operators.skew import hot_keys, salt_large_side, salted_join
 from vetta.storage import cut_lineage
 
 
-def connected_components(node_keys, max_rounds=None):
+def connected_components(node_keys, max_rounds=None, salts=64):
     """Components of ``node_keys`` (columns ``node``, ``key``): ``node, component`` (smallest node id).
 
     Nodes without keys do not appear. ``max_rounds`` only guards against a
-    runaway loop; by default the rounds run until nothing changes.
+    runaway loop; by default the rounds run until nothing changes. The
+    lookup from a key back to its rows is a salted join over keys found hot
+    once, up front; the pointer-jumping lookup (one row per label on the
+    small side) leaves a large component's label to adaptive skew splitting.
     """
     edges = cut_lineage(node_keys.select("node", "key").distinct())
+    hot = cut_lineage(hot_keys(edges, "key"))
+    salted_edges = cut_lineage(salt_large_side(edges, "key", "node", hot, salts))
     labels = cut_lineage(edges.groupBy("node").agg(F.col("node").alias("label")))
     rounds = 0
     while True:
         rounds += 1
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
+        via_keys = salted_join(salted_edges, key_label, "key", "node", salts, hot=hot).groupBy("node").agg(F.min("klabel").alias("new"))
         step = labels.join(via_keys, "node").select("node", F.col("label").alias("old"), F.least("label", "new").alias("label"))
         # Pointer jumping: take the label of the node named by the label, when smaller.
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
