@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from vetta.functions.columns import cast_text, col, is_nan, shape
 from vetta.model import ROW_LEVEL_TYPES
 from vetta.operators.profile import dominant_shapes
+from vetta.operators.skew import salted_join
+from vetta.storage import cut_lineage
 from vetta.operators.rules import current_rules_full, rule_set_validation
 
 MAX_RULES = 100_000
@@ -209,12 +211,13 @@ class Evaluation:
     def group_stats(self):
         """One row per group: row count, outlier statistics, correlations and dominant shapes.
 
-        The result is small (one row per group) and is used by the flags and
-        the verdicts alike; the same plan object is handed out each time, so
-        Spark reuses its shuffle within a query instead of recomputing it.
+        The result is small (one row per group) and is used by the flags, the
+        hot-group list and the verdicts alike, so it is computed once, eagerly,
+        and checkpointed to the shared checkpoint folder; later references read
+        that small copy.
         """
         if getattr(self, "_stats", None) is None:
-            self._stats = self._group_stats()
+            self._stats = cut_lineage(self._group_stats())
         return self._stats
 
     def _group_stats(self):
@@ -359,12 +362,24 @@ class Evaluation:
             expr = F.when(F.col("feed_id") == feed, arr) if expr is None else expr.when(F.col("feed_id") == feed, arr)
         return empty if expr is None else expr.otherwise(empty)
 
+    def hot_groups(self, stats, min_rows=100_000, max_hot=10_000):
+        """Groups holding more than ``max(min_rows, rows / max_hot)`` rows, read off the statistics."""
+        total = stats.agg(F.sum("__rows")).scalar()
+        return stats.where(F.col("__rows") > F.greatest(F.lit(min_rows), total / F.lit(max_hot))).select(self.key)
+
     def flagged(self, stats=None):
-        """The rows with a ``failed_rules`` column (statistics joined in, then dropped)."""
+        """The rows with a ``failed_rules`` column (statistics joined in, then dropped).
+
+        The statistics hold one row per group and are joined back with a
+        salted join, so a feed or file holding a third of the rows is spread
+        over many tasks even when the statistics are too large to broadcast.
+        """
         stats = self.group_stats() if stats is None else stats
         needs = [c for c in stats.columns if c.startswith("__o") or c.startswith("__s")]
         if needs:
-            base = self.rows.join(stats.select(self.key, *needs), self.key, "left")
+            base = salted_join(
+                self.rows, stats.select(self.key, *needs), self.key, "row_id", how="left", hot=self.hot_groups(stats)
+            )
         else:
             base = self.rows
         out = base.withColumn("failed_rules", self.failed_rules_column())
