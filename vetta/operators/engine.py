@@ -33,6 +33,9 @@ from vetta.operators.rules import current_rules_full, rule_set_validation
 
 MAX_RULES = 100_000
 
+# Largest number of groups (feeds or files) whose statistics are broadcast to every task.
+BROADCAST_GROUPS = 100_000
+
 _OPS = {
     ">": lambda a, b: a > b,
     ">=": lambda a, b: a >= b,
@@ -370,16 +373,20 @@ class Evaluation:
     def flagged(self, stats=None):
         """The rows with a ``failed_rules`` column (statistics joined in, then dropped).
 
-        The statistics hold one row per group and are joined back with a
-        salted join, so a feed or file holding a third of the rows is spread
-        over many tasks even when the statistics are too large to broadcast.
+        The statistics hold one row per group. Up to ``BROADCAST_GROUPS``
+        groups (checked on the materialised statistics) they are broadcast, so
+        the rows are not shuffled at all; beyond that they are joined with a
+        salted join, so a feed or file holding a third of the rows is still
+        spread over many tasks.
         """
         stats = self.group_stats() if stats is None else stats
         needs = [c for c in stats.columns if c.startswith("__o") or c.startswith("__s")]
         if needs:
-            base = salted_join(
-                self.rows, stats.select(self.key, *needs), self.key, "row_id", how="left", hot=self.hot_groups(stats)
-            )
+            small = stats.select(self.key, *needs)
+            if stats.count() <= BROADCAST_GROUPS:
+                base = self.rows.join(F.broadcast(small), self.key, "left")
+            else:
+                base = salted_join(self.rows, small, self.key, "row_id", how="left", hot=self.hot_groups(stats))
         else:
             base = self.rows
         out = base.withColumn("failed_rules", self.failed_rules_column())
