@@ -93,3 +93,15 @@ def test_generated_metadata_documents_validate(spark, sf001, tmp_path):
         valid, kind, cols = check_document(d["doc_text"])
         assert valid and kind is None
         assert sorted(c for c, _ in json.loads(cols)) == sorted(CONTACT_FIELDS)
+
+
+def test_per_feed_types_match_python(spark, sf001):
+    cr = pd.read_parquet(os.path.join(sf001, "contact_rows.parquet"))
+    files = pd.read_parquet(os.path.join(sf001, "delivered_files.parquet")).drop_duplicates("file_id")[["file_id", "feed_id"]]
+    rows = cr.merge(files, on="file_id")
+    rows = rows.astype(object).where(rows.notna(), None)
+    got = {(r["feed_id"], r["column_name"]): (r["semantic_type"], r["pii_category"]) for r in metadata.metadata_generation(spark, sf001, out_dir=None).collect()}
+    for feed, g in rows.groupby("feed_id"):
+        want = expected_types({c: list(g[c]) for c in CONTACT_FIELDS})
+        for c in CONTACT_FIELDS:
+            assert got[(feed, c)] == (want[c][0], want[c][2]), (feed, c)

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 from vetta.functions.columns import col
 from vetta.model import CONTACT_FIELDS
 from vetta.operators import classify, suggest
-from vetta.operators.engine import Evaluation, Rule
+from vetta.operators.engine import MAX_RULES, Evaluation, Rule
 from vetta.operators.profile import value_counts
 from vetta.sources.contacts import feed_rows
 from vetta.sources import samples
@@ -197,6 +197,9 @@ def quality_run_end_to_end(spark, base_dir, out_dir=None):
     meta = write_table(_metadata(rows, feeds, counts), f"{out_dir}/columns")
     sugg = write_table(_suggestions(rows, feeds, counts), f"{out_dir}/suggested_rules")
     write_table(_documents(meta, sugg), f"{out_dir}/documents")
+    suggested = sugg.limit(MAX_RULES + 1).collect()
+    if len(suggested) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} suggested rules; refusing to compile them")
     rules = [
         Rule(
             feed_id=r["feed_id"],
@@ -207,7 +210,7 @@ def quality_run_end_to_end(spark, base_dir, out_dir=None):
             severity=r["severity"],
             threshold=r["threshold"],
         )
-        for r in sugg.collect()
+        for r in suggested
     ]
     ev = Evaluation(rows, rules)
     stats = ev.group_stats()
