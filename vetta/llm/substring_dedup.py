@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from vetta.llm.steps import stored, text_bytes
-from vetta.llm.words import span_hashes, split_words
+from vetta.llm.words import mix, span_hashes, split_words
 
 GROUP_BYTES = 24 << 20
 _PACKED = "bucket int, settled boolean, ids binary, sizes binary, hashes binary, marks binary"
@@ -117,7 +117,7 @@ def _windows(block, window, buckets):
             for words in split_words(batch.column(1)):
                 near = []
                 for a, b, found in zip(words.first[:-1], words.first[1:], anchors[words.rows.start : words.rows.stop].to_pylist(), strict=True):
-                    near.append(_near_anchors(words.hashes[a:b], np.frombuffer(b"".join(found), np.uint32), block, window))
+                    near.append(_near_anchors(words.hashes[a:b], np.frombuffer(found, np.uint32), block, window))
                 text, hashes = np.repeat(np.arange(len(near)), [len(x) for x in near]), np.concatenate(near)
                 if len(text):
                     yield _batch(_deal(all_ids[words.rows], text, hashes, np.zeros(len(text), bool), buckets, np.uint64))
@@ -125,7 +125,7 @@ def _windows(block, window, buckets):
     return run
 
 
-def _settle(width):
+def _settle(width, buckets):
     """For one bucket, the hashes each document shares: blocks held by others too, or windows of a smaller document."""
 
     def run(table):
@@ -138,7 +138,6 @@ def _settle(width):
                 ids.append(np.repeat(i, n))
                 hashes.append(h)
                 marks.append(np.unpackbits(np.frombuffer(m, np.uint8), count=len(h)).astype(bool))
-        out_ids, out = [], []
         if ids:
             ids, hashes, marks = np.concatenate(ids), np.concatenate(hashes), np.concatenate(marks)
             if width == np.uint32:
@@ -158,11 +157,46 @@ def _settle(width):
             ids, hashes = ids[order], hashes[order]
             at = _runs(ids)
             done.append((ids[at], np.diff(np.append(at, len(ids))), hashes))
-        for i, n, h in done:
-            ends = np.cumsum(n)
-            out_ids.extend(i.tolist())
-            out.extend(h[b - k : b].tobytes() for b, k in zip(ends.tolist(), n.tolist(), strict=True))
-        return pa.table({"doc_id": pa.array(out_ids, pa.int64()), "shared": pa.array(out, pa.binary())})
+        return _replies(done, buckets)
+
+    return run
+
+
+def _replies(done, buckets):
+    """Pack what was found by the group in which each document's share is put together."""
+    names = ["home", "ids", "sizes", "hashes"]
+    kinds = [pa.int32(), *[pa.binary()] * 3]
+    if not done:
+        return pa.table([pa.array([], k) for k in kinds], names=names)
+    ids, sizes, hashes = (np.concatenate(x) for x in zip(*done, strict=True))
+    home = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    hashes = hashes[_expanded(np.cumsum(sizes) - sizes, sizes, order)]
+    ids, sizes, home = ids[order], sizes[order].astype(np.int64), home[order]
+    edges = np.append(_runs(home), len(home))
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    rows = [(int(home[a]), ids[a:b].tobytes(), sizes[a:b].tobytes(), hashes[ends[a] : ends[b]].tobytes()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+
+
+def _expanded(starts, sizes, order):
+    """Positions of the entries of consecutive runs when the runs are put in another order."""
+    sizes = sizes[order].astype(np.int64)
+    return np.repeat(starts[order] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _gathered(width):
+    """All shared hashes of each document of a group in one row."""
+
+    def run(table):
+        parts = [[np.frombuffer(x, kind) for x in table.column(c).to_pylist()] for c, kind in (("ids", np.int64), ("sizes", np.int64), ("hashes", width))]
+        ids, sizes, hashes = map(np.concatenate, parts)
+        order = np.argsort(ids, kind="stable")
+        hashes = hashes[_expanded(np.cumsum(sizes) - sizes, sizes, order)]
+        ids, ends = ids[order], np.concatenate(([0], np.cumsum(sizes[order])))
+        edges = np.append(_runs(ids), len(ids))
+        shared = [hashes[ends[a] : ends[b]].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return pa.table({"doc_id": pa.array(ids[edges[:-1]], pa.int64()), "shared": pa.array(shared, pa.binary())})
 
     return run
 
@@ -182,7 +216,7 @@ def _without_repeats(window):
                     cut = np.zeros(b - a + 1, np.int64)
                     if gone:
                         starts = np.arange(b - a - window + 1)
-                        found = np.isin(span_hashes(words.hashes[a:b], starts, starts + window), np.frombuffer(b"".join(gone), np.uint64))
+                        found = np.isin(span_hashes(words.hashes[a:b], starts, starts + window), np.frombuffer(gone, np.uint64))
                         np.add.at(cut, starts[found], 1)
                         np.subtract.at(cut, starts[found] + window, 1)
                     cut = np.cumsum(cut[:-1]) > 0
@@ -223,18 +257,15 @@ def remove_repeated_passages(docs, window=50, block=25):
         raise ValueError("a window must hold a whole block at any offset: window >= 2 * block - 1")
     buckets = 1 + text_bytes(docs) // GROUP_BYTES
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    reply = "doc_id long, shared binary"
 
     def exchange(rows, width):
-        return rows.groupBy("bucket").applyInArrow(_settle(width), reply)
-
-    def by_document(found):
-        return found.groupBy("doc_id").agg(F.collect_list("shared").alias("shared"))
+        found = rows.groupBy("bucket").applyInArrow(_settle(width, buckets), "home int, ids binary, sizes binary, hashes binary")
+        return found.groupBy("home").applyInArrow(_gathered(width), "doc_id long, shared binary")
 
     anchors = stored(exchange(texts.mapInArrow(_probes(block, buckets), _PACKED), np.uint32), "anchors")
-    near = texts.join(by_document(anchors), "doc_id")
+    near = texts.join(anchors, "doc_id")
     repeats = stored(exchange(near.mapInArrow(_windows(block, window, buckets), _PACKED), np.uint64), "repeats")
-    shared = by_document(repeats).withColumnsRenamed({"doc_id": "__id", "shared": "__shared"})
+    shared = repeats.withColumnsRenamed({"doc_id": "__id", "shared": "__shared"})
     marked = docs.join(shared, F.col("doc_id").cast("long") == F.col("__id"), "left").drop("__id")
     kept = docs.drop("n_words", "n_removed")
     marked = marked.select(*[F.col(c) for c in kept.columns], "__shared")
