@@ -78,6 +78,30 @@ def test_quoted_line_breaks_bom_crlf_and_headers(spark):
     assert reasons == {(1, 7): "field_count", (2, 2): "bad_header"}
 
 
+def test_long_fields_stray_quotes_and_bad_headers(spark):
+    # Made-up landing lines that a careless sender might deliver.
+    long = "x" * 1_000_000
+    data = [(1, 1, "name,email"), (1, 2, f'"{long}",a@x.org'), (1, 3, 'Ann,5" Pipes'), (1, 4, "Bo,b@x.org")]
+    data += [(1, 5, '"two'), (1, 6, 'li""nes",c@x.org'), (1, 7, '"a"b,"c""d"'), (2, 1, ""), (2, 2, "a,b"), (3, 1, "name,"), (4, 1, "name,email"), (4, 2, "Cy,")]
+    data += [(1, n, '"' + '""' * 5000 + '",q@x.org') for n in (8,)]
+    lines = spark.createDataFrame(data, "file_id bigint, line_no bigint, line string")
+    for block_lines in (2, 3, 100):
+        records = {(r["file_id"], r["line_no"]) for r in assemble_records(lines, block_lines).collect()}
+        assert records == {(f, n) for f, n, _ in data} - {(1, 6)}
+    rows, bad = parse_landing(lines)
+    got = {(r["file_id"], r["line_no"]): (r["name"], r["email"]) for r in rows.collect()}
+    assert got == {
+        (1, 2): (long, "a@x.org"),
+        (1, 3): ("Ann", '5" Pipes'),
+        (1, 4): ("Bo", "b@x.org"),
+        (1, 5): ('two\nli"nes', "c@x.org"),
+        (1, 7): ("ab", 'c"d'),
+        (1, 8): ('"' * 5000, "q@x.org"),
+        (4, 2): ("Cy", None),
+    }
+    assert {(r["file_id"], r["line_no"], r["reason"]) for r in bad.collect()} == {(2, 2, "bad_header"), (3, 1, "bad_header")}
+
+
 def test_ingest_resumes_without_duplicates(spark, sf001, tmp_path):
     lines = spark.read.parquet(os.path.join(sf001, "csv_lines.parquet"))
     files = spark.read.parquet(os.path.join(sf001, "delivered_files.parquet"))

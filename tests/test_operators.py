@@ -263,3 +263,20 @@ def test_dataset_metadata_from_a_table(spark):
     assert (r["dataset_name"], r["contains_pii"], r["business_domain"]) == ("orders", True, "customer_data")
     r = dataset_metadata(df.select("qty"), "orders", domain="sales").collect()[0]
     assert (r["contains_pii"], r["business_domain"]) == (False, "sales")
+
+
+def test_numeric_columns_keep_their_values_under_a_cast(spark):
+    from vetta.operators.checks import check_outlier, check_range, check_regex
+
+    df = spark.createDataFrame([(float(i % 7),) for i in range(40)] + [(5e7,), (-5e7,), (1e-5,)], "x double")
+    flagged = {r.x for r in df.where(~check_outlier(df, "x")[0]).collect()}
+    assert flagged == {5e7, -5e7}
+    assert {r.x for r in df.where(~check_range("x", min=0, cast="double")).collect()} == {-5e7}
+    texts = spark.createDataFrame([("a",), (None,)], "t string")
+    assert texts.where(~check_regex("t", "a", nulls="fail")).count() == 1
+
+
+def test_default_thresholds():
+    from vetta.operators.engine import Rule
+
+    assert (Rule(1, "a", "unique", ("x",)).threshold, Rule(1, "a", "regex", ("x",)).threshold) == (0.0, 0.05)

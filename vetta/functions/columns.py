@@ -19,6 +19,10 @@ def _c(c):
     return col(c) if isinstance(c, str) else c
 
 
+# Type names of numeric columns. The type is known when a query is planned, so the test costs nothing per row.
+NUMERIC_TYPE = r"^(tinyint|smallint|int|bigint|float|double|decimal.*)\z"
+
+
 def strip_ws(c):
     """Drop leading and trailing white space."""
     return F.regexp_replace(_c(c), r"^\s+|\s+$", "")
@@ -28,11 +32,13 @@ def to_double(c):
     """Text to double: a plain signed decimal, 'NaN' in any case, anything else NULL.
 
     Thousands separators, currency signs, exponents and Spark's lenient
-    suffixes such as ``1d`` are not numbers here.
+    suffixes such as ``1d`` are not numbers here. A column that is numeric
+    already keeps its values.
     """
     s = strip_ws(c)
     return (
-        F.when(s.rlike(patterns.NUMBER), s.cast("double"))
+        F.when(F.typeof(_c(c)).rlike(NUMERIC_TYPE), _c(c).try_cast("double"))
+        .when(s.rlike(patterns.NUMBER), s.cast("double"))
         .when(F.lower(s) == "nan", F.lit(float("nan")))
         .otherwise(F.lit(None).cast("double"))
     )

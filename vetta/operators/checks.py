@@ -29,7 +29,7 @@ def check_not_null(cols):
 def check_regex(c, pattern, nulls="pass"):
     """The value contains a match of the Java regex ``pattern`` (anchors only if the pattern has them)."""
     m = _c(c).rlike(pattern)
-    return m if nulls == "fail" else F.coalesce(m, F.lit(True))
+    return F.coalesce(m, F.lit(nulls != "fail"))
 
 
 def check_email(c):

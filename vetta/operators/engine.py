@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vetta.functions.columns import cast_text, col, is_nan, shape
-from vetta.model import ROW_LEVEL_TYPES
+from vetta.model import ROW_LEVEL_TYPES, default_threshold
 from vetta.operators.profile import dominant_shapes
 from vetta.operators.skew import salted_join
 from vetta.storage import cut_lineage
@@ -59,11 +59,15 @@ class Rule:
     params: dict = field(default_factory=dict, hash=False, compare=False)
     condition: str = None
     severity: str = None
-    threshold: float = 0.05
+    threshold: float = None
     problems: tuple = ()
     rule_key: int = None
     recommended_action: str = None
 
+    def __post_init__(self):
+        if self.threshold is None:
+            object.__setattr__(self, "threshold", default_threshold(self.rule_type))
+
     @property
     def evaluable(self):
         return not (set(self.problems) - {"duplicate_definition"})

@@ -26,15 +26,20 @@ def _newest(rule_defs):
     return rule_defs.groupBy("feed_id", "rule_id").agg(best.alias("b")).select("b.r.*")
 
 
-def current_rules_full(rule_defs):
-    """All fields of the current rule records, severity and threshold normalised."""
-    newest = _newest(rule_defs).where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
+def newest_rules(rule_defs):
+    """The newest version of every rule, retired ones included, severity and threshold normalised."""
+    newest = _newest(rule_defs)
     default = F.when(F.col("rule_type") == "unique", F.lit(0.0)).otherwise(F.lit(0.05))
     return newest.withColumn("severity", F.lower(F.trim(F.col("severity")))).withColumn(
         "threshold", F.coalesce(F.col("threshold"), default)
     )
 
 
+def current_rules_full(rule_defs):
+    """The newest version of every rule that is not retired, with all fields."""
+    return newest_rules(rule_defs).where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
+
+
 def current_rule_set(rule_defs):
     """The current rule table, one row per (feed_id, rule_id).
 
@@ -47,14 +52,15 @@ def current_rule_set(rule_defs):
     )
 
 
-def upsert_rules(current_full, new_defs):
-    """Merge newer rule versions into a stored current table (as from :func:`current_rules_full`).
+def upsert_rules(stored, new_defs):
+    """Merge rule versions into a stored table (as from :func:`newest_rules`).
 
-    Rows of ``new_defs`` that are newer replace the stored rule, retired ones
-    remove it, and reapplying the same rows changes nothing. The stored table
-    must keep ``is_deleted`` and ``updated_at`` so that it merges like the export.
+    Newer rows replace the stored version, older ones and repeats change
+    nothing. Retired rules stay in the table, so that an older version that
+    arrives late does not revive them; :func:`current_rules_full` of the
+    result leaves them out.
     """
-    return current_rules_full(current_full.select(new_defs.columns).unionByName(new_defs))
+    return newest_rules(stored.select(new_defs.columns).unionByName(new_defs))
 
 
 def _valid_regex(pattern):

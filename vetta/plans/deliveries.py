@@ -128,9 +128,9 @@ def redelivered_files(spark, base_dir):
     loaded_fp = fingerprint(contact_rows.select("file_id", "line_no", *CONTACT_FIELDS).distinct(), ["line_no", *CONTACT_FIELDS])
     landing_fp = fingerprint(csv_lines.select("file_id", "line_no", "line").distinct(), ["line_no", "line"])
     fp = loaded_fp.withColumn("__kind", F.lit("loaded")).unionByName(landing_fp.withColumn("__kind", F.lit("landing")))
-    cur = later.join(fp.withColumnRenamed("__kind", "__k1"), "file_id", "left")
-    orig_fp = fp.select(F.col("file_id").alias("original_file_id"), F.col("__cnt").alias("__ocnt"), F.col("__sum").alias("__osum"), F.col("__kind").alias("__k2"))
-    j = cur.join(originals, ["feed_id", "file_name"]).join(orig_fp, "original_file_id", "left")
+    cur = later.join(fp.withColumnRenamed("__kind", "zone"), ["file_id", "zone"], "left")
+    orig_fp = fp.select(F.col("file_id").alias("original_file_id"), F.col("__cnt").alias("__ocnt"), F.col("__sum").alias("__osum"), F.col("__kind").alias("__ozone"))
+    j = cur.join(originals, ["feed_id", "file_name"]).join(orig_fp, ["original_file_id", "__ozone"], "left")
     same = (
         (F.col("zone") == F.col("__ozone"))
         & F.coalesce(F.col("__cnt"), F.lit(0)).eqNullSafe(F.coalesce(F.col("__ocnt"), F.lit(0)))

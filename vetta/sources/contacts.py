@@ -58,9 +58,12 @@ def upsert_current_contacts(current, new_rows, delivered_files):
     ``current`` has the output columns of :func:`current_contact_rows`;
     ``new_rows`` has the contact_rows columns. A later copy of a file replaces
     its lines, an earlier copy changes nothing, and reapplying rows is a no-op.
+    ``delivered_files`` may list the new files alone: a stored row whose file it
+    lacks counts as delivered when it was ingested.
     """
     files = loaded_files(delivered_files).select("file_id", "feed_id", "file_name", "delivered_at")
     incoming = new_rows.join(files, "file_id")
-    existing = current.join(files.select("file_id", "delivered_at"), "file_id")
+    existing = current.join(files.select("file_id", "delivered_at"), "file_id", "left")
+    existing = existing.withColumn("delivered_at", F.coalesce("delivered_at", "ingested_at"))
     cols = ["feed_id", "file_name", "line_no", "row_id", "file_id", *CONTACT_FIELDS, "ingested_at", "delivered_at"]
     return current_contacts(existing.select(cols).unionByName(incoming.select(cols)))
