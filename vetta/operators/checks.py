@@ -113,8 +113,12 @@ def outlier_bounds(df, c, method="iqr", k=None, cast="double", approx=False, acc
             (F.col("mean") + F.lit(k) * F.col("stddev")).alias("upper_bound"),
         )
     k = 1.5 if k is None else k
-    q = F.percentile_approx(x, [0.25, 0.75], accuracy) if approx else F.percentile(x, [0.25, 0.75])
-    s = df.agg(q.alias("q"))
+    if approx:
+        s = df.agg(F.percentile_approx(x, [0.25, 0.75], accuracy).alias("q"))
+    else:
+        # Counting each value first leaves one row per distinct value to the quartiles.
+        values = df.select(x.alias("x")).where("x is not null").groupBy("x").agg(F.count(F.lit(1)).alias("n"))
+        s = values.agg(F.percentile("x", [0.25, 0.75], F.col("n")).alias("q"))
     iqr = F.col("q")[1] - F.col("q")[0]
     return s.select(
         F.col("q")[0].alias("q1"),
