@@ -5,8 +5,11 @@ import io
 import os
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from vetta.model import CONTACT_FIELDS
+from vetta.sources import landing
 from vetta.sources.landing import assemble_records, ingest_landing_files, parse_landing
 
 
@@ -102,16 +105,22 @@ def test_long_fields_stray_quotes_and_bad_headers(spark):
     assert {(r["file_id"], r["line_no"], r["reason"]) for r in bad.collect()} == {(2, 2, "bad_header"), (3, 1, "bad_header")}
 
 
-def test_ingest_resumes_without_duplicates(spark, sf001, tmp_path):
+def test_a_stopped_ingest_is_repeated_without_duplicates(spark, sf001, tmp_path, monkeypatch):
     lines = spark.read.parquet(os.path.join(sf001, "csv_lines.parquet"))
     files = spark.read.parquet(os.path.join(sf001, "delivered_files.parquet"))
-    out = str(tmp_path / "ingest")
-    first = ingest_landing_files(spark, lines, files, out, files_per_batch=1)
-    n = first.count()
-    # A stop after the data writes but before the record: forget the last loaded batch.
-    loaded = spark.read.parquet(f"{out}/loaded").collect()
-    spark.createDataFrame(loaded[:-1], "file_id bigint").write.mode("overwrite").parquet(f"{out}/loaded2")
-    spark.read.parquet(f"{out}/loaded2").write.mode("overwrite").parquet(f"{out}/loaded")
-    again = ingest_landing_files(spark, lines, files, out, files_per_batch=1)
-    assert again.count() == n
-    assert again.select("file_id", "line_no").distinct().count() == n
+    rows, bad = ingest_landing_files(spark, lines, files, str(tmp_path / "whole"))
+    columns = ["file_id", "line_no", "name", "email"]
+    want = sorted(map(str, rows.select(columns).collect())), bad.count()
+    # The first run gets one file; the second, with all files, stops after writing the rows.
+    out = str(tmp_path / "resumed")
+    one = files.where(F.col("zone") == "landing").agg(F.min("file_id")).first()[0]
+    ingest_landing_files(spark, lines, files.where(F.col("file_id") == one), out)
+    parse = landing.parse_landing
+    broken = F.raise_error(F.lit("made-up stop")).cast("string")
+    monkeypatch.setattr(landing, "parse_landing", lambda x: (parse(x)[0], parse(x)[1].withColumn("text", broken)))
+    with pytest.raises(Exception, match="made-up stop"):
+        ingest_landing_files(spark, lines, files, out)
+    monkeypatch.undo()
+    for _ in range(2):
+        rows, bad = ingest_landing_files(spark, lines, files, out)
+        assert (sorted(map(str, rows.select(columns).collect())), bad.count()) == want

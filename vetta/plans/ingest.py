@@ -15,7 +15,7 @@ def contact_file_ingest(spark, base_dir, out_dir=None):
     """
     csv_lines, delivered_files = tables(spark, base_dir, "csv_lines", "delivered_files")
     out_dir = out_dir or results_dir(spark, "contact_file_ingest", base_dir)
-    rows = ingest_landing_files(spark, csv_lines, delivered_files, out_dir)
+    rows, _ = ingest_landing_files(spark, csv_lines, delivered_files, out_dir)
     return rows.select(F.col("file_id").cast("bigint"), F.col("line_no").cast("bigint"), *CONTACT_FIELDS)
 
 
@@ -29,13 +29,7 @@ def ingest_quarantine_report(spark, base_dir, out_dir=None):
     """
     csv_lines, delivered_files = tables(spark, base_dir, "csv_lines", "delivered_files")
     out_dir = out_dir or results_dir(spark, "contact_file_ingest", base_dir)
-    rows = ingest_landing_files(spark, csv_lines, delivered_files, out_dir)
-    try:
-        bad = spark.read.parquet(f"{out_dir}/quarantine")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-        bad = spark.createDataFrame([], "line_no bigint, reason string, text string, file_id bigint")
+    rows, bad = ingest_landing_files(spark, csv_lines, delivered_files, out_dir)
     files = delivered_files.dropDuplicates(["file_id"]).select("file_id", "feed_id")
     loaded = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("loaded_records"))
     counts = bad.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("records"))

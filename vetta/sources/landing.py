@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vetta.model import CONTACT_FIELDS
+from vetta.sources.contacts import loaded_files
+from vetta.storage import process_new_files, read_or_empty
 
 BLOCK_LINES = 65536
 
@@ -138,43 +140,20 @@ def parse_landing(lines, fields=CONTACT_FIELDS):
     return rows, quarantine
 
 
-def ingest_landing_files(spark, csv_lines, delivered_files, out_dir, files_per_batch=64):
-    """Load landing files into ``out_dir`` in batches, resuming after a stop without duplicates.
+def ingest_landing_files(spark, csv_lines, delivered_files, out_dir):
+    """Load the landing files that are new since the last run; returns ``(rows, quarantine)`` of all runs.
 
-    Parsed rows go to ``out_dir/contacts`` and quarantined records to
-    ``out_dir/quarantine``, both partitioned by file_id and written with
-    dynamic partition overwrite, so rewriting a file replaces its rows
-    (an upsert keyed by file_id and line_no). After both writes a batch's
-    file ids are appended to ``out_dir/loaded``; files listed there are
-    skipped on the next run. A stop between the writes and the record
-    leaves the batch to be rewritten, never duplicated.
+    All new files are parsed in one pass over ``csv_lines``, however many there
+    are. Parsed rows go to ``out_dir/contacts`` and quarantined records to
+    ``out_dir/quarantine``; a stopped run is repeated without duplicates.
     """
-    from vetta.sources.contacts import loaded_files
-
-    landing = loaded_files(delivered_files).where(F.col("zone") == "landing").select("file_id", "delivered_at")
-    done_path = f"{out_dir}/loaded"
-    try:
-        done = spark.read.parquet(done_path).select("file_id").distinct()
-        landing = landing.join(done, "file_id", "left_anti")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-    todo = [r["file_id"] for r in landing.orderBy("delivered_at", "file_id").select("file_id").collect()]
-    for i in range(0, len(todo), files_per_batch):
-        batch = todo[i : i + files_per_batch]
-        lines = csv_lines.where(F.col("file_id").isin(batch))
-        rows, bad = parse_landing(lines)
-        for df, name in ((rows, "contacts"), (bad, "quarantine")):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_id")
-                .parquet(f"{out_dir}/{name}")
-            )
-        spark.createDataFrame([(f,) for f in batch], "file_id bigint").write.mode("append").parquet(done_path)
-    try:
-        return spark.read.parquet(f"{out_dir}/contacts")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-        return spark.createDataFrame([], "line_no bigint, " + ", ".join(f"{c} string" for c in CONTACT_FIELDS) + ", file_id bigint")
+    landing = loaded_files(delivered_files).where(F.col("zone") == "landing")
+
+    def parse(new):
+        rows, bad = parse_landing(csv_lines.join(new, "file_id", "left_semi"))
+        return {"contacts": rows, "quarantine": bad}
+
+    process_new_files(landing, out_dir, parse)
+    key = "file_id bigint, line_no bigint, "
+    rows = read_or_empty(spark, f"{out_dir}/contacts", key + ", ".join(f"{c} string" for c in CONTACT_FIELDS))
+    return rows, read_or_empty(spark, f"{out_dir}/quarantine", key + "reason string, text string")

@@ -39,7 +39,7 @@ def _is_directory(spark, path):
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark, base_dir, name, max_files_per_trigger=None):
+def stream_table(spark, base_dir, name):
     """Read table ``name`` as a stream of its Parquet files.
 
     A table stored as one file is addressed by a glob that matches exactly
@@ -49,7 +49,4 @@ def stream_table(spark, base_dir, name, max_files_per_trigger=None):
     schema = spark.read.parquet(path).schema
     if not _is_directory(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).parquet(path)

@@ -7,6 +7,9 @@ Jobs write under the shared folder the cluster names in
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 
 def checkpoint_root(spark):
     """The session's shared checkpoint folder; an error when none is configured."""
@@ -36,6 +39,35 @@ def write_table(df, path, partition_by=None):
     return df.sparkSession.read.parquet(path)
 
 
+def read_or_empty(spark, path, schema):
+    """The Parquet table at ``path``, or an empty one of ``schema`` when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def process_new_files(files, out_dir, process):
+    """Process the files that ``out_dir`` has no record of, all in one pass, then record them.
+
+    ``files`` has a ``file_id`` column. ``process`` gets the new ids as a table
+    and returns named result tables; each goes to ``out_dir/<name>/load=<n>``.
+    The ids follow in ``out_dir/loaded/load=<n>`` once all results are written.
+    A run that stops before that leaves its number free, so the next run
+    overwrites what it wrote and no file counts twice.
+    """
+    done = read_or_empty(files.sparkSession, f"{out_dir}/loaded", "file_id bigint, load int")
+    new = cut_lineage(files.select("file_id").distinct().join(done, "file_id", "left_anti"))
+    if new.isEmpty():
+        return
+    load = done.agg(F.coalesce(F.max("load"), F.lit(0)) + 1).first()[0]
+    for name, table in process(new).items():
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}/load={load}")
+    new.write.mode("overwrite").parquet(f"{out_dir}/loaded/load={load}")
+
+
 def _versions(spark, path):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

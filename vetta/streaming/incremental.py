@@ -1,12 +1,10 @@
-"""Checking files one batch at a time as they are delivered, with a history that survives restarts."""
-
-from pyspark.sql import functions as F
+"""Checking files once as they are delivered, with a history that survives restarts."""
 
 from vetta.operators.engine import Evaluation, load_rules
 from vetta.plans.feed_quality import file_verdicts
 from vetta.sources.contacts import feed_rows, loaded_files
 from vetta.sources.tables import tables
-from vetta.storage import results_dir
+from vetta.storage import process_new_files, read_or_empty, results_dir
 
 HISTORY_SCHEMA = (
     "file_id bigint, feed_id bigint, rule_id string, row_count bigint, failure_count bigint, "
@@ -14,40 +12,21 @@ HISTORY_SCHEMA = (
 )
 
 
-def _read(spark, path, schema):
-    try:
-        return spark.read.parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def incremental_file_checks(spark, base_dir, out_dir=None, files_per_batch=64):
-    """Judge newly delivered files in delivery order, upserting per-file verdicts into a history table.
+def incremental_file_checks(spark, base_dir, out_dir=None):
+    """Judge the files delivered since the last run and add their verdicts to a history table.
 
-    Each batch evaluates its files alone (statistics within each file) and
-    overwrites their partitions of ``history`` (partitioned by file_id), so a
-    rerun of a file replaces its rows. The ids of finished files are then
-    appended to ``done``; a restart skips them, and a stop between the two
-    writes only makes the batch run again.
+    All new files are judged in one pass, each by statistics of its own rows,
+    so the order of delivery changes nothing. A stopped run is repeated
+    without duplicates.
     """
     contact_rows, delivered_files, rule_defs, feeds = tables(spark, base_dir, "contact_rows", "delivered_files", "rule_defs", "feeds")
     out_dir = out_dir or results_dir(spark, "incremental_file_checks", base_dir)
-    history, done_path = f"{out_dir}/history", f"{out_dir}/done"
-    rules = load_rules(rule_defs, feeds)
-    with_rows = contact_rows.select("file_id").distinct()
-    files = loaded_files(delivered_files).join(with_rows, "file_id").select("file_id", "delivered_at")
-    done = _read(spark, done_path, "file_id bigint").select("file_id").distinct()
-    todo = [r["file_id"] for r in files.join(done, "file_id", "left_anti").orderBy("delivered_at", "file_id").collect()]
-    for i in range(0, len(todo), files_per_batch):
-        batch = todo[i : i + files_per_batch]
-        rows = feed_rows(contact_rows.where(F.col("file_id").isin(batch)), delivered_files)
-        v = file_verdicts(Evaluation(rows, rules, key="file_id")).select(
-            "file_id", "feed_id", "rule_id", "row_count", "failure_count", "metric_value", "threshold", "passed", "error"
-        )
-        v.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(history)
-        spark.createDataFrame([(f,) for f in batch], "file_id bigint").write.mode("append").parquet(done_path)
-    return _read(spark, history, HISTORY_SCHEMA).select(
-        F.col("file_id").cast("bigint"), "feed_id", "rule_id", "row_count", "failure_count", "metric_value", "threshold", "passed", "error"
-    )
+    columns = [c.split()[0] for c in HISTORY_SCHEMA.split(", ")]
+
+    def judge(new):
+        rows = feed_rows(contact_rows.join(new, "file_id", "left_semi"), delivered_files)
+        return {"history": file_verdicts(Evaluation(rows, load_rules(rule_defs, feeds), key="file_id")).select(columns)}
+
+    with_rows = loaded_files(delivered_files).join(contact_rows.select("file_id"), "file_id", "left_semi")
+    process_new_files(with_rows, out_dir, judge)
+    return read_or_empty(spark, f"{out_dir}/history", HISTORY_SCHEMA).select(columns)
