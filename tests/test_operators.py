@@ -5,11 +5,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vetta.functions import patterns
 from vetta.functions.columns import phone_key, shape, to_date, to_double, to_int
 from vetta.operators import checks, classify, profile, suggest
 from vetta.operators.engine import Rule, apply_rules
+from vetta.operators.report import rule_verdicts
 from vetta.operators.rules import current_rule_set, rule_set_validation
 from vetta.sources.csv_files import csv_scan
 
@@ -132,7 +134,7 @@ def test_suggested_rules_run_unchanged(spark):
     kinds = {(r["rule_type"], tuple(r["target_columns"])) for r in sugg}
     assert ("unique", ("email",)) in kinds and ("cross_column", ("ship_date", "order_date")) in kinds
     rules = [
-        Rule(0, r["rule_id"], r["rule_type"], tuple(r["target_columns"]), dict(suggest.suggestion_params(r["rule_type"], r["pattern"])), threshold=r["threshold"])
+        Rule(0, r["rule_id"], r["rule_type"], tuple(r["target_columns"]), {p["name"]: p["value"] for p in r["params"]}, threshold=r["threshold"])
         for r in sugg
     ]
     _, v = apply_rules(df, rules)
@@ -141,6 +143,28 @@ def test_suggested_rules_run_unchanged(spark):
     assert all(r["passed"] for r in verdicts if r["rule_type"] in ("not_null", "unique", "cross_column", "regex"))
 
 
+@pytest.mark.parametrize("table", ["customer", "lineitem"])
+def test_typed_tables_get_numeric_rules_that_run_unchanged(spark, sf001, table):
+    df = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+    sugg = suggest.suggest_rules(df, df.columns).collect()
+    numeric = {f.name for f in df.schema if isinstance(f.dataType, T.NumericType)}
+    kinds = {t: {c for r in sugg if r["rule_type"] == t for c in r["target_columns"]} for t in ("range_check", "outlier", "regex", "format", "unique")}
+    assert kinds["range_check"] == kinds["outlier"] == numeric
+    assert not numeric & (kinds["regex"] | kinds["format"])
+    assert not any(isinstance(df.schema[c].dataType, (T.DoubleType, T.DecimalType)) for c in kinds["unique"])
+    rules = [Rule(0, r["rule_id"], r["rule_type"], tuple(r["target_columns"]), {p["name"]: p["value"] for p in r["params"]}, threshold=r["threshold"]) for r in sugg]
+    verdicts = rule_verdicts(df.withColumn("row_id", F.monotonically_increasing_id()), rules).collect()
+    assert len(verdicts) == len(sugg) and all(r["error"] is None for r in verdicts)
+    assert all(r["failure_count"] == 0 for r in verdicts if r["rule_type"] in ("range_check", "correlation_check"))
+
+
+def test_a_column_without_values_gets_a_pattern(spark):
+    df = spark.createDataFrame([(None, "A-b"), (None, "C-d")], "company string, name string")
+    got = {r["column_name"]: (r["pattern"], r["coverage"]) for r in classify.induce_pattern(df, ["company", "name"]).collect()}
+    assert got == {"company": ("^[\\p{L}0-9]+\\z", None), "name": ("^[\\p{L}0-9\\-]+\\z", 1.0)}
+    assert classify.induce_pattern(df.limit(0), ["company", "name"]).count() == 2
+
+
 def test_rule_table_defects_are_reported(spark):
     # Made-up rule exports with the defects the validator looks for.
     schema = (
@@ -209,6 +233,11 @@ def test_dry_run_reports_broken_rules_one_by_one(spark):
         Rule(0, "r3", "regex", ("email",), {"pattern": "["}),
         Rule(0, "r4", "regex", ("email",), {"pattern": patterns.EMAIL}),
         Rule(0, "r5", "sql", ("price",), condition="no_such_column > 1"),
+        Rule(0, "r6", "cross_column", ("price", "email"), {"op": "~", "cast": "double"}),
+        Rule(0, "r7", "range_check", ("price",), {"min": "0", "cast": "money"}),
+        Rule(0, "r8", "range_check", ("price",), {"min": "abc", "cast": "double"}),
+        Rule(0, "r9", "sql", ("price",), condition="length(price)"),
+        Rule(0, "s1", "sql", ("email",), condition="cast(email as int) > 0"),
     ]
     got = {r["rule_id"]: (r["success"], r["error"], r["sample_failures"]) for r in dry_run(df, rules).collect()}
     assert got == {
@@ -217,6 +246,11 @@ def test_dry_run_reports_broken_rules_one_by_one(spark):
         "r3": (False, "invalid_pattern", None),
         "r4": (True, None, 10),
         "r5": (False, "invalid_condition", None),
+        "r6": (False, "unknown_operator", None),
+        "r7": (False, "unknown_cast", None),
+        "r8": (False, "invalid_parameter", None),
+        "r9": (False, "invalid_condition", None),
+        "s1": (False, "failing_condition", None),
     }
 
 

@@ -174,13 +174,14 @@ def induce_pattern(df, cols, keys=(), min_support=0.05, counts=None):
     Characters other than letters and 0-9 are counted once per value; those
     in at least ``min_support`` of non-NULL values are kept, sorted by code
     point and escaped, giving ``^[\\p{L}0-9<kept>]+\\z``. coverage is the
-    share of non-NULL values the pattern matches. Distinct values (with their
+    share of non-NULL values the pattern matches, NULL for a column without
+    values, which keeps no punctuation. Distinct values (with their
     counts; pass ``counts`` to reuse them) are reduced to their set of
     special characters, so the rest of the work runs on a small aggregate.
     """
     vc = counts if counts is not None else value_counts(df, cols, keys)
-    vc = vc.where(F.col("column_name").isin(*cols) & F.col("value").isNotNull())
-    sets = vc.select(
+    vc = vc.where(F.col("column_name").isin(*cols))
+    sets = vc.where(F.col("value").isNotNull()).select(
         *keys,
         "column_name",
         F.array_sort(F.array_distinct(F.regexp_extract_all(F.col("value"), F.lit(_SPECIAL), 0))).alias("chars"),
@@ -188,7 +189,11 @@ def induce_pattern(df, cols, keys=(), min_support=0.05, counts=None):
         "count",
     )
     g = sets.groupBy(*keys, "column_name", "chars", "empty").agg(F.sum("count").alias("n"))
-    nonnull = g.groupBy(*keys, "column_name").agg(F.sum("n").alias("__nn"))
+    nonnull = vc.groupBy(*keys, "column_name").agg(F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)).alias("__nn"))
+    if not keys:
+        # An empty table has no value counts, but still one pattern per column.
+        names = vc.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+        nonnull = names.join(nonnull, "column_name", "left").withColumn("__nn", F.coalesce("__nn", F.lit(0)))
     per_char = g.select(*keys, "column_name", "n", F.explode("chars").alias("ch")).groupBy(*keys, "column_name", "ch").agg(F.sum("n").alias("cnt"))
     kept = (
         per_char.join(nonnull, [*keys, "column_name"])
@@ -204,7 +209,7 @@ def induce_pattern(df, cols, keys=(), min_support=0.05, counts=None):
     )
     pattern = F.concat(F.lit("^[\\p{L}0-9"), F.array_join(F.transform("kept", _escape_class_char), ""), F.lit("]+\\z"))
     out = base.join(cov, [*keys, "column_name"], "left").select(
-        *keys, "column_name", pattern.alias("pattern"), (F.col("__ok") / F.col("__nn")).cast("double").alias("coverage")
+        *keys, "column_name", pattern.alias("pattern"), F.try_divide("__ok", "__nn").cast("double").alias("coverage")
     )
     return out
 

@@ -20,12 +20,22 @@ its band; an undefined coefficient passes.
 """
 
 from dataclasses import dataclass, field
-
+from datetime import date
+
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    SparkRuntimeException,
+)
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vetta.functions.columns import cast_text, col, is_nan, shape
-from vetta.model import ROW_LEVEL_TYPES, default_threshold
+from vetta.functions.columns import CASTS, cast_text, col, is_nan, shape
+from vetta.model import CAST_TYPES, ROW_LEVEL_TYPES, RULE_TYPES, SEVERITIES, default_threshold
 from vetta.operators.profile import dominant_shapes
 from vetta.operators.skew import salted_join
 from vetta.storage import cut_lineage
@@ -230,6 +240,7 @@ class Evaluation:
     def _group_stats(self):
         k = self.key
         aggs = [F.count(F.lit(1)).alias("__rows")]
+        measured = []
         for i, ((c, cast, method), feeds) in enumerate(sorted(self.outlier_specs.items(), key=str)):
             x = _numeric(c, cast)
             x = F.when(self._in_feeds(feeds) & ~is_nan(x), x)
@@ -237,8 +248,7 @@ class Evaluation:
             if method == "zscore":
                 aggs += [F.avg(x).alias(a), F.stddev_samp(x).alias(b)]
             else:
-                q = F.percentile(x, [0.25, 0.75])
-                aggs += [q[0].alias(a), q[1].alias(b)]
+                measured.append((i, x))
         for j, r in enumerate(self.corr_rules):
             x, y = _numeric(r.targets[0], r.cast), _numeric(r.targets[1], r.cast)
             ok = (F.col("feed_id") == r.feed_id) & x.isNotNull() & y.isNotNull() & ~is_nan(x) & ~is_nan(y)
@@ -250,6 +260,8 @@ class Evaluation:
                 F.stddev_pop(ym).alias(f"__c{j}_sy"),
             ]
         stats = self.rows.groupBy(k).agg(*aggs)
+        if measured:
+            stats = stats.join(self._quartiles(measured), k, "left")
         if self.shape_cols:
             dom = dominant_shapes(self.rows, self.shape_cols, keys=[k])
             wide = dom.groupBy(k).agg(
@@ -258,6 +270,22 @@ class Evaluation:
             stats = stats.join(wide, k, "left")
         return stats
 
+    def _quartiles(self, measured):
+        """Quartiles per group of the numbered expressions ``measured``.
+
+        Each value is counted first, inside the tasks that read it, so the
+        quartiles see one row per distinct value instead of one per record.
+        """
+        pairs = F.array(*[F.struct(F.lit(i).alias("__i"), x.alias("__x")) for i, x in measured])
+        values = self.rows.select(self.key, F.inline(pairs)).where(F.col("__x").isNotNull())
+        values = values.groupBy(self.key, "__i", "__x").agg(F.count(F.lit(1)).alias("__n"))
+        found = values.groupBy(self.key, "__i").agg(F.percentile("__x", [0.25, 0.75], F.col("__n")).alias("__q"))
+        wide = []
+        for i, _ in measured:
+            q = F.max(F.when(F.col("__i") == i, F.col("__q")))
+            wide += [q[n].alias(name) for n, name in enumerate(self._outlier_cols(i))]
+        return found.groupBy(self.key).agg(*wide)
+
     def correlations(self, stats):
         """Per (group, correlation rule): coefficient and failure (0 or 1)."""
         if not self.corr_rules:
@@ -501,16 +529,30 @@ def apply_rules(df, rules, key_value=0):
     return audit.drop("feed_id"), verdicts
 
 
+def _is_bound(text, cast):
+    """Whether a rule parameter is absent or reads as a value of the rule's cast."""
+    try:
+        return text is None or (date.fromisoformat(text) if cast == "date" else float(text)) is not None
+    except ValueError:
+        return False
+
+
+def _raises(sample, rule):
+    """Whether a SQL condition stops with an error on a row of ``sample``."""
+    try:
+        sample.select(F.expr(rule.condition).alias("ok")).agg(F.count_if(~F.col("ok"))).collect()
+    except (ArithmeticException, DateTimeException, NumberFormatException, IllegalArgumentException, ArrayIndexOutOfBoundsException, SparkRuntimeException):
+        return True
+    return False
+
+
 def rule_problems(df, rule):
     """Problems that keep ``rule`` from running on ``df``, found on the driver before any job.
 
     Column names and types come from the schema, patterns are compiled by
-    the JVM's regex engine and SQL conditions are analysed by Spark.
+    the JVM's regex engine and SQL conditions are analysed by Spark. Casts,
+    operators and numeric parameters must be ones the rule type understands.
     """
-    from pyspark.sql import types as T
-
-    from vetta.model import CAST_TYPES, RULE_TYPES, SEVERITIES
-
     out = []
     if rule.rule_type not in RULE_TYPES:
         out.append("unknown_type")
@@ -528,13 +570,25 @@ def rule_problems(df, rule):
         text = [t for t in rule.targets if isinstance(df.schema[t].dataType, T.StringType)]
         if text:
             out.append("needs_cast")
+    if rule.rule_type in CAST_TYPES:
+        if rule.cast is not None and rule.cast not in CASTS:
+            out.append("unknown_cast")
+        if any(not _is_bound(rule.params.get(p), rule.cast if p != "k" else None) for p in ("min", "max", "k")):
+            out.append("invalid_parameter")
+    if rule.rule_type == "cross_column":
+        if (rule.params.get("op") or ">").strip() not in _OPS:
+            out.append("unknown_operator")
+    if rule.rule_type in ("cross_column", "correlation_check") and len(rule.targets) != 2:
+        out.append("needs_two_columns")
     if rule.rule_type == "sql":
         if rule.condition is None:
             out.append("missing_condition")
         else:
             try:
-                df.select(F.expr(rule.condition)).schema
-            except Exception:
+                boolean = isinstance(df.select(F.expr(rule.condition)).schema[0].dataType, T.BooleanType)
+            except AnalysisException:
+                boolean = False
+            if not boolean:
                 out.append("invalid_condition")
     return tuple(sorted(out))
 
@@ -554,14 +608,22 @@ def dry_run(df, rules, n=20, order_by=("row_id",)):
 
     Columns: rule_id, success, error, sample_failures. A rule with problems
     (unknown type, column or severity, a pattern that does not compile, a
-    numeric rule on text without a cast, a missing or invalid condition)
-    fails alone; the others are evaluated on the sample, statistics included.
+    numeric rule on text without a cast, an unknown cast or operator, a bound
+    that is no value, a missing, invalid or non-boolean condition, or one that
+    raises an error on a sampled row) fails alone; the others are evaluated on
+    the sample, statistics included.
     """
     check_rule_list(rules)
     sample = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
-    checked = [Rule(**{**r.__dict__, "problems": rule_problems(df, r)}) for r in rules]
     if "row_id" not in sample.columns:
         sample = sample.withColumn("row_id", F.monotonically_increasing_id())
+    sample = cut_lineage(sample)
+    checked = []
+    for r in rules:
+        problems = rule_problems(df, r)
+        if r.rule_type == "sql" and not problems and _raises(sample, r):
+            problems = ("failing_condition",)
+        checked.append(Rule(**{**r.__dict__, "problems": problems}))
     _, v = apply_rules(sample, checked)
     return v.select(
         "rule_id", F.col("error").isNull().alias("success"), "error", F.col("failure_count").alias("sample_failures")

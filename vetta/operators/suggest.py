@@ -7,13 +7,14 @@ are numbered with a window over each group's few candidates, so the work
 on the data is a fixed number of aggregates whatever the size of the table.
 """
 
-from itertools import permutations
+from itertools import combinations, permutations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from vetta.functions import patterns
-from vetta.functions.columns import col, to_date
+from vetta.functions.columns import col, is_nan, to_date
 from vetta.model import CATEGORY_OF
 from vetta.operators.classify import semantic_types, induce_pattern
 from vetta.operators.profile import dominant_shapes, value_counts
@@ -59,13 +60,33 @@ def _date_order(df, cols, keys):
     return s.select(*keys, F.inline(rows))
 
 
+def _params(**values):
+    return F.array(*[F.struct(F.lit(k).alias("name"), v.cast("string").alias("value")) for k, v in values.items()])
+
+
+def _numeric_evidence(df, cols, keys):
+    """Observed bounds per numeric column, and the correlation of each pair of them, from one aggregate."""
+    x = {c: F.when(~is_nan(col(c).cast("double")), col(c).cast("double")) for c in cols}
+    pairs = list(combinations(cols, 2))
+    aggs = [f(x[c]).alias(f"__{n}{i}") for i, c in enumerate(cols) for n, f in (("lo", F.min), ("hi", F.max))]
+    aggs += [F.corr(x[a], x[b]).alias(f"__r{i}") for i, (a, b) in enumerate(pairs)]
+    found = df.groupBy(*keys).agg(*aggs)
+    bounds = [F.struct(F.lit(c).alias("column_name"), F.col(f"__lo{i}").alias("lo"), F.col(f"__hi{i}").alias("hi")) for i, c in enumerate(cols)]
+    related = [F.struct(F.array(F.lit(a), F.lit(b)).alias("pair"), F.col(f"__r{i}").alias("r")) for i, (a, b) in enumerate(pairs)]
+    bounds = found.select(*keys, F.inline(F.array(*bounds))).where(F.col("lo").isNotNull())
+    return bounds, found.select(*keys, F.inline(F.array(*related))) if pairs else None
+
+
 def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None, counts=None):
     """Proposed rule table over ``cols``.
 
     Columns: *keys, rule_id, rule_category, rule_type, target_columns,
-    pattern, severity, threshold. Evidence and rules:
-    null ratio <= 0.05 gives not_null (high); distinct ratio >= 0.99 gives
-    unique (high); a column typed email, phone, number or date gives a regex
+    pattern, severity, threshold, params (the rule's parameters by name).
+    Evidence and rules: null ratio <= 0.05 gives not_null (high); distinct
+    ratio >= 0.99 of a text or integer column gives unique (high); a numeric
+    column gives range_check on its observed bounds and outlier (medium); two
+    numeric columns with a correlation of at least 0.8 either way give
+    correlation_check (low) around it; a text column typed email, phone, number or date gives a regex
     rule (high) with the preset pattern, and one typed person_name, company
     or job_title a regex rule with its induced pattern; a dominant shape
     covering >= 0.8 of values gives format (low); two date-typed columns where
@@ -87,28 +108,44 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
     shapes = dominant_shapes(df, cols, keys, counts=counts)
     induced = induce_pattern(df, cols, keys, counts=counts)
 
-    def rule(frame, rule_type, severity, targets, pattern=None):
+    def of_type(*types):
+        return [c for c in cols if isinstance(df.schema[c].dataType, types)]
+
+    text, numbers = of_type(T.StringType), of_type(T.NumericType)
+    is_text = F.col("column_name").isin(*text)
+    countable = F.col("column_name").isin(*of_type(T.StringType, T.IntegralType))
+    none = F.array().cast("array<struct<name:string,value:string>>")
+
+    def rule(frame, rule_type, severity, targets, pattern=None, params=none):
         return frame.select(
             *keys,
             F.lit(rule_type).alias("rule_type"),
             targets.alias("target_columns"),
             (pattern if pattern is not None else F.lit(None).cast("string")).alias("pattern"),
             F.lit(severity).alias("severity"),
+            params.alias("params"),
         )
 
     one = F.array(F.col("column_name"))
     parts = [
         rule(prof.where(F.col("null_ratio") <= 0.05), "not_null", "high", one),
-        rule(prof.where(F.col("distinct_ratio") >= 0.99), "unique", "high", one),
+        rule(prof.where(countable & (F.col("distinct_ratio") >= 0.99)), "unique", "high", one),
     ]
     preset = F.lit(None).cast("string")
     for t, p in PRESET.items():
         preset = F.when(F.col("semantic_type") == t, F.lit(p)).otherwise(preset)
-    parts.append(rule(types.where(F.col("semantic_type").isin(*PRESET)), "regex", "high", one, preset))
+    parts.append(rule(types.where(is_text & F.col("semantic_type").isin(*PRESET)), "regex", "high", one, preset, _params(pattern=preset)))
     typed_induced = types.where(F.col("semantic_type").isin(*INDUCED)).join(induced, [*keys, "column_name"])
-    parts.append(rule(typed_induced, "regex", "high", one, F.col("pattern")))
-    parts.append(rule(shapes.where(F.col("coverage") >= min_share), "format", "low", one))
-    order = _date_order(df, cols, keys)
+    parts.append(rule(typed_induced, "regex", "high", one, F.col("pattern"), _params(pattern=F.col("pattern"))))
+    parts.append(rule(shapes.where(is_text & (F.col("coverage") >= min_share)), "format", "low", one))
+    if numbers:
+        bounds, related = _numeric_evidence(df, numbers, keys)
+        parts.append(rule(bounds, "range_check", "medium", one, params=_params(min=F.col("lo"), max=F.col("hi"))))
+        parts.append(rule(bounds, "outlier", "medium", one))
+        if related is not None:
+            around = _params(min=F.greatest(F.col("r") - 0.1, F.lit(-1.0)), max=F.least(F.col("r") + 0.1, F.lit(1.0)))
+            parts.append(rule(related.where(F.abs("r") >= 0.8), "correlation_check", "low", F.col("pair"), params=around))
+    order = _date_order(df, of_type(T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType), keys)
     if order is not None:
         dates = types.where(F.col("semantic_type") == "date").select(*keys, "column_name")
         pairs = (
@@ -116,7 +153,7 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
             .join(dates.withColumnRenamed("column_name", "earlier"), [*keys, "earlier"])
             .where((F.col("both") > 0) & (F.col("gt") >= F.lit(pair_share) * F.col("both")))
         )
-        parts.append(rule(pairs, "cross_column", "medium", F.array("later", "earlier")))
+        parts.append(rule(pairs, "cross_column", "medium", F.array("later", "earlier"), params=_params(op=F.lit(">"), cast=F.lit("date"))))
     cand = parts[0]
     for p in parts[1:]:
         cand = cand.unionByName(p)
@@ -138,13 +175,5 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
         "pattern",
         "severity",
         F.when(F.col("rule_type") == "unique", 0.0).otherwise(0.05).alias("threshold"),
+        "params",
     )
-
-
-def suggestion_params(rule_type, pattern):
-    """Parameters a suggested rule carries as a rule record."""
-    if rule_type == "regex":
-        return [("pattern", pattern)]
-    if rule_type == "cross_column":
-        return [("op", ">"), ("cast", "date")]
-    return []

@@ -91,7 +91,7 @@ def null_pattern_combinations(spark, base_dir):
 def numeric_column_stats(spark, base_dir, cols=("price", "quantity")):
     """Counts, extremes, mean, deviation and quartiles of numeric text fields cast to double."""
     df = _contacts(spark, base_dir)
-    aggs = []
+    aggs, quartiles = [], []
     for i, c in enumerate(cols):
         v = to_double(c)
         x = F.when(~F.isnan(v), v)
@@ -103,8 +103,10 @@ def numeric_column_stats(spark, base_dir, cols=("price", "quantity")):
             F.max(x).alias(f"max{i}"),
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"sd{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
         ]
+        # Counting each value first leaves one row per distinct value to the quartiles.
+        counts = df.select(x.alias("x")).where("x is not null").groupBy("x").agg(F.count(F.lit(1)).alias("n"))
+        quartiles.append(counts.agg(F.percentile("x", [0.25, 0.5, 0.75], F.col("n"))).scalar())
     rows = F.array(
         *[
             F.struct(
@@ -116,9 +118,9 @@ def numeric_column_stats(spark, base_dir, cols=("price", "quantity")):
                 F.col(f"max{i}").alias("max"),
                 F.col(f"mean{i}").alias("mean"),
                 F.col(f"sd{i}").alias("stddev"),
-                F.col(f"q{i}")[0].alias("q1"),
-                F.col(f"q{i}")[1].alias("median"),
-                F.col(f"q{i}")[2].alias("q3"),
+                quartiles[i][0].alias("q1"),
+                quartiles[i][1].alias("median"),
+                quartiles[i][2].alias("q3"),
             )
             for i, c in enumerate(cols)
         ]

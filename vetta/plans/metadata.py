@@ -35,7 +35,7 @@ def induce_pattern(spark, base_dir, cols=("name", "company", "job"), min_support
 
 def suggest_rules(spark, base_dir):
     """Proposed rule table for the contact fields, from whole-table evidence."""
-    return suggest.suggest_rules(_contacts(spark, base_dir), CONTACT_FIELDS)
+    return suggest.suggest_rules(_contacts(spark, base_dir), CONTACT_FIELDS).drop("params")
 
 
 def _feed_rows(spark, base_dir):
@@ -169,10 +169,7 @@ def rule_suggestion_run(spark, base_dir, out_dir=None):
         "rule_type",
         "target_columns",
         F.lit(None).cast("string").alias("condition"),
-        F.when(F.col("rule_type") == "regex", F.array(F.struct(F.lit("pattern").alias("name"), F.col("pattern").alias("value"))))
-        .when(F.col("rule_type") == "cross_column", F.array(F.struct(F.lit("op").alias("name"), F.lit(">").alias("value")), F.struct(F.lit("cast").alias("name"), F.lit("date").alias("value"))))
-        .otherwise(F.array().cast("array<struct<name:string,value:string>>"))
-        .alias("params"),
+        "params",
         F.lit("violation_ratio").alias("evaluation_metric"),
         "threshold",
         "severity",
@@ -206,7 +203,7 @@ def quality_run_end_to_end(spark, base_dir, out_dir=None):
             rule_id=r["rule_id"],
             rule_type=r["rule_type"],
             targets=tuple(r["target_columns"]),
-            params=dict(suggest.suggestion_params(r["rule_type"], r["pattern"])),
+            params={p["name"]: p["value"] for p in r["params"]},
             severity=r["severity"],
             threshold=r["threshold"],
         )
