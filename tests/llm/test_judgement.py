@@ -52,3 +52,15 @@ def test_near_duplicates_equal_brute_force(spark):
                     component[i] = min(component[i], component[j])
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), c, c == i) for i, c in component.items()}
+
+
+def test_similar_pairs_within_a_family_on_one_template(spark):
+    rows = []
+    for i in range(200):
+        words = [f"w{k}" for k in range(300)]
+        for k in range(20, 290, 30):
+            words[k] = f"x{i}-{k}"
+        words[20] = f"x{i // 2}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}

@@ -5,13 +5,17 @@ hash permutations of the set gives two signature values, its minimum and its
 maximum, so half the hashing yields an unbiased signature of lower variance.
 Bands of the signature put similar documents into common buckets.
 
-No pairs are formed within a bucket. Documents with equal sets count as one.
-In each bucket the document that shares the most buckets with others is the
-centre, and every member is compared with it on the full sets. Copies edited
-independently resemble their original more than each other, and the original
-is such a centre; copies of an edited copy share buckets that the original
-is not in, with a centre of their own. Links over the threshold are the edges
-of the graph whose components are returned.
+Documents with equal sets count as one. In each bucket the document that
+shares the most buckets with others is the centre, and every member is first
+compared with it on the full sets. That settles most buckets without forming
+pairs: copies edited independently resemble their original more than each other.
+
+Members of a bucket that are then still in different components, such as texts
+on one template, are compared exactly. Two similar sets share one of their
+rarest shingles, so only sets that do are compared: first with one centre per
+shingle, then all pairs that are still apart. What the whole template shares
+comes last in that order and brings no pairs together. Links over the threshold
+are the edges of the graph whose components are returned.
 """
 
 import numpy as np
@@ -25,6 +29,7 @@ from vetta.operators.clusters import connected_components
 PERMUTATIONS = 64
 ROWS = 4
 GROUP_BYTES = 16 << 20
+BIN_BITS = 20
 _MULTIPLIERS = (mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (mix(np.arange(1001, PERMUTATIONS + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _BAND_WEIGHTS = mix(np.arange(2001, 2001 + ROWS, dtype=np.uint64)) | np.uint64(1)
@@ -103,6 +108,89 @@ def _links(pairs, texts, size, similarity, total_bytes):
     return grouped.groupBy("bucket").applyInArrow(_confirmed(size, similarity), "doc_id long, centre long")
 
 
+def _bins(shingles):
+    return (shingles >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+
+
+def _bin_counts(size):
+    """How many shingles of all sets fall into each range of hashes: never less than the sets that hold one of them."""
+
+    def run(batches):
+        counts = np.zeros(1 << BIN_BITS, np.int64)
+        for batch in batches:
+            for _, shingles, _ in shingle_sets(batch.column(0), size):
+                counts += np.bincount(_bins(shingles), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bin", "n"])
+
+    return run
+
+
+def _rare_shingles(size, similarity, counts):
+    """The shingles of each set that can be the first, from the rarest on, that it shares with a similar set.
+
+    ``most`` is the size of the largest set that is similar enough if none of the rarer shingles is shared.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for rows, shingles, first in shingle_sets(batch.column(1), size):
+                own = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                held = counts.value[_bins(shingles)]
+                order = np.lexsort((shingles, held, own))
+                sizes = np.diff(first)[own]
+                left = sizes - np.arange(len(own)) + first[own]
+                most = left * (100 + similarity) // similarity - sizes
+                keep = (100 * most >= similarity * sizes) & (held[order] > 1)
+                ids = batch.column(0)[rows].to_numpy()[own[keep]]
+                yield pa.RecordBatch.from_arrays([pa.array(shingles[order][keep].view(np.int64)), *map(pa.array, (ids, sizes[keep], most[keep]))], names=["shingle", "doc_id", "size", "most"])
+
+    return run
+
+
+def _undecided(buckets, component):
+    """The documents of all buckets whose members are in different components."""
+    placed = buckets.join(component, "doc_id", "left").select("doc_id", "key", F.coalesce("component", "doc_id").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed, "key").select("doc_id").distinct()
+
+
+def _apart(rare, component):
+    """Pairs of sets in different components that may be similar by a rare shingle, the smaller set first."""
+    rows = rare.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    small, large = rows.where("most >= size").alias("a"), rows.alias("b")
+    ordered = "(a.size < b.size or a.size = b.size and a.doc_id < b.doc_id)"
+    fits = F.expr(f"a.shingle = b.shingle and a.component <> b.component and b.size <= a.most and a.size <= b.most and {ordered}")
+    return small.join(large, fits).select(F.col("b.doc_id").alias("doc_id"), F.col("a.doc_id").alias("centre")).distinct()
+
+
+def _around_centres(rare):
+    """Each rare shingle's sets with the one of them that can be similar to the largest others."""
+    centres = rare.groupBy("shingle").agg(F.max_by("doc_id", F.struct("most", -F.col("doc_id"))).alias("centre"))
+    return rare.join(centres, "shingle").where("doc_id <> centre").select("doc_id", "centre").distinct()
+
+
+def _components(links):
+    """Components of links (``doc_id``, ``centre``): ``doc_id, component``."""
+    edges = links.select(F.col("doc_id").alias("node"), F.col("centre").alias("key"))
+    return connected_components(edges.unionAll(edges.select(F.col("key").alias("node"), "key"))).withColumnRenamed("node", "doc_id")
+
+
+def _completed(component, buckets, texts, size, similarity, total_bytes):
+    """``component`` after all members of a bucket that it has in different components were compared."""
+    undecided = stored(texts.join(_undecided(buckets, component), "doc_id").select("doc_id", "text"), "undecided")
+    binned = undecided.select("text").mapInArrow(_bin_counts(size), "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << BIN_BITS, np.int64)
+    counts[binned.column("bin").to_numpy()] = binned.column("n").to_numpy()
+    counts = undecided.sparkSession.sparkContext.broadcast(counts)
+    rare = stored(undecided.mapInArrow(_rare_shingles(size, similarity, counts), "shingle long, doc_id long, size long, most long"), "rare_shingles")
+    for pairs in (lambda: _around_centres(rare), lambda: _apart(rare, component)):
+        links = stored(_links(stored(pairs(), "pairs"), undecided, size, similarity, total_bytes), "links")
+        if not links.isEmpty():
+            component = _components(links.unionAll(component.select("doc_id", F.col("component").alias("centre"))))
+    return component
+
+
 def near_duplicates(docs, size=4, similarity=80):
     """The near-duplicate component of every document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -128,9 +216,8 @@ def near_duplicates(docs, size=4, similarity=80):
     once = texts.where("doc_id is not null and text is not null").dropDuplicates(["doc_id"])
     links = stored(_links(pairs, once, size, similarity, total), "links")
     same = full.join(alike.select("set_a", "set_b", "first_id"), ["set_a", "set_b"]).where("doc_id <> first_id")
-    edges = links.unionAll(same.select("doc_id", F.col("first_id").alias("centre"))).select(F.col("doc_id").alias("node"), F.col("centre").alias("key"))
-    edges = edges.unionAll(edges.select(F.col("key").alias("node"), "key"))
-    component = connected_components(edges).withColumnRenamed("node", "doc_id")
+    component = _components(links.unionAll(same.select("doc_id", F.col("first_id").alias("centre"))))
+    component = _completed(component, buckets, once, size, similarity, total)
     found = signed.select("doc_id", "n_shingles").join(component, "doc_id", "left")
     component_id = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component_id.alias("component_id"), F.coalesce(component_id == F.col("doc_id"), F.lit(True)).alias("kept"))
