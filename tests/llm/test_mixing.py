@@ -1,14 +1,28 @@
-from vetta.llm.mixing import mix, period, shares
+import pytest
 
+from vetta.llm.mixing import mix, schedule
 
-def test_less_than_one_block_from_target_at_every_slot():
-    parts = shares({"a": 5, "b": 3.3, "c": 0.01, "d": 1.2}, slots=97)
-    slots, placed = sum(parts.values()), dict.fromkeys(parts, 0)
-    for source, block, slot in period(parts):
+
+def test_less_than_one_block_from_the_given_weights_at_every_slot():
+    weights = {"a": 5, "b": 3.3, "c": 0.0007, "d": 1.2}
+    blocks = {"a": 30_000, "b": 20_000, "c": 5, "d": 7_000}
+    total, placed = sum(weights.values()), dict.fromkeys(weights, 0)
+    places, horizon = schedule(weights, blocks)
+    for n, (source, block, slot) in enumerate(places):
         assert block == placed[source]
         placed[source] += 1
-        assert all(abs(placed[s] - n * (slot + 1) / slots) < 1 for s, n in parts.items())
-    assert placed == parts
+        if slot < horizon:
+            assert slot == n
+            assert all(abs(placed[s] - w / total * (slot + 1)) < 1 for s, w in weights.items())
+    assert placed == blocks
+    assert horizon == pytest.approx(min(n / weights[s] * total for s, n in blocks.items()), abs=total / 1.2)
+
+
+def test_rare_source_keeps_to_its_weight(spark):
+    docs = spark.range(12_010).selectExpr("id as doc_id", "'123456789' as text", "if(id < 10, 'rare', 'usual') as source")
+    got = mix(docs, {"rare": 1, "usual": 9999}, block_bytes=10).where("on_target and source = 'rare'").collect()
+    assert got
+    assert all(abs(r.block + 1 - (r.slot + 1) / 10_000) < 1 for r in got)
 
 
 def test_every_row_once_and_mix_near_target(spark):

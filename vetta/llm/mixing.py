@@ -4,48 +4,47 @@ Method: Pfair scheduling. Each source is a sequence of blocks of equal size.
 Block ``i`` of a source with weight ``w`` may not start before slot ``i / w``
 (its release) and must be placed by slot ``(i + 1) / w`` (its deadline); among
 the released blocks the earliest deadline goes first. At every point of the
-result each source is then less than one block away from its weight. With
-weights on a grid of ``1 / slots`` the schedule repeats after that many slots,
-so one period is computed once and every document finds its place alone.
+result each source is then less than one block away from its weight. Weights
+are taken as exact fractions and every block of the text is scheduled, so no
+rounding adds up.
 """
 
 import heapq
+import math
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-SLOTS = 1000
 GROUP_BYTES = 4 << 20
 
 
-def shares(weights, slots=SLOTS):
-    """Round ``weights`` (source to positive number) to whole slots of a period, at least one each."""
-    slots = max(slots, 10 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    out = {s: max(1, int(x)) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (out[s] - exact[s], str(s)))
-    for i in range(slots - sum(out.values())):
-        out[by_rest[i % len(by_rest)]] += 1
-    while sum(out.values()) > slots:
-        out[max(out, key=lambda s: (out[s] - exact[s] if out[s] > 1 else -1, str(s)))] -= 1
-    return out
+def schedule(weights, blocks):
+    """The slot of every block as ``(source, block, slot)``, and the first slot that a source without further blocks leaves empty.
 
-
-def period(parts):
-    """One period of the schedule: ``(source, number of its block, slot)``, earliest deadline first among released blocks."""
-    slots = sum(parts.values())
-    waiting, ready, out = [(0, str(s), s, 0) for s in parts], [], []
+    ``weights`` gives each source a positive number, ``blocks`` how many blocks it has.
+    """
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * unit) for s, w in exact.items()}
+    total = sum(parts.values())
+    waiting, ready, out, slot, horizon = [(0, str(s), s, 0) for s in parts], [], [], 0, None
     heapq.heapify(waiting)
-    for slot in range(slots):
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, name, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * slots // parts[source]), name, source, block))
+            heapq.heappush(ready, (-(-(block + 1) * total // parts[source]), name, source, block))
         _, name, source, block = heapq.heappop(ready)
-        out.append((source, block, slot))
-        if block + 1 < parts[source]:
-            heapq.heappush(waiting, ((block + 1) * slots // parts[source], name, source, block + 1))
-    return out
+        if block < blocks[source]:
+            out.append((source, block, slot))
+            heapq.heappush(waiting, ((block + 1) * total // parts[source], name, source, block + 1))
+        elif horizon is None:
+            horizon = slot
+        slot += 1
+    return out, horizon
 
 
 def mix(docs, weights=None, block_bytes=1 << 16, flatten=0.5):
@@ -77,11 +76,8 @@ def _placed(spark, sized, weights, block_bytes, flatten):
     if not totals:
         return sized.select("*", *[F.lit(0).cast("long").alias(c) for c in ("block", "slot", "offset")], F.lit(True).alias("on_target"))
     given = weights or {s: n**flatten for s, n in totals.items()}
-    parts = shares({s: given.get(s) or min(w for w in given.values() if w > 0) for s in totals})
-    schedule, slots = period(parts), sum(parts.values())
-    first = {(s, block): slot for s, block, slot in schedule}
-    blocks = {s: -(-n // block_bytes) for s, n in totals.items()}
-    horizon = min(b // parts[s] * slots + first[s, b % parts[s]] for s, b in blocks.items())
+    smallest = min(w for w in given.values() if w > 0)
+    places, horizon = schedule({s: given.get(s) or smallest for s in totals}, {s: -(-n // block_bytes) for s, n in totals.items()})
 
     # Where each document starts within its source: sums over groups of hash ranges, then a running sum inside a group.
     groups = int(1 + max(totals.values()) // GROUP_BYTES)
@@ -92,10 +88,8 @@ def _placed(spark, sized, weights, block_bytes, flatten):
     inside = Window.partitionBy("__source", "__group").orderBy("__order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("__inside", F.coalesce(F.sum("__size").over(inside), F.lit(0))).join(sums, ["__source", "__group"])
     offset = F.col("__before") + F.col("__inside")
-    table = spark.createDataFrame([(s, b, slot, parts[s]) for s, b, slot in schedule], "__source string, __turn long, __slot long, __parts long")
-    share = F.broadcast(table.select("__source", "__parts").distinct())
-    placed = placed.join(share, "__source").withColumn("block", F.floor(offset / block_bytes)).withColumn("offset", offset.cast("long"))
-    placed = placed.withColumn("__turn", F.col("block") % F.col("__parts")).join(F.broadcast(table.drop("__parts")), ["__source", "__turn"])
-    slot = F.floor(F.col("block") / F.col("__parts")) * slots + F.col("__slot")
+    sources, blocks, slots = zip(*places, strict=True)
+    table = spark.createDataFrame(pa.table({"__source": pa.array(sources, pa.string()), "block": pa.array(blocks, pa.int64()), "slot": pa.array(slots, pa.int64())}))
+    placed = placed.withColumn("block", F.floor(offset / block_bytes)).withColumn("offset", offset.cast("long")).join(F.broadcast(table), ["__source", "block"])
     kept = [c for c in sized.columns if c != "__group"]
-    return placed.select(*kept, "block", slot.alias("slot"), "offset", (slot < horizon).alias("on_target"))
+    return placed.select(*kept, "block", "slot", "offset", (F.col("slot") < horizon).alias("on_target"))
