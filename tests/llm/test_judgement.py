@@ -2,9 +2,9 @@ import random
 
 import numpy as np
 
-from vetta.llm.language_id import identify_language
+from vetta.llm.language_id import identify_language, training_texts
 from vetta.llm.near_dedup import near_duplicates
-from vetta.llm.quality import judge, posterior
+from vetta.llm.quality import fit, judge, posterior
 
 
 def test_estimated_accuracies(spark):
@@ -64,3 +64,16 @@ def test_similar_pairs_within_a_family_on_one_template(spark):
         rows.append((i, " ".join(words)))
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_copies_of_a_text_do_not_fill_the_language_sample(spark):
+    texts = [f"text number {i} " + "word " * 40 for i in range(20)]
+    labelled = spark.createDataFrame([(t, "en") for t in texts for _ in range(200)], "text string, lang string")
+    assert sorted(training_texts(labelled)["en"].split("\n")) == sorted(texts)
+
+
+def test_copies_of_a_text_are_one_example_of_quality(spark):
+    rows = [(f"plain words of text {i}", 0, 0) for i in range(20)] + [(f"LOUD WORDS!!! $$$ ### {i}", 1, 0) for i in range(20)]
+    once = spark.createDataFrame(rows, "text string, junk int, toxic int")
+    copies = spark.createDataFrame([r for r in rows for _ in range(50)], "text string, junk int, toxic int")
+    assert np.allclose(fit(copies, rows=40).centre, fit(once, rows=40).centre)

@@ -127,13 +127,16 @@ def training_texts(labelled, chars=30_000, longest=8_000):
     """A bounded sample of whole labelled texts: per language, texts in hash order up to ``chars`` characters.
 
     ``labelled`` has ``lang`` and ``text``. Longer texts than ``longest`` and
-    rows without either value are left out. The ranking keeps a few hundred
-    rows per task and language before anything is shuffled.
+    rows without either value are left out. Copies of a text count once per
+    language. The hashes are ranked alone, and only the texts of those chosen
+    are read.
     """
     rows = labelled.where((F.length("text") <= longest) & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    rows = rows.select("lang", "text", F.xxhash64("text").alias("key")).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
+    rows = rows.select("lang", "text", F.xxhash64("text").alias("key"))
+    ranked = rows.select("lang", "key").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+    chosen = rows.join(F.broadcast(ranked.where(F.col("rank") <= chars // 200)), ["lang", "key"]).distinct()
     kept = defaultdict(list)
-    for row in rows.where(F.col("rank") <= chars // 200).orderBy("lang", "rank").toLocalIterator():
+    for row in sorted(chosen.collect(), key=lambda r: (r.lang, r.rank, r.text)):
         if sum(map(len, kept[row.lang])) < chars:
             kept[row.lang].append(row.text)
     return {lang: "\n".join(texts) for lang, texts in kept.items()}

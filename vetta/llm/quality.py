@@ -152,13 +152,16 @@ def _lexicon(row, code, label, texts):
 
 
 def fit(labelled, rows=12_000, longest=20_000):
-    """Fit the scorer on at most ``rows`` examples chosen by hash; texts over ``longest`` characters are not used as examples.
+    """Fit the scorer on at most ``rows`` distinct texts chosen by hash; texts over ``longest`` characters are not used as examples.
 
+    Copies of a text are one example, which is junk or toxic if any copy is.
     Form and content are two questions with labellers of their own: a text is
     to be rejected if it is junk or if it is toxic.
     """
-    sample = labelled.where(F.length("text").between(1, longest)).withColumn("key", F.xxhash64("text")).orderBy("key").limit(rows)
-    sample = sample.select("text", F.col("junk").cast("int").alias("junk"), F.col("toxic").cast("int").alias("toxic"))
+    examples = labelled.where(F.length("text").between(1, longest)).withColumn("key", F.xxhash64("text"))
+    flags = examples.groupBy("key").agg(*[F.max(F.col(c).cast("int")).alias(c) for c in ("junk", "toxic")]).orderBy("key").limit(rows)
+    chosen = examples.select("key", "text").join(F.broadcast(flags), "key").distinct()
+    sample = chosen.orderBy("key", "text").limit(rows).select("text", "junk", "toxic")
     table = sample.mapInArrow(_described, "junk int, toxic int, signals array<double>, features binary").toArrow()
     if not table.num_rows:
         return None
