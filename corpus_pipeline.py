@@ -23,8 +23,11 @@ def reject_poor_quality(spark, docs, folder):
 
 
 def keep_one_of_near_duplicates(spark, docs, folder):
-    """Keep the document with the smallest id of each near-duplicate component, once."""
-    doubles = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep the document with the smallest id of each near-duplicate component, once.
+
+    Sets of five-word shingles differ more after an edit than shorter ones, so fewer distinct documents are dropped.
+    """
+    doubles = near_dedup.near_duplicates(docs, size=5).where("not kept").select("doc_id").distinct()
     once = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
     return once.join(doubles, "doc_id", "left_anti").select(*docs.columns)
 

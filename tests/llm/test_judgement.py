@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from vetta.llm.language_id import identify_language, training_texts
 from vetta.llm.near_dedup import near_duplicates
 from vetta.llm.quality import fit, judge, posterior
@@ -77,3 +78,10 @@ def test_copies_of_a_text_are_one_example_of_quality(spark):
     once = spark.createDataFrame(rows, "text string, junk int, toxic int")
     copies = spark.createDataFrame([r for r in rows for _ in range(50)], "text string, junk int, toxic int")
     assert np.allclose(fit(copies, rows=40).centre, fit(once, rows=40).centre)
+
+
+def test_kept_documents_differ_in_five_word_shingles(spark):
+    words = [f"w{i}" for i in range(42)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "other", *words[21:]])), (3, " ".join(words))]
+    kept = keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), None)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
