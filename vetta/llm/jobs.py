@@ -6,7 +6,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from vetta.llm import decontamination, language_id, language_model, mixing, near_dedup, quality, substring_dedup, token_counts, top_k
+from vetta.llm import decontamination, language_id, language_model, mixing, near_dedup, quality, substring_dedup, token_counts, top_k, vector_codes, vector_dedup, whitening
 
 
 def _table(spark, folder, name):
@@ -47,6 +47,21 @@ def nearest_embeddings(spark, folder):
     return top_k.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def near_duplicate_embeddings(spark, folder):
+    """The near-duplicate group of each embedding among those of its label."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark, folder):
+    """The whitened principal components of each embedding."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def embedding_codes(spark, folder):
+    """A code of 16 bytes for each embedding, and what it loses."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
+
+
 def document_language(spark, folder):
     """The language of each document, learned from the labelled ones that are not held out."""
     docs = _table(spark, folder, "documents")
