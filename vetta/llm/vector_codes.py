@@ -207,7 +207,7 @@ def compress(vectors, parts=16, entries=64, rounds=2, scale=256):
     width = -(-longest // parts) * parts
     kinds = {c: rows.schema[c].dataType.simpleString() for c in ("vec_id", "label")}
     first = rows.orderBy("vec_id", "whole").limit(entries).select("whole").toArrow()
-    books = matrix(first.column(0), width).reshape(first.num_rows, parts, -1).transpose(1, 0, 2).copy()
+    books = matrix(first.column(0), width).reshape(first.num_rows, parts, width // parts).transpose(1, 0, 2).copy()
     blocks = stored(rows.mapInArrow(_trees(parts, width), f"ids array<{kinds['vec_id']}>, labels array<{kinds['label']}>, points binary, tree binary"), "part-trees")
     for _ in range(rounds):
         found = blocks.mapInArrow(_totals(parts, spark.sparkContext.broadcast(books)), "place long, entry long, n long, sums array<long>")

@@ -48,7 +48,7 @@ def _rotated(batches):
             found = found / np.sqrt((found**2).sum(axis=1, keepdims=True))
             for i, x in zip(rows, found @ turns[width][:size], strict=True):
                 out[i] = x
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.float64())), *batch.columns[2:]], names=["node", "vector", "label", "copies"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.float64())), *batch.columns[2:]], names=["node", "vector", *batch.schema.names[2:]])
 
 
 def _distances(a, b):
@@ -78,7 +78,7 @@ def _linked(least):
     """Counts the links of a cell that no earlier block has, and names a root for each linked row."""
 
     def run(key, table):
-        block, chunk, other = (key[i].as_py() for i in (1, 4, 5))
+        block, chunk, other = (key[i].as_py() for i in range(3))
         node, copies = (table.column(c).to_numpy() for c in ("node", "copies"))
         home, dealt = table.column("home").to_numpy(zero_copy_only=False), table.column("chunk").to_numpy()
         vectors = table.column("vector").combine_chunks().values.to_numpy(zero_copy_only=False).reshape(len(node), -1)
@@ -119,8 +119,8 @@ def _placed(rows, least):
 
 def _links(rows, least):
     """Per linked row: how many other vectors it links to, and the row that stands for its group in a cell."""
-    cell = ["label", "block", "width", "x", "y"]
-    placed = _placed(rows, least).withColumn("width", F.size("vector"))
+    cell = ["label", "length", "block", "x", "y"]
+    placed = _placed(rows, least)
     full = placed.where("home").groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks")).where("chunks > 1")
     placed = placed.join(stored(full, "full-cells"), cell, "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     placed = placed.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
@@ -128,7 +128,7 @@ def _links(rows, least):
     asks = F.transform(every, lambda i: F.struct(i.alias("held_chunk"), F.col("chunk").alias("asking_chunk")))
     holds = F.transform(F.filter(every, lambda i: i != F.col("chunk")), lambda i: F.struct(F.col("chunk").alias("held_chunk"), i.alias("asking_chunk")))
     dealt = placed.select("*", F.inline(F.when(F.col("home"), F.concat(asks, holds)).otherwise(asks)))
-    groups = dealt.groupBy("label", "block", "x", "y", "held_chunk", "asking_chunk", "width")
+    groups = dealt.groupBy("block", "held_chunk", "asking_chunk", "label", "length", "x", "y")
     return groups.applyInArrow(_linked(least), "node long, links long, root long")
 
 
@@ -153,7 +153,8 @@ def near_duplicate_vectors(vectors, least=0.93):
     distinct = rows.where("code is not null").groupBy("code").agg(F.min("vec_id").alias("node"), F.any_value("vector").alias("vector"), F.any_value("label").alias("label"), F.count(F.lit(1)).alias("copies"))
     distinct = stored(distinct, "distinct-vectors")
     label = vectors.schema["label"].dataType.simpleString()
-    turned = distinct.select("node", "vector", "label", "copies").mapInArrow(_rotated, f"node long, vector array<double>, label {label}, copies long")
+    turned = distinct.select("node", "vector", "label", F.size("vector").alias("length"), "copies")
+    turned = turned.mapInArrow(_rotated, f"node long, vector array<double>, label {label}, length int, copies long")
     found = stored(_links(stored(turned, "rotated-vectors"), least), "vector-links")
     groups = connected_components(found.select("node", F.col("root").alias("key")))
     links = found.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node")
