@@ -21,10 +21,10 @@ def test_estimated_accuracies(spark):
 def test_held_out_quality(spark, table):
     labels = table("labels", "sf0.1")
     docs = table("documents", "sf0.1").join(labels, "doc_id").selectExpr("doc_id", "text", "quality = 0 as junk", "toxic = 1 as toxic", "quality = 0 or toxic = 1 as bad")
-    got = judge(docs.where("doc_id % 2 = 1"), docs.where("doc_id % 2 = 0")).select("bad", "rejected").collect()
+    got = judge(docs.where("doc_id % 2 = 1"), docs.select("doc_id", "text"), docs.where("doc_id % 2 = 0")).select("bad", "rejected").collect()
     assert sum(r.bad == r.rejected for r in got) > 0.97 * len(got)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "!?")], "doc_id long, text string")
-    assert all(r.rejected for r in judge(odd, docs.limit(0)).collect())
+    assert all(r.rejected for r in judge(odd, docs, docs.limit(0)).collect())
 
 
 def test_held_out_language(spark, table):
@@ -75,9 +75,12 @@ def test_copies_of_a_text_do_not_fill_the_language_sample(spark):
 
 def test_copies_of_a_text_are_one_example_of_quality(spark):
     rows = [(f"plain words of text {i}", 0, 0) for i in range(20)] + [(f"LOUD WORDS!!! $$$ ### {i}", 1, 0) for i in range(20)]
-    once = spark.createDataFrame(rows, "text string, junk int, toxic int")
-    copies = spark.createDataFrame([r for r in rows for _ in range(50)], "text string, junk int, toxic int")
-    assert np.allclose(fit(copies, rows=40).centre, fit(once, rows=40).centre)
+
+    def centre(rows):
+        docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, junk int, toxic int")
+        return fit(docs, docs, rows=40).centre
+
+    assert np.allclose(centre([r for r in rows for _ in range(50)]), centre(rows))
 
 
 def test_kept_documents_differ_in_five_word_shingles(spark):

@@ -82,16 +82,15 @@ def repeated_passages(spark, folder):
     return kept.mapInArrow(_digests, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
-def labelled_texts(docs, labels):
-    """Texts with the flags ``junk`` and ``toxic`` from the table of human judgements."""
-    flags = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 0).cast("int")).alias("junk"), F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(flags, "doc_id").select("text", "junk", "toxic")
+def quality_flags(labels):
+    """The flags ``junk`` and ``toxic`` of each judged document; a document judged twice is either if one judge says so."""
+    return labels.groupBy("doc_id").agg(F.max((F.col("quality") == 0).cast("int")).alias("junk"), F.max("toxic").alias("toxic"))
 
 
 def document_quality(spark, folder):
     """Whether each document is to be rejected as junk or toxic, and the score behind it."""
-    docs = _table(spark, folder, "documents")
-    judged = quality.judge(docs.select("doc_id", "text"), labelled_texts(docs, _table(spark, folder, "labels")))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    judged = quality.judge(docs, docs, quality_flags(_table(spark, folder, "labels")))
     return judged.select("doc_id", "reject_score", "rejected")
 
 

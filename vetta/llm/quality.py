@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from vetta.llm.steps import stored
 from vetta.llm.words import ALPHANUMERIC, mix, split_words
 
 BITS = 20
@@ -96,33 +97,43 @@ def posterior(ballots, rounds=50):
     return chance, np.stack((hit, 1 - miss), axis=1)
 
 
+def _sums(index, size, weights=None):
+    """Count or add up ``weights(part)`` by ``index``, part after part, so that no long copy is made of a long index."""
+    total = np.zeros(size)
+    for k in range(0, len(index), 1 << 19):
+        part = slice(k, k + (1 << 19))
+        total += np.bincount(index[part], None if weights is None else weights(part), size)
+    return total
+
+
 def _telling(row, code, chance, least=4.5):
-    """Features whose presence goes with rejection or its absence beyond chance."""
+    """Features whose presence goes with rejection or its absence beyond chance, and each one's place among them."""
     size = 1 << BITS
-    n, bad = np.bincount(code, minlength=size), np.bincount(code, chance[row], size)
+    n, bad = _sums(code, size), _sums(code, size, lambda part: chance[row[part]])
     share = chance.mean()
-    return np.flatnonzero(np.abs(bad - n * share) > least * np.sqrt(n * share * (1 - share) + 1))
+    chosen = np.flatnonzero(np.abs(bad - n * share) > least * np.sqrt(n * share * (1 - share) + 1))
+    place = np.full(size, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+    return chosen, place
 
 
 class Scorer:
-    """A logistic regression over telling features and scaled signals."""
+    """A logistic regression over telling features and scaled signals.
+
+    ``row`` and ``column`` name the example and the place in ``chosen`` of each telling feature of an example.
+    """
 
-    def __init__(self, found, row, code, chance, rounds=300):
+    def __init__(self, found, chosen, row, column, chance, rounds=300):
         self.weights = np.zeros(1 << BITS, np.float32)
-        chosen = _telling(row, code, chance)
-        place = np.full(1 << BITS, -1)
-        place[chosen] = np.arange(len(chosen))
-        held = place[code] >= 0
-        row, column = row[held], place[code[held]]
         self.scale = found.std(axis=0) + 1e-6
         self.centre = found.mean(axis=0)
         dense = self._dense(found)
         w, v, bias = np.zeros(len(chosen)), np.zeros(dense.shape[1]), 0.0
         moments = [np.zeros(len(chosen)), np.zeros(dense.shape[1])]
         for _ in range(rounds):
-            odds = bias + dense @ v + np.bincount(row, w[column], len(found))
+            odds = bias + dense @ v + _sums(row, len(found), lambda part: w[column[part]])
             error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - chance
-            slopes = np.bincount(column, error[row], len(chosen)) + 0.5 * w, dense.T @ error + 0.5 * v
+            slopes = _sums(column, len(chosen), lambda part: error[row[part]]) + 0.5 * w, dense.T @ error + 0.5 * v
             for k, slope in enumerate(slopes):
                 moments[k] += slope**2
             w -= 0.3 * slopes[0] / np.sqrt(moments[0] + 1e-9)
@@ -145,33 +156,48 @@ class Scorer:
 
 def _lexicon(row, code, label, texts):
     """Vote of a lexicon: does a text hold a word, or a word's beginning, that nearly only rejected examples hold?"""
-    known = label >= 0
-    n = np.bincount(code[known[row]], minlength=1 << BITS)
-    bad = np.bincount(code[known[row]], label[row[known[row]]], 1 << BITS)
-    return (np.bincount(row, ((bad >= 5) & (bad >= 0.9 * n))[code], texts) > 0).astype(int)
+    size = 1 << BITS
+    n = _sums(code, size, lambda part: label[row[part]] >= 0)
+    bad = _sums(code, size, lambda part: label[row[part]] == 1)
+    listed = (bad >= 5) & (bad >= 0.9 * n)
+    return (_sums(row, texts, lambda part: listed[code[part]]) > 0).astype(int)
+
+
+def _examples(docs, flags, rows, longest):
+    """At most ``rows`` distinct judged texts with their flags, chosen by hash; only the texts chosen are moved."""
+    hashed = docs.where(F.length("text").between(1, longest)).select("doc_id", F.xxhash64("text").alias("key"))
+    flags = flags.select("doc_id", *[F.col(c).cast("int").alias(c) for c in ("junk", "toxic")])
+    judged = hashed.join(flags, "doc_id").groupBy("key").agg(F.max("junk").alias("junk"), F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    chosen = stored(judged.orderBy("key").limit(rows), "chosen-examples")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("key"))
+    return texts.dropDuplicates(["key"]).orderBy("key").select("text", "junk", "toxic")
 
 
-def fit(labelled, rows=12_000, longest=20_000):
-    """Fit the scorer on at most ``rows`` distinct texts chosen by hash; texts over ``longest`` characters are not used as examples.
+def fit(docs, flags, rows=12_000, longest=20_000):
+    """Fit the scorer on at most ``rows`` distinct texts of ``docs`` that ``flags`` judges; texts over ``longest`` characters are no examples.
 
     Copies of a text are one example, which is junk or toxic if any copy is.
     Form and content are two questions with labellers of their own: a text is
     to be rejected if it is junk or if it is toxic.
     """
-    examples = labelled.where(F.length("text").between(1, longest)).withColumn("key", F.xxhash64("text"))
-    flags = examples.groupBy("key").agg(*[F.max(F.col(c).cast("int")).alias(c) for c in ("junk", "toxic")]).orderBy("key").limit(rows)
-    chosen = examples.select("key", "text").join(F.broadcast(flags), "key").distinct()
-    sample = chosen.orderBy("key", "text").limit(rows).select("text", "junk", "toxic")
-    table = sample.mapInArrow(_described, "junk int, toxic int, signals array<double>, features binary").toArrow()
+    table = _examples(docs, flags, rows, longest).mapInArrow(_described, "junk int, toxic int, signals array<double>, features binary").toArrow().combine_chunks()
     if not table.num_rows:
         return None
     found = np.array(table.column("signals").to_pylist())
     junk, toxic = (np.array([-1 if x is None else x for x in table.column(c).to_pylist()]) for c in ("junk", "toxic"))
-    sets = [np.frombuffer(x, np.int32) for x in table.column("features").to_pylist()]
-    row, code = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets).astype(np.int64)
+    sets = table.column("features").chunk(0).cast(pa.large_binary())
+    offsets = np.frombuffer(sets.buffers()[1], np.int64)[sets.offset : sets.offset + len(sets) + 1] // 4
+    code = np.frombuffer(sets.buffers()[2], np.int32)[offsets[0] : offsets[-1]]
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), np.diff(offsets))
     form, _ = posterior(np.concatenate((votes(found), junk[:, None]), axis=1))
     content, _ = posterior(np.stack((toxic, _lexicon(row, code, toxic, len(sets))), axis=1))
-    return Scorer(found, row, code, 1 - (1 - form) * (1 - content))
+    chance = 1 - (1 - form) * (1 - content)
+    chosen, place = _telling(row, code, chance)
+    column = place[code]
+    del table, sets, code  # the driver's memory is bounded: each form goes once the next is there
+    held = column >= 0
+    row, column = row[held], column[held]
+    return Scorer(found, chosen, row, column, chance)
 
 
 def _judged(scorer, column):
@@ -184,15 +210,16 @@ def _judged(scorer, column):
     return run
 
 
-def judge(docs, labelled, limit=0.5, rows=12_000):
+def judge(docs, examples, flags, limit=0.5, rows=12_000):
     """``docs`` with ``reject_score`` (0 to 1) and ``rejected`` (score over ``limit``, or no word at all).
 
-    ``labelled`` has ``text`` and the flags ``junk`` and ``toxic`` (null where
-    nobody has judged). Without examples only texts without words are rejected.
+    ``examples`` has ``doc_id`` and ``text``; ``flags`` has ``doc_id``, ``junk`` and
+    ``toxic`` (null where nobody has judged) for some of them. Without examples
+    only texts without words are rejected.
     Existing result columns are replaced; nulls in other columns do not matter.
     """
     docs = docs.drop("reject_score", "rejected")
-    scorer = docs.sparkSession.sparkContext.broadcast(fit(labelled, rows))
+    scorer = docs.sparkSession.sparkContext.broadcast(fit(examples, flags, rows))
     scored = docs.mapInArrow(_judged(scorer, docs.columns.index("text")), docs.select("*").schema.add("reject_score", "double"))
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[\p{L}\p{N}]")
     return scored.withColumn("rejected", (F.col("reject_score") > limit) | wordless)
