@@ -8,7 +8,7 @@ an earlier one and lost executors cost no more than the stage at hand.
 from pyspark.sql import functions as F
 
 from vetta.llm import decontamination, mixing, near_dedup, quality, substring_dedup
-from vetta.llm.jobs import labelled_texts
+from vetta.llm.jobs import quality_flags
 from vetta.llm.steps import stored
 
 
@@ -18,8 +18,8 @@ def _tables(spark, folder, name):
 
 def reject_poor_quality(spark, docs, folder):
     """Drop junk and toxic documents. The labelled examples come from the folder's own tables."""
-    examples = labelled_texts(_tables(spark, folder, "documents"), _tables(spark, folder, "labels"))
-    return quality.judge(docs, examples).where(~F.col("rejected")).select(*docs.columns)
+    flags = quality_flags(_tables(spark, folder, "labels"))
+    return quality.judge(docs, _tables(spark, folder, "documents"), flags).where(~F.col("rejected")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark, docs, folder):
