@@ -44,10 +44,10 @@ def to_double(c):
     )
 
 
-def to_int(c):
+def to_int(c, kind="int"):
     """Text to int: an optional sign followed only by digits; '3.0', 'ten' and '' are NULL."""
     s = strip_ws(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast(kind))
 
 
 def to_date(c):

@@ -41,8 +41,8 @@ CATEGORY_OF = {
     "unique": "Basic Data Quality",
     "regex": "Semantic Integrity",
     "format": "Formatting",
-    "range_check": "Semantic Integrity",
-    "outlier": "Semantic Integrity",
+    "range_check": "Logical Checks",
+    "outlier": "Logical Checks",
     "cross_column": "Logical Checks",
     "correlation_check": "Logical Checks",
     "sql": "Logical Checks",

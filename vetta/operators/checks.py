@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vetta.functions import patterns
 from vetta.functions.columns import cast_text, col, is_nan, shape
+from vetta.operators.quantiles import quartiles
 
 
 def _c(c):
@@ -118,7 +119,7 @@ def outlier_bounds(df, c, method="iqr", k=None, cast="double", approx=False, acc
     else:
         # Counting each value first leaves one row per distinct value to the quartiles.
         values = df.select(x.alias("x")).where("x is not null").groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-        s = values.agg(F.percentile("x", [0.25, 0.75], F.col("n")).alias("q"))
+        s = quartiles(values, [], df.count())
     iqr = F.col("q")[1] - F.col("q")[0]
     return s.select(
         F.col("q")[0].alias("q1"),

@@ -1,9 +1,11 @@
 """Rule evaluation: from rule records to flags, failure counts and verdicts.
 
-The rule table is configuration, not data: it is read once on the driver
-(with a size guard) and compiled into Spark ``Column`` expressions. Rows are
-evaluated in groups (one feed, or one file) and each row is judged by the
-rules of its own feed, so a single projection serves every feed.
+Rules are data. Many feeds share few definitions (a type, its targets and its
+parameters), so only the distinct definitions are compiled into Spark ``Column``
+expressions. Each feed's rules are joined to its rows as a list that names the
+rules behind every definition, and a row is judged by its feed's definitions
+alone. The number of rules is not limited. Rows are evaluated in groups (one
+feed, or one file).
 
 Statistics that a rule needs from its whole group (dominant shapes,
 quartiles, means, distinct tuples, correlations) are computed first, as
@@ -36,13 +38,12 @@ from pyspark.sql import types as T
 
 from vetta.functions.columns import CASTS, cast_text, col, is_nan, shape
 from vetta.model import CAST_TYPES, ROW_LEVEL_TYPES, RULE_TYPES, SEVERITIES, default_threshold
-from vetta.operators.profile import dominant_shapes
+from vetta.operators.profile import dominant_shapes, value_counts
+from vetta.operators.quantiles import quartiles
 from vetta.operators.skew import salted_join
 from vetta.storage import cut_lineage
 from vetta.operators.rules import current_rules_full, rule_set_validation
 
-MAX_RULES = 100_000
-
 # Largest number of groups (feeds or files) whose statistics are broadcast to every task.
 BROADCAST_GROUPS = 100_000
 
@@ -73,6 +74,7 @@ class Rule:
     problems: tuple = ()
     rule_key: int = None
     recommended_action: str = None
+    rule_category: str = None
 
     def __post_init__(self):
         if self.threshold is None:
@@ -98,81 +100,74 @@ class Rule:
             return default
 
 
-def rules_from_rows(rows):
-    """Build :class:`Rule` objects from collected rule rows (with a ``problems`` array)."""
-    out = []
-    for r in rows:
+RULE_FIELDS = (
+    "feed_id bigint, rule_id string, rule_category string, rule_type string, severity string, threshold double, "
+    "recommended_action string, rule_key bigint, first_target string, error string, evaluable boolean"
+)
+
+
+@dataclass(frozen=True)
+class RuleSet:
+    """Rules as a table (``RULE_FIELDS`` and the number of each evaluable rule's ``definition``), and the definitions."""
+
+    frame: object
+    definitions: tuple
+
+    @staticmethod
+    def of(spark, rules):
+        """The rule set of a list of :class:`Rule` records."""
+        numbers, data = {}, []
+        for r in rules:
+            key = (r.rule_type, r.targets, tuple(sorted(r.params.items())), r.condition)
+            number = numbers.setdefault(key, len(numbers)) if r.evaluable else None
+            threshold = float(r.threshold) if r.threshold is not None else None
+            first = r.targets[0] if r.targets else None
+            data.append((r.feed_id, r.rule_id, r.rule_category, r.rule_type, r.severity, threshold, r.recommended_action, r.rule_key, first, r.error, r.evaluable, number))
+        definitions = tuple(Rule(None, str(i), t, targets, dict(params), condition) for (t, targets, params, condition), i in numbers.items())
+        return RuleSet(spark.createDataFrame(data, RULE_FIELDS + ", definition int"), definitions)
+
+
+def rule_set(rules):
+    """The rule set of a table of current rules with their ``problems`` (an array or NULL).
+
+    The table stays distributed; the driver reads the distinct definitions only.
+    """
+    text = F.to_json(F.struct("rule_type", "target_columns", "params", "condition"))
+    hard = F.array_sort(F.array_distinct(F.coalesce("problems", F.array().cast("array<string>"))))
+    evaluable = F.size(F.array_remove(hard, "duplicate_definition")) == 0
+    known = rules.columns
+    fields = {
+        "rule_category": F.col("rule_category") if "rule_category" in known else F.lit(None).cast("string"),
+        "recommended_action": F.col("recommended_action") if "recommended_action" in known else F.lit(None).cast("string"),
+        "rule_key": F.col("rule_key") if "rule_key" in known else F.lit(None).cast("bigint"),
+        "first_target": F.get("target_columns", F.lit(0)),
+        "error": F.when(~evaluable, F.array_join(hard, ",")),
+        "evaluable": evaluable,
+    }
+    names = [f.split()[0] for f in RULE_FIELDS.split(", ")]
+    table = rules.select(*[fields.get(n, F.col(n)).alias(n) for n in names], F.when(evaluable, text).alias("text"), "target_columns", "params", "condition")
+    table = cut_lineage(table)
+    distinct = table.where("evaluable").groupBy("text").agg(*[F.any_value(c).alias(c) for c in ("rule_type", "target_columns", "params", "condition")])
+    definitions, numbers = [], []
+    for r in distinct.orderBy("text").collect():
         params = {}
         for p in r["params"] or []:
             params.setdefault(p["name"], p["value"])
-        out.append(
-            Rule(
-                feed_id=r["feed_id"],
-                rule_id=r["rule_id"],
-                rule_type=r["rule_type"],
-                targets=tuple(r["target_columns"] or ()),
-                params=params,
-                condition=r["condition"],
-                severity=r["severity"],
-                threshold=r["threshold"],
-                problems=tuple(sorted(set(r["problems"] or ()))),
-                rule_key=r["rule_key"],
-                recommended_action=r["recommended_action"],
-            )
-        )
-    return sorted(out, key=lambda x: (x.feed_id, x.rule_id))
+        numbers.append((r["text"], len(definitions)))
+        definitions.append(Rule(None, str(len(definitions)), r["rule_type"], tuple(r["target_columns"] or ()), params, r["condition"]))
+    numbers = rules.sparkSession.createDataFrame(numbers, "text string, definition int")
+    return RuleSet(table.join(numbers, "text", "left").select(*names, "definition"), tuple(definitions))
 
 
-def load_rules(rule_defs, feeds, max_rules=MAX_RULES):
-    """Read the current rules and their validation problems onto the driver.
-
-    The rule table is bounded configuration; ``max_rules`` guards against
-    pointing this at data by mistake.
-    """
-    cur = current_rules_full(rule_defs)
-    probs = rule_set_validation(rule_defs, feeds).groupBy("feed_id", "rule_id").agg(
-        F.collect_list("problem").alias("problems")
-    )
-    rows = cur.join(probs, ["feed_id", "rule_id"], "left").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} current rules; refusing to compile them")
-    return rules_from_rows(rows)
-
-
-RULE_SCHEMA = T.StructType(
-    [
-        T.StructField("feed_id", T.LongType()),
-        T.StructField("rule_id", T.StringType()),
-        T.StructField("rule_type", T.StringType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("evaluable", T.BooleanType()),
-        T.StructField("first_target", T.StringType()),
-        T.StructField("rule_key", T.LongType()),
-        T.StructField("recommended_action", T.StringType()),
-    ]
-)
+def load_rules(rule_defs, feeds):
+    """The current rules with their validation problems, as a :class:`RuleSet`."""
+    return checked_rules(current_rules_full(rule_defs), rule_set_validation(rule_defs, feeds))
 
 
-def rules_frame(spark, rules):
-    """The compiled rules as a small DataFrame, one row per (feed_id, rule_id)."""
-    data = [
-        (
-            r.feed_id,
-            r.rule_id,
-            r.rule_type,
-            r.severity,
-            float(r.threshold) if r.threshold is not None else None,
-            r.error,
-            r.evaluable,
-            r.targets[0] if r.targets else None,
-            r.rule_key,
-            r.recommended_action,
-        )
-        for r in rules
-    ]
-    return spark.createDataFrame(data, RULE_SCHEMA)
+def checked_rules(rules, problems):
+    """The :class:`RuleSet` of a rule table and the rows of its problems."""
+    found = problems.groupBy("feed_id", "rule_id").agg(F.collect_list("problem").alias("problems"))
+    return rule_set(rules.join(found, ["feed_id", "rule_id"], "left"))
 
 
 def _numeric(c, cast):
@@ -192,35 +187,50 @@ def _bound_literal(text, cast):
 
 
 class Evaluation:
-    """Rules compiled against a set of rows grouped by ``key`` ('feed_id' or 'file_id').
+    """Rules applied to a set of rows grouped by ``key`` ('feed_id' or 'file_id').
 
     ``rows`` must carry ``row_id``, ``feed_id``, the key and the rule targets.
+    ``rules`` is a :class:`RuleSet` or a list of :class:`Rule` records.
     """
 
     def __init__(self, rows, rules, key="feed_id"):
         self.rows = rows
         self.key = key
-        self.rules = [r for r in rules]
-        self.live = [r for r in self.rules if r.evaluable]
         self.spark = rows.sparkSession
-        self._build_specs()
+        found = rules if isinstance(rules, RuleSet) else RuleSet.of(self.spark, rules)
+        self.rules, self.definitions = found.frame, found.definitions
+        of_type = lambda *types: [(i, d) for i, d in enumerate(self.definitions) if d.rule_type in types]
+        self.row_level = of_type(*ROW_LEVEL_TYPES)
+        self.shape_cols = sorted({t for _, d in of_type("format") for t in d.targets})
+        self.outlier_specs = sorted({self._spec(d) for _, d in of_type("outlier")}, key=str)
+        self.correlated, self.unique = of_type("correlation_check"), of_type("unique")
+
+    @staticmethod
+    def _spec(d):
+        return d.targets[0], d.cast, (d.params.get("method") or "iqr").lower()
+
+    def judged_rows(self):
+        """The rows with ``__ids``: for each definition the ids of the rules behind it in the row's feed, or NULL.
+
+        One row per feed is joined. Up to ``BROADCAST_GROUPS`` feeds are broadcast;
+        beyond that the join is salted.
+        """
+        if getattr(self, "_judged", None) is None:
+            ids = self.rules.where("evaluable").groupBy("feed_id", "definition").agg(F.array_sort(F.collect_list("rule_id")).alias("ids"))
+            ids = ids.groupBy("feed_id").agg(F.map_from_entries(F.collect_list(F.struct("definition", "ids"))).alias("ids"))
+            places = F.sequence(F.lit(0), F.lit(max(len(self.definitions) - 1, 0)))
+            ids = cut_lineage(ids.select("feed_id", F.transform(places, lambda i: F.try_element_at("ids", i)).alias("__ids")))
+            if self.rows.isStreaming or ids.count() <= BROADCAST_GROUPS:
+                self._judged = self.rows.join(F.broadcast(ids), "feed_id", "left")
+            else:
+                self._judged = salted_join(self.rows, ids, "feed_id", "row_id", how="left")
+        return self._judged
 
-    # ----- statistics -------------------------------------------------------------
+    @staticmethod
+    def _ids(i):
+        return F.get("__ids", F.lit(i))
 
-    def _build_specs(self):
-        self.shape_cols = sorted({r.targets[i] for r in self.live if r.rule_type == "format" for i in range(len(r.targets))})
-        specs = {}
-        for r in self.live:
-            if r.rule_type == "outlier":
-                method = (r.params.get("method") or "iqr").lower()
-                key = (r.targets[0], r.cast, method)
-                specs.setdefault(key, set()).add(r.feed_id)
-        self.outlier_specs = specs
-        self.corr_rules = [r for r in self.live if r.rule_type == "correlation_check"]
-        self.unique_rules = [r for r in self.live if r.rule_type == "unique"]
-
-    def _in_feeds(self, feeds):
-        return F.col("feed_id").isin(*sorted(feeds))
+    # ----- statistics -------------------------------------------------------------
 
     def _outlier_cols(self, i):
         return f"__o{i}_a", f"__o{i}_b"
@@ -240,18 +250,14 @@ class Evaluation:
     def _group_stats(self):
         k = self.key
         aggs = [F.count(F.lit(1)).alias("__rows")]
-        measured = []
-        for i, ((c, cast, method), feeds) in enumerate(sorted(self.outlier_specs.items(), key=str)):
-            x = _numeric(c, cast)
-            x = F.when(self._in_feeds(feeds) & ~is_nan(x), x)
-            a, b = self._outlier_cols(i)
+        for i, (c, cast, method) in enumerate(self.outlier_specs):
             if method == "zscore":
-                aggs += [F.avg(x).alias(a), F.stddev_samp(x).alias(b)]
-            else:
-                measured.append((i, x))
-        for j, r in enumerate(self.corr_rules):
+                x = _numeric(c, cast)
+                x = F.when(~is_nan(x), x)
+                aggs += [f(x).alias(n) for f, n in zip((F.avg, F.stddev_samp), self._outlier_cols(i), strict=True)]
+        for j, r in self.correlated:
             x, y = _numeric(r.targets[0], r.cast), _numeric(r.targets[1], r.cast)
-            ok = (F.col("feed_id") == r.feed_id) & x.isNotNull() & y.isNotNull() & ~is_nan(x) & ~is_nan(y)
+            ok = self._ids(j).isNotNull() & x.isNotNull() & y.isNotNull() & ~is_nan(x) & ~is_nan(y)
             xm, ym = F.when(ok, x), F.when(ok, y)
             aggs += [
                 F.count(xm).alias(f"__c{j}_n"),
@@ -259,68 +265,59 @@ class Evaluation:
                 F.stddev_pop(xm).alias(f"__c{j}_sx"),
                 F.stddev_pop(ym).alias(f"__c{j}_sy"),
             ]
-        stats = self.rows.groupBy(k).agg(*aggs)
+        stats = (self.judged_rows() if self.correlated else self.rows).groupBy(k).agg(*aggs)
+        measured = [(i, c, cast) for i, (c, cast, method) in enumerate(self.outlier_specs) if method != "zscore"]
+        text = [c for c in sorted({*self.shape_cols, *[c for _, c, _ in measured]}) if isinstance(self.rows.schema[c].dataType, T.StringType)]
+        # Shapes and quartiles both start from one count per text value, so each value is read and cast once.
+        counts = value_counts(self.rows, text, [k]) if text else None
         if measured:
-            stats = stats.join(self._quartiles(measured), k, "left")
+            stats = stats.join(self._quartiles(measured, text, counts), k, "left")
         if self.shape_cols:
-            dom = dominant_shapes(self.rows, self.shape_cols, keys=[k])
+            counts = counts if set(self.shape_cols) <= set(text) else None
+            dom = dominant_shapes(self.rows, self.shape_cols, keys=[k], counts=counts)
             wide = dom.groupBy(k).agg(
                 *[F.max(F.when(F.col("column_name") == c, F.col("dominant_shape"))).alias(f"__s{i}") for i, c in enumerate(self.shape_cols)]
             )
             stats = stats.join(wide, k, "left")
         return stats
 
-    def _quartiles(self, measured):
-        """Quartiles per group of the numbered expressions ``measured``.
-
-        Each value is counted first, inside the tasks that read it, so the
-        quartiles see one row per distinct value instead of one per record.
-        """
-        pairs = F.array(*[F.struct(F.lit(i).alias("__i"), x.alias("__x")) for i, x in measured])
-        values = self.rows.select(self.key, F.inline(pairs)).where(F.col("__x").isNotNull())
-        values = values.groupBy(self.key, "__i", "__x").agg(F.count(F.lit(1)).alias("__n"))
-        found = values.groupBy(self.key, "__i").agg(F.percentile("__x", [0.25, 0.75], F.col("__n")).alias("__q"))
+    def _quartiles(self, measured, text, counts):
+        """Quartiles per group of the numbered columns ``measured``, from counted values."""
+        k, parts = self.key, []
+        counted = [(i, c, cast) for i, c, cast in measured if c in text]
+        typed = [(i, c, cast) for i, c, cast in measured if c not in text]
+        if counted:
+            pairs = [F.when(F.col("column_name") == c, F.struct(F.lit(i).alias("i"), _numeric("value", cast).alias("x"))) for i, c, cast in counted]
+            parts.append(counts.select(k, "count", F.inline(F.array_compact(F.array(*pairs)))))
+        if typed:
+            pairs = F.array(*[F.struct(F.lit(i).alias("i"), _numeric(c, cast).alias("x")) for i, c, cast in typed])
+            parts.append(self.rows.select(k, F.lit(1).cast("bigint").alias("count"), F.inline(pairs)))
+        values = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        values = values.where(F.col("x").isNotNull() & ~is_nan(F.col("x"))).groupBy(k, "i", "x").agg(F.sum("count").alias("n"))
+        found = quartiles(values, [k, "i"], self.rows.count())
         wide = []
-        for i, _ in measured:
-            q = F.max(F.when(F.col("__i") == i, F.col("__q")))
+        for i, _, _ in measured:
+            q = F.max(F.when(F.col("i") == i, F.col("q")))
             wide += [q[n].alias(name) for n, name in enumerate(self._outlier_cols(i))]
-        return found.groupBy(self.key).agg(*wide)
+        return found.groupBy(k).agg(*wide)
 
     def correlations(self, stats):
-        """Per (group, correlation rule): coefficient and failure (0 or 1)."""
-        if not self.corr_rules:
-            return None
+        """Per (group, correlation definition): coefficient and failure (0 or 1)."""
         parts = []
-        for j, r in enumerate(self.corr_rules):
+        for j, r in self.correlated:
             n, cov, sx, sy = (F.col(f"__c{j}_{s}") for s in ("n", "cov", "sx", "sy"))
             coef = F.when((n >= 2) & (sx != 0) & (sy != 0), cov / (sx * sy))
             lo, hi = r.number("min", -1.0), r.number("max", 1.0)
             fail = F.when(coef.isNotNull() & ((coef < lo) | (coef > hi)), 1).otherwise(0)
-            parts.append(F.struct(F.lit(r.feed_id).cast("bigint").alias("__feed"), F.lit(r.rule_id).alias("rule_id"), coef.alias("coefficient"), fail.alias("failures")))
-        feed_of_group = self.rows.select(self.key, "feed_id").distinct() if self.key != "feed_id" else None
-        out = stats.select(self.key, F.inline(F.array(*parts)))
-        if feed_of_group is not None:
-            out = out.join(feed_of_group, self.key).where(F.col("feed_id") == F.col("__feed")).drop("feed_id")
-        else:
-            out = out.where(F.col(self.key) == F.col("__feed"))
-        return out.drop("__feed")
+            parts.append(F.struct(F.lit(j).alias("definition"), coef.alias("coefficient"), fail.alias("__cf")))
+        return stats.select(self.key, F.inline(F.array(*parts)))
 
     def unique_counts(self):
-        """Per (group, uniqueness rule): rows minus distinct target tuples."""
-        if not self.unique_rules:
-            return None
-        by_feed = {}
-        for r in self.unique_rules:
-            by_feed.setdefault(r.feed_id, []).append(r)
-        branches = None
-        for feed, rs in sorted(by_feed.items()):
-            arr = F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"), F.array(*[col(t).cast("string") for t in r.targets]).alias("tuple")) for r in rs])
-            branches = (F.when(F.col("feed_id") == feed, arr) if branches is None else branches.when(F.col("feed_id") == feed, arr))
-        exploded = self.rows.select(self.key, F.inline(branches))
-        per_tuple = exploded.groupBy(self.key, "rule_id", "tuple").agg(F.count(F.lit(1)).alias("n"))
-        return per_tuple.groupBy(self.key, "rule_id").agg(
-            (F.sum("n") - F.count(F.lit(1))).alias("failures")
-        )
+        """Per (group, uniqueness definition): rows minus distinct target tuples."""
+        tuples = [F.when(self._ids(j).isNotNull(), F.struct(F.lit(j).alias("definition"), F.array(*[col(t).cast("string") for t in r.targets]).alias("tuple"))) for j, r in self.unique]
+        exploded = self.judged_rows().select(self.key, F.inline(F.array_compact(F.array(*tuples))))
+        per_tuple = exploded.groupBy(self.key, "definition", "tuple").agg(F.count(F.lit(1)).alias("n"))
+        return per_tuple.groupBy(self.key, "definition").agg((F.sum("n") - F.count(F.lit(1))).alias("__uq"))
 
     # ----- row flags ---------------------------------------------------------------
 
@@ -360,10 +357,8 @@ class Evaluation:
                 cond = cond & F.when(v.isNull(), True).otherwise(F.coalesce(ok, F.lit(True)))
             return cond
         if t == "outlier":
-            method = (r.params.get("method") or "iqr").lower()
-            spec = (r.targets[0], r.cast, method)
-            i = sorted(self.outlier_specs, key=str).index(spec)
-            a, b = (F.col(n) for n in self._outlier_cols(i))
+            method = self._spec(r)[2]
+            a, b = (F.col(n) for n in self._outlier_cols(self.outlier_specs.index(self._spec(r))))
             v = _numeric(r.targets[0], r.cast)
             if method == "zscore":
                 kk = r.number("k", 3.0)
@@ -384,27 +379,34 @@ class Evaluation:
             return F.expr(r.condition)
         raise ValueError(f"rule {r.rule_id} of feed {r.feed_id}: {t} is not a row-level type")
 
-    def failed_rules_column(self):
-        """Sorted array of the row-level rule ids of the row's feed that the row breaks."""
-        by_feed = {}
-        for r in self.live:
-            if r.rule_type in ROW_LEVEL_TYPES:
-                by_feed.setdefault(r.feed_id, []).append(r)
-        empty = F.array().cast("array<string>")
-        expr = None
-        for feed, rs in sorted(by_feed.items()):
-            arr = F.array_sort(F.array_compact(F.array(*[F.when(~F.coalesce(self._good(r), F.lit(True)), F.lit(r.rule_id)) for r in rs])))
-            expr = F.when(F.col("feed_id") == feed, arr) if expr is None else expr.when(F.col("feed_id") == feed, arr)
-        return empty if expr is None else expr.otherwise(empty)
+    def _unclear(self, r):
+        """Whether rule ``r`` can't judge a row: a value is missing or has no number or date, or the condition is NULL."""
+        if r.rule_type == "sql":
+            return F.expr(r.condition).isNull()
+        values = [cast_text(t, r.cast if r.rule_type in CAST_TYPES else None) for t in r.targets]
+        return F.exists(F.array(*[v.isNull() for v in values]), lambda missing: missing)
+
+    def failed_rules_column(self, strict=False):
+        """Sorted array of the row-level rule ids of the row's feed that the row breaks.
+
+        With ``strict`` a row also breaks a rule that can't judge it.
+        """
+        bad = []
+        for i, r in self.row_level:
+            fails = ~F.coalesce(self._good(r), F.lit(True))
+            bad.append(F.when(self._ids(i).isNotNull() & ((fails | self._unclear(r)) if strict else fails), self._ids(i)))
+        return F.array_sort(F.flatten(F.array_compact(F.array(*bad)))) if bad else F.array().cast("array<string>")
 
     def hot_groups(self, stats, min_rows=100_000, max_hot=10_000):
         """Groups holding more than ``max(min_rows, rows / max_hot)`` rows, read off the statistics."""
         total = stats.agg(F.sum("__rows")).scalar()
         return stats.where(F.col("__rows") > F.greatest(F.lit(min_rows), total / F.lit(max_hot))).select(self.key)
 
-    def flagged(self, stats=None):
+    def flagged(self, stats=None, strict=False):
         """The rows with a ``failed_rules`` column (statistics joined in, then dropped).
 
+        ``strict`` adds ``unclear_or_failed``, which also names the rules that can't judge the row.
+
         The statistics hold one row per group. Up to ``BROADCAST_GROUPS``
         groups (checked on the materialised statistics) they are broadcast, so
         the rows are not shuffled at all; beyond that they are joined with a
@@ -416,13 +418,15 @@ class Evaluation:
         if needs:
             small = stats.select(self.key, *needs)
             if stats.count() <= BROADCAST_GROUPS:
-                base = self.rows.join(F.broadcast(small), self.key, "left")
+                base = self.judged_rows().join(F.broadcast(small), self.key, "left")
             else:
-                base = salted_join(self.rows, small, self.key, "row_id", how="left", hot=self.hot_groups(stats))
+                base = salted_join(self.judged_rows(), small, self.key, "row_id", how="left", hot=self.hot_groups(stats))
         else:
-            base = self.rows
+            base = self.judged_rows()
         out = base.withColumn("failed_rules", self.failed_rules_column())
-        return out.drop(*needs)
+        if strict:
+            out = out.withColumn("unclear_or_failed", self.failed_rules_column(strict=True))
+        return out.drop("__ids", *needs)
 
     def audit(self, stats=None, carry=("feed_id", "file_id")):
         """One row per distinct row_id: its group, ``failed_rules`` and ``copies`` (stored repeats).
@@ -441,7 +445,7 @@ class Evaluation:
     # ----- counts and verdicts -------------------------------------------------------
 
     def verdicts(self, flagged, groups, stats=None):
-        """One row per (group, rule of its feed): counts, metric, pass flag and error.
+        """One row per (group, rule of its feed): counts, metric, pass flag and error, with the rule's category and action.
 
         ``groups`` has one row per evaluated group: the key, and feed_id when
         the key is not the feed. ``flagged`` is the output of :meth:`flagged`
@@ -449,11 +453,7 @@ class Evaluation:
         """
         k = self.key
         stats = self.group_stats() if stats is None else stats
-        rules = rules_frame(self.spark, self.rules)
-        if k == "feed_id":
-            pairs = rules
-        else:
-            pairs = groups.select(k, "feed_id").join(rules, "feed_id")
+        pairs = self.rules if k == "feed_id" else groups.select(k, "feed_id").join(self.rules, "feed_id")
         rowcounts = stats.select(k, F.col("__rows").alias("row_count"))
         weight = F.col("copies") if "copies" in flagged.columns else F.lit(1)
         fails = (
@@ -462,14 +462,12 @@ class Evaluation:
             .agg(F.sum("__w").alias("__rl"))
         )
         out = pairs.join(rowcounts, k, "left").join(fails, [k, "rule_id"], "left")
-        uniq = self.unique_counts()
-        if uniq is not None:
-            out = out.join(uniq.withColumnRenamed("failures", "__uq"), [k, "rule_id"], "left")
+        if self.unique:
+            out = out.join(self.unique_counts(), [k, "definition"], "left")
         else:
             out = out.withColumn("__uq", F.lit(None).cast("bigint"))
-        corr = self.correlations(stats)
-        if corr is not None:
-            out = out.join(corr.withColumnRenamed("failures", "__cf"), [k, "rule_id"], "left")
+        if self.correlated:
+            out = out.join(self.correlations(stats), [k, "definition"], "left")
         else:
             out = out.withColumn("coefficient", F.lit(None).cast("double")).withColumn("__cf", F.lit(None).cast("int"))
         rt = F.col("rule_type")
@@ -499,6 +497,7 @@ class Evaluation:
         return out.select(
             *lead,
             "rule_id",
+            "rule_category",
             "rule_type",
             "severity",
             "row_count",
@@ -506,6 +505,7 @@ class Evaluation:
             "metric_value",
             "threshold",
             "passed",
+            "recommended_action",
             "error",
         )
 
@@ -516,8 +516,7 @@ def apply_rules(df, rules, key_value=0):
     ``df`` needs a unique-per-record ``row_id`` column (copies of a record
     may repeat it). ``rules`` are :class:`Rule` objects, whatever their
     feed_id; they are evaluated together as one group. audit has row_id and
-    failed_rules; verdicts has rule_id, rule_type, severity, row_count,
-    failure_count, metric_value, threshold, passed and error.
+    failed_rules; verdicts has the columns of :meth:`Evaluation.verdicts`.
     """
     check_rule_list(rules)
     rows = df.withColumn("feed_id", F.lit(key_value).cast("bigint"))

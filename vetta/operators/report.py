@@ -11,7 +11,7 @@ and rules that cannot run.
 from pyspark.sql import functions as F
 
 from vetta.model import ROW_LEVEL_TYPES
-from vetta.operators.engine import Evaluation, Rule, check_rule_list, rule_problems, rules_frame
+from vetta.operators.engine import Evaluation, Rule, check_rule_list, rule_problems
 
 
 def _evaluation(df, rules):
@@ -33,7 +33,8 @@ def audit_rows(df, rules):
     an error raised before any job runs.
     """
     ev = _evaluation(df, rules)
-    ids = [r.rule_id for r in ev.live if r.rule_type in ROW_LEVEL_TYPES]
+    ids = [r.rule_id for r in ev.rules.where("evaluable").select("rule_id", "rule_type").collect() if r.rule_type in ROW_LEVEL_TYPES]
+    ids = [r.rule_id for r in rules if r.rule_id in set(ids)]
     clash = [flag_column(i) for i in ids if flag_column(i) in df.columns]
     if clash:
         raise ValueError(f"flag columns already in the table: {', '.join(clash)}")
@@ -45,7 +46,7 @@ def audit_rows(df, rules):
 
 
 def rule_verdicts(df, rules):
-    """Per rule: rule_type, severity, row_count, failure_count, metric_value, threshold, passed, error."""
+    """Per rule: category, type, severity, counts, metric, threshold, pass flag, recommended action and error."""
     ev = _evaluation(df, rules)
     stats = ev.group_stats()
     return ev.verdicts(ev.flagged(stats), None, stats).drop("feed_id")
@@ -60,7 +61,7 @@ def review_queue(df, rules, key_cols=("row_id",)):
     """One row per offending record and broken row-level rule, with the record's keys, severity and action."""
     ev = _evaluation(df, rules)
     audit = ev.audit(carry=[c for c in key_cols if c != "row_id"])
-    meta = rules_frame(ev.spark, ev.rules).select("rule_id", "severity", "recommended_action")
+    meta = ev.rules.select("rule_id", "severity", "recommended_action")
     entries = audit.select(*[F.col("`" + c + "`") for c in dict.fromkeys(["row_id", *key_cols])], F.explode("failed_rules").alias("rule_id"))
     return entries.join(meta, "rule_id")
 

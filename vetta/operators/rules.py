@@ -69,25 +69,22 @@ def _valid_regex(pattern):
     return pattern.isNotNull() & compiled.isNotNull()
 
 
-def rule_set_validation(rule_defs, feeds, fields=CONTACT_FIELDS):
-    """Every defect that makes a current rule unevaluable or ambiguous.
+def rule_problems(rules, feeds, fields=CONTACT_FIELDS):
+    """Every defect that makes a rule of a current rule table unevaluable or its severity unknown.
 
-    One row per (feed_id, rule_id, problem); problems are
-    duplicate_definition, unknown_severity, unknown_type, unknown_column,
-    invalid_pattern, needs_cast and missing_condition.
+    One row per (feed_id, rule_id, problem); problems are unknown_severity,
+    unknown_type, unknown_column, invalid_pattern, needs_cast and
+    missing_condition.
     """
-    cur = current_rules_full(rule_defs)
-    copies = rule_defs.groupBy("feed_id", "rule_id", "version").agg(F.count(F.lit(1)).alias("__copies"))
     expected = feeds.select("feed_id", F.col("expected_columns").alias("__expected"))
     known = F.array(*[F.lit(f) for f in fields])
-    c = cur.join(copies, ["feed_id", "rule_id", "version"], "left").join(expected, "feed_id", "left")
+    c = rules.join(expected, "feed_id", "left")
     bad_target = F.exists(
         F.col("target_columns"),
         lambda t: ~F.array_contains(known, t) | ~F.coalesce(F.array_contains(F.col("__expected"), t), F.lit(False)),
     )
     rt = F.col("rule_type")
     checks = [
-        ("duplicate_definition", F.col("__copies") > 1),
         ("unknown_severity", ~F.coalesce(F.col("severity").isin(*SEVERITIES), F.lit(False))),
         ("unknown_type", ~F.coalesce(rt.isin(*RULE_TYPES), F.lit(False))),
         ("unknown_column", F.coalesce(bad_target, F.lit(True))),
@@ -95,7 +92,13 @@ def rule_set_validation(rule_defs, feeds, fields=CONTACT_FIELDS):
         ("needs_cast", rt.isin(*CAST_TYPES) & param("cast").isNull()),
         ("missing_condition", (rt == "sql") & F.col("condition").isNull()),
     ]
-    problems = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]), lambda p: p.isNotNull()
-    )
+    problems = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]))
     return c.select("feed_id", "rule_id", F.explode(problems).alias("problem"))
+
+
+def rule_set_validation(rule_defs, feeds, fields=CONTACT_FIELDS):
+    """:func:`rule_problems` of the current rules, and ``duplicate_definition`` for a version defined more than once."""
+    cur = current_rules_full(rule_defs)
+    copies = rule_defs.groupBy("feed_id", "rule_id", "version").agg(F.count(F.lit(1)).alias("__copies")).where("__copies > 1")
+    doubled = cur.join(copies, ["feed_id", "rule_id", "version"]).select("feed_id", "rule_id", F.lit("duplicate_definition").alias("problem"))
+    return rule_problems(cur, feeds, fields).unionByName(doubled)

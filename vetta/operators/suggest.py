@@ -18,6 +18,7 @@ from vetta.functions.columns import col, is_nan, to_date
 from vetta.model import CATEGORY_OF
 from vetta.operators.classify import semantic_types, induce_pattern
 from vetta.operators.profile import dominant_shapes, value_counts
+from vetta.storage import cut_lineage
 
 PRESET = {k: patterns.TYPE_PATTERNS[k] for k in ("email", "phone", "number", "date")}
 INDUCED = ("person_name", "company", "job_title")
@@ -65,14 +66,23 @@ def _params(**values):
 
 
 def _numeric_evidence(df, cols, keys):
-    """Observed bounds per numeric column, and the correlation of each pair of them, from one aggregate."""
+    """Observed bounds per numeric column, and the correlation of each pair of them, from one aggregate.
+
+    NaN and NULL take no part. A pair is measured over the rows that have both
+    values; a constant column correlates with nothing.
+    """
     x = {c: F.when(~is_nan(col(c).cast("double")), col(c).cast("double")) for c in cols}
     pairs = list(combinations(cols, 2))
     aggs = [f(x[c]).alias(f"__{n}{i}") for i, c in enumerate(cols) for n, f in (("lo", F.min), ("hi", F.max))]
-    aggs += [F.corr(x[a], x[b]).alias(f"__r{i}") for i, (a, b) in enumerate(pairs)]
-    found = df.groupBy(*keys).agg(*aggs)
+    related = []
+    for i, (a, b) in enumerate(pairs):
+        both = x[a].isNotNull() & x[b].isNotNull()
+        xa, xb = F.when(both, x[a]), F.when(both, x[b])
+        aggs += [f.alias(f"__r{i}_{n}") for n, f in (("cov", F.covar_pop(xa, xb)), ("sa", F.stddev_pop(xa)), ("sb", F.stddev_pop(xb)))]
+        r = F.try_divide(F.col(f"__r{i}_cov"), F.col(f"__r{i}_sa") * F.col(f"__r{i}_sb"))
+        related.append(F.struct(F.array(F.lit(a), F.lit(b)).alias("pair"), r.alias("r")))
+    found = cut_lineage(df.groupBy(*keys).agg(*aggs))
     bounds = [F.struct(F.lit(c).alias("column_name"), F.col(f"__lo{i}").alias("lo"), F.col(f"__hi{i}").alias("hi")) for i, c in enumerate(cols)]
-    related = [F.struct(F.array(F.lit(a), F.lit(b)).alias("pair"), F.col(f"__r{i}").alias("r")) for i, (a, b) in enumerate(pairs)]
     bounds = found.select(*keys, F.inline(F.array(*bounds))).where(F.col("lo").isNotNull())
     return bounds, found.select(*keys, F.inline(F.array(*related))) if pairs else None
 
@@ -104,16 +114,15 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
     # induced patterns; within the plan its exchange is computed once and reused.
     counts = counts if counts is not None else value_counts(df, cols, keys)
     prof = _profile(counts, keys)
-    types = semantic_types(df, cols, keys, min_share, counts=counts)
-    shapes = dominant_shapes(df, cols, keys, counts=counts)
-    induced = induce_pattern(df, cols, keys, counts=counts)
 
     def of_type(*types):
         return [c for c in cols if isinstance(df.schema[c].dataType, types)]
 
     text, numbers = of_type(T.StringType), of_type(T.NumericType)
-    is_text = F.col("column_name").isin(*text)
-    countable = F.col("column_name").isin(*of_type(T.StringType, T.IntegralType))
+    dated = of_type(T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    types = semantic_types(df, dated, keys, min_share, counts=counts) if dated else None
+    is_text = F.col("column_name").isin(text)
+    countable = F.col("column_name").isin(of_type(T.StringType, T.IntegralType))
     none = F.array().cast("array<struct<name:string,value:string>>")
 
     def rule(frame, rule_type, severity, targets, pattern=None, params=none):
@@ -131,21 +140,24 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
         rule(prof.where(F.col("null_ratio") <= 0.05), "not_null", "high", one),
         rule(prof.where(countable & (F.col("distinct_ratio") >= 0.99)), "unique", "high", one),
     ]
-    preset = F.lit(None).cast("string")
-    for t, p in PRESET.items():
-        preset = F.when(F.col("semantic_type") == t, F.lit(p)).otherwise(preset)
-    parts.append(rule(types.where(is_text & F.col("semantic_type").isin(*PRESET)), "regex", "high", one, preset, _params(pattern=preset)))
-    typed_induced = types.where(F.col("semantic_type").isin(*INDUCED)).join(induced, [*keys, "column_name"])
-    parts.append(rule(typed_induced, "regex", "high", one, F.col("pattern"), _params(pattern=F.col("pattern"))))
-    parts.append(rule(shapes.where(is_text & (F.col("coverage") >= min_share)), "format", "low", one))
+    if text:
+        preset = F.lit(None).cast("string")
+        for t, p in PRESET.items():
+            preset = F.when(F.col("semantic_type") == t, F.lit(p)).otherwise(preset)
+        parts.append(rule(types.where(is_text & F.col("semantic_type").isin(*PRESET)), "regex", "high", one, preset, _params(pattern=preset)))
+        induced = induce_pattern(df, text, keys, counts=counts)
+        typed_induced = types.where(F.col("semantic_type").isin(*INDUCED)).join(induced, [*keys, "column_name"])
+        parts.append(rule(typed_induced, "regex", "high", one, F.col("pattern"), _params(pattern=F.col("pattern"))))
+        shapes = dominant_shapes(df, text, keys, counts=counts)
+        parts.append(rule(shapes.where(F.col("coverage") >= min_share), "format", "low", one))
     if numbers:
         bounds, related = _numeric_evidence(df, numbers, keys)
         parts.append(rule(bounds, "range_check", "medium", one, params=_params(min=F.col("lo"), max=F.col("hi"))))
         parts.append(rule(bounds, "outlier", "medium", one))
         if related is not None:
-            around = _params(min=F.greatest(F.col("r") - 0.1, F.lit(-1.0)), max=F.least(F.col("r") + 0.1, F.lit(1.0)))
+            around = _params(min=F.col("r") - 0.1, max=F.col("r") + 0.1)
             parts.append(rule(related.where(F.abs("r") >= 0.8), "correlation_check", "low", F.col("pair"), params=around))
-    order = _date_order(df, of_type(T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType), keys)
+    order = _date_order(df, dated, keys)
     if order is not None:
         dates = types.where(F.col("semantic_type") == "date").select(*keys, "column_name")
         pairs = (

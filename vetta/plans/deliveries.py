@@ -9,7 +9,7 @@ from vetta.model import CONTACT_FIELDS
 from vetta.plans.feed_quality import previous_files
 from vetta.sources import contacts
 from vetta.sources.tables import read_table, tables
-from vetta.storage import results_dir, upsert_table
+from vetta.storage import results_dir, upsert_table, write_table
 
 
 def _hours(later, earlier):
@@ -39,6 +39,12 @@ def current_contact_rows(spark, base_dir, out_dir=None):
     return upsert_table(spark, f"{out_dir}/current_contacts", merge)
 
 
+def typed_contact_rows(spark, base_dir, out_dir=None):
+    """The contact table with numbers and dates as such, written for rules that need them."""
+    out_dir = out_dir or results_dir(spark, "typed_contact_rows", base_dir)
+    return write_table(contacts.typed_contacts(read_table(spark, base_dir, "contact_rows")), f"{out_dir}/typed_contacts")
+
+
 def file_manifest_reconcile(spark, base_dir):
     """Declared against loaded rows for every loaded file."""
     contact_rows, delivered_files = tables(spark, base_dir, "contact_rows", "delivered_files")

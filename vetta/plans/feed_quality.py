@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from vetta.model import CONTACT_FIELDS, ROW_LEVEL_TYPES
 from vetta.operators import rules as rule_ops
-from vetta.operators.engine import Evaluation, load_rules, rules_frame
+from vetta.operators.engine import Evaluation, load_rules
 from vetta.sources.contacts import feed_rows
 from vetta.sources.tables import tables
 from vetta.storage import results_dir, upsert_table, write_table
@@ -45,17 +45,18 @@ def current_rule_set(spark, base_dir, out_dir=None):
 
     The rule export is upserted into a stored current-rule table (under
     ``out_dir`` or the shared results folder): a newer version replaces a
-    rule, a retired one removes it, and reapplying the same export changes
-    nothing.
+    rule, and reapplying the same export changes nothing. Retired rules stay in
+    the stored table, where they keep late older versions from coming back, and
+    are left out of the result.
     """
     (rule_defs,) = tables(spark, base_dir, "rule_defs")
     out_dir = out_dir or results_dir(spark, "current_rule_set", base_dir)
 
     def merge(stored):
-        return rule_ops.current_rules_full(rule_defs) if stored is None else rule_ops.upsert_rules(stored, rule_defs)
+        return rule_ops.newest_rules(rule_defs) if stored is None else rule_ops.upsert_rules(stored, rule_defs)
 
     stored = upsert_table(spark, f"{out_dir}/current_rules", merge)
-    return stored.select(
+    return rule_ops.current_rules_full(stored).select(
         "feed_id", "rule_id", "rule_key", "version", "rule_type", "target_columns", "params", "severity", "threshold"
     )
 
@@ -131,7 +132,7 @@ def review_queue(spark, base_dir):
 
 
 def _review_queue(ev, audit):
-    rules = rules_frame(ev.spark, ev.rules).select("feed_id", "rule_id", "severity", "recommended_action")
+    rules = ev.rules.select("feed_id", "rule_id", "severity", "recommended_action")
     entries = audit.select("row_id", "feed_id", "file_id", F.explode("failed_rules").alias("rule_id"))
     return entries.join(rules, ["feed_id", "rule_id"]).select(
         "row_id", "rule_id", "feed_id", "file_id", "severity", "recommended_action"
@@ -150,7 +151,7 @@ def failure_examples_per_rule(spark, base_dir, k=5):
     """The ``k`` smallest offending row ids per feed and rule, with the value of the rule's first target."""
     ev = feed_evaluation(spark, base_dir)
     audit = ev.audit()
-    rules = rules_frame(ev.spark, ev.rules).select("feed_id", "rule_id", "first_target")
+    rules = ev.rules.select("feed_id", "rule_id", "first_target")
     entries = audit.select("row_id", "feed_id", F.explode("failed_rules").alias("rule_id"))
     w = Window.partitionBy("feed_id", "rule_id").orderBy("row_id")
     top = entries.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -205,17 +206,10 @@ def quarantine_bad_rows(spark, base_dir, out_dir=None):
     (under ``out_dir`` or the shared results folder) and returns the quarantine.
     """
     ev = feed_evaluation(spark, base_dir)
-    high = {}
-    for r in ev.live:
-        if r.severity == "high" and r.rule_type in ROW_LEVEL_TYPES:
-            high.setdefault(r.feed_id, []).append(r.rule_id)
-    empty = F.array().cast("array<string>")
-    ids = None
-    for feed, rs in sorted(high.items()):
-        lit = F.array(*[F.lit(x) for x in sorted(rs)])
-        ids = F.when(F.col("feed_id") == feed, lit) if ids is None else ids.when(F.col("feed_id") == feed, lit)
-    ids = empty if ids is None else ids.otherwise(empty)
-    audit = ev.audit().withColumn("reasons", F.array_sort(F.array_distinct(F.array_intersect("failed_rules", ids))))
+    high = ev.rules.where(F.col("evaluable") & (F.col("severity") == "high") & F.col("rule_type").isin(*ROW_LEVEL_TYPES))
+    high = high.groupBy("feed_id").agg(F.collect_set("rule_id").alias("high"))
+    reasons = F.array_sort(F.array_distinct(F.array_intersect("failed_rules", F.coalesce("high", F.array().cast("array<string>")))))
+    audit = ev.audit().join(high, "feed_id", "left").withColumn("reasons", reasons).drop("high")
     out_dir = out_dir or results_dir(spark, "quarantine_bad_rows", base_dir)
     audit.cache()
     try:
@@ -236,7 +230,7 @@ def feed_daily_failure_trend(spark, base_dir):
         .groupBy("feed_id", "business_date", "rule_id")
         .agg(F.count(F.lit(1)).alias("failure_count"))
     )
-    rules = rules_frame(ev.spark, ev.rules).where(F.col("evaluable") & F.col("rule_type").isin(*ROW_LEVEL_TYPES))
+    rules = ev.rules.where(F.col("evaluable") & F.col("rule_type").isin(*ROW_LEVEL_TYPES))
     return (
         days.join(rules.select("feed_id", "rule_id"), "feed_id")
         .join(fails, ["feed_id", "business_date", "rule_id"], "left")

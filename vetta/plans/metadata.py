@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 from vetta.functions.columns import col
 from vetta.model import CONTACT_FIELDS
 from vetta.operators import classify, suggest
-from vetta.operators.engine import MAX_RULES, Evaluation, Rule
+from vetta.operators.engine import Evaluation, rule_set
 from vetta.operators.profile import value_counts
 from vetta.sources.contacts import feed_rows
 from vetta.sources import samples
@@ -184,9 +184,8 @@ def rule_suggestion_run(spark, base_dir, out_dir=None):
 def quality_run_end_to_end(spark, base_dir, out_dir=None):
     """Profile, classify, suggest and apply per feed, with no hand-written rules.
 
-    The suggestions are bounded (a few per field and feed) and are compiled
-    on the driver like any rule table; metadata documents, rule records, the
-    audit table and the summary are written under ``out_dir``.
+    Metadata documents, rule records, the audit table and the summary are
+    written under ``out_dir``.
     """
     rows, feeds = _feed_rows(spark, base_dir)
     out_dir = out_dir or results_dir(spark, "quality_run_end_to_end", base_dir)
@@ -194,25 +193,11 @@ def quality_run_end_to_end(spark, base_dir, out_dir=None):
     meta = write_table(_metadata(rows, feeds, counts), f"{out_dir}/columns")
     sugg = write_table(_suggestions(rows, feeds, counts), f"{out_dir}/suggested_rules")
     write_table(_documents(meta, sugg), f"{out_dir}/documents")
-    suggested = sugg.limit(MAX_RULES + 1).collect()
-    if len(suggested) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} suggested rules; refusing to compile them")
-    rules = [
-        Rule(
-            feed_id=r["feed_id"],
-            rule_id=r["rule_id"],
-            rule_type=r["rule_type"],
-            targets=tuple(r["target_columns"]),
-            params={p["name"]: p["value"] for p in r["params"]},
-            severity=r["severity"],
-            threshold=r["threshold"],
-        )
-        for r in suggested
-    ]
-    ev = Evaluation(rows, rules)
+    none = F.lit(None)
+    ev = Evaluation(rows, rule_set(sugg.withColumn("condition", none.cast("string")).withColumn("problems", none.cast("array<string>"))))
     stats = ev.group_stats()
     audit = write_table(ev.audit(stats), f"{out_dir}/audit")
-    v = ev.verdicts(audit, None, stats).drop("error")
+    v = ev.verdicts(audit, None, stats).drop("error", "rule_category", "recommended_action")
     return write_table(v, f"{out_dir}/summary")
 
 

@@ -9,6 +9,7 @@ it while it is small and shuffles it once it is not.
 
 from pyspark.sql import functions as F
 
+from vetta.functions.columns import to_date, to_double, to_int
 from vetta.model import CONTACT_FIELDS
 
 
@@ -67,3 +68,15 @@ def upsert_current_contacts(current, new_rows, delivered_files):
     existing = existing.withColumn("delivered_at", F.coalesce("delivered_at", "ingested_at"))
     cols = ["feed_id", "file_name", "line_no", "row_id", "file_id", *CONTACT_FIELDS, "ingested_at", "delivered_at"]
     return current_contacts(existing.select(cols).unionByName(incoming.select(cols)))
+
+
+def typed_contacts(contact_rows):
+    """Each distinct contact record with numbers and dates as such, and the names of the fields that couldn't be read.
+
+    ``unreadable`` lists, sorted, the fields that hold text but no value of their
+    type; an empty text is unreadable, a missing value is not. No row is dropped.
+    """
+    typed = {"price": to_double("price"), "quantity": to_int("quantity", "bigint"), "order_date": to_date("order_date"), "ship_date": to_date("ship_date")}
+    unread = [F.when(F.col(c).isNotNull() & v.isNull(), F.lit(c)) for c, v in sorted(typed.items())]
+    fields = [typed.get(c, F.col(c)).alias(c) for c in CONTACT_FIELDS]
+    return contact_rows.dropDuplicates(["row_id"]).select("row_id", "file_id", *fields, F.array_compact(F.array(*unread)).alias("unreadable"))
