@@ -34,3 +34,11 @@ def test_every_row_once_and_mix_near_target(spark):
     head = [r.source for r in got if r.on_target and r.source]
     assert 0.4 < head.count("small") / len(head) < 0.6
     assert mix(docs.limit(0)).collect() == []
+
+
+def test_a_weight_of_zero_leaves_a_source_out(spark):
+    docs = spark.range(100).selectExpr("id as doc_id", "'x' as text", "if(id % 2 = 0, 'a', 'b') as source")
+    assert {r.doc_id for r in mix(docs, {"a": 1, "b": 0}).collect()} == set(range(0, 100, 2))
+    assert mix(docs, {"a": 0, "b": 0}).count() == 0
+    with pytest.raises(ValueError, match="negative"):
+        mix(docs, {"a": 1, "b": -1})

@@ -55,7 +55,8 @@ def mix(docs, weights=None, block_bytes=1 << 16, flatten=0.5):
     is shuffled by hash and cut into blocks of ``block_bytes``. Each document
     appears once: when a source has run out its slots stay empty, and
     ``on_target`` marks the slots before that point. Sources missing from
-    ``weights`` get the smallest share. A null source is the source ``''``; a
+    ``weights`` get the smallest share, those with a weight of 0 are left out, and
+    a negative weight is an error. A null source is the source ``''``; a
     null or empty text takes up one byte. The columns of ``docs`` stay,
     except that columns with the names of the result are replaced.
     """
@@ -72,11 +73,16 @@ def mix_order(docs, weights=None, block_bytes=1 << 16, flatten=0.5):
 
 
 def _placed(spark, sized, weights, block_bytes, flatten):
+    left_out = [s for s, w in (weights or {}).items() if w == 0]
+    if min((weights or {}).values(), default=0) < 0:
+        raise ValueError("a source's weight can't be negative")
+    if left_out:
+        sized = sized.where(~F.col("__source").isin(left_out))
     totals = {r["__source"]: r["size"] for r in sized.groupBy("__source").agg(F.sum("__size").alias("size")).collect()}
     if not totals:
         return sized.select("*", *[F.lit(0).cast("long").alias(c) for c in ("block", "slot", "offset")], F.lit(True).alias("on_target"))
     given = weights or {s: n**flatten for s, n in totals.items()}
-    smallest = min(w for w in given.values() if w > 0)
+    smallest = min((w for w in given.values() if w > 0), default=1)
     places, horizon = schedule({s: given.get(s) or smallest for s in totals}, {s: -(-n // block_bytes) for s, n in totals.items()})
 
     # Where each document starts within its source: sums over groups of hash ranges, then a running sum inside a group.

@@ -34,22 +34,12 @@ def _pack(scale):
     return run
 
 
-def _best(scores, k):
-    """Columns of the ``k`` highest scores of each row, ties to the left, best first; -inf never counts."""
-    n = scores.shape[1]
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :k] if n <= 4 * k else None
-    if order is None:
-        limit = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
-        row, column = np.nonzero(scores >= limit)
-        rank = np.lexsort((column, -scores[row, column], row))
-        row, column = row[rank], column[rank]
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        order = column[place < k].reshape(len(scores), k)
-    return order
-
-
 def top_scores(queries, vectors, own, k):
-    """For each query the columns of its ``k`` best vectors. ``own[i]`` is a vector not to count, or -1."""
+    """For each query the columns of its ``k`` best vectors. ``own[i]`` is a vector not to count, or -1.
+
+    A query is settled once few vectors can still qualify. At the last depth the
+    scores of all vectors that the bounds leave are completed, however many.
+    """
     positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
     rows = np.flatnonzero(own >= 0)
     k = min(k, vectors.shape[0])
@@ -58,7 +48,7 @@ def top_scores(queries, vectors, own, k):
     ordered = np.sort(vectors, axis=0)
     low, high = ordered[0], ordered[-1]
 
-    def product(a, b):
+    def bound(a, b):
         scores = positive[active] @ a.T + negative[active] @ b.T
         mine = rows[np.isin(rows, active)]
         scores[np.searchsorted(active, mine), own[mine]] = -np.inf
@@ -67,18 +57,18 @@ def top_scores(queries, vectors, own, k):
     for depth in DEPTHS:
         reached = int(depth * (len(vectors) - 1))
         top, bottom = ordered[len(vectors) - 1 - reached], ordered[reached]
-        upper = product(np.maximum(vectors, top), np.minimum(vectors, bottom))
-        lower = product(np.where(vectors >= top, vectors, low), np.where(vectors <= bottom, vectors, high))
+        upper = bound(np.maximum(vectors, top), np.minimum(vectors, bottom))
+        lower = bound(np.where(vectors >= top, vectors, low), np.where(vectors <= bottom, vectors, high))
         limit = -np.partition(-lower, k - 1, axis=1)[:, k - 1 : k]
-        settled = (upper >= limit).sum(axis=1) <= 2 * k
+        open_yet = upper >= limit
+        settled = (open_yet.sum(axis=1) <= 2 * k) | (depth == DEPTHS[-1])
         for i in np.flatnonzero(settled):
-            left = np.flatnonzero(upper[i] >= limit[i])
+            left = np.flatnonzero(open_yet[i])
             scores = np.where(np.isinf(upper[i, left]), -np.inf, vectors[left] @ queries[active[i]])
             out[active[i]] = left[np.argsort(-scores, kind="stable")[:k]]
         active = active[~settled]
         if not len(active):
-            return out
-    out[active] = _best(product(vectors, vectors), k)
+            break
     return out
 
 
@@ -125,10 +115,12 @@ def search(vectors, is_query, k=20, scale=64):
         blocks = 1 + part.count() // BLOCK
         return part.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")).groupBy("block", "width").applyInArrow(_pack(scale), _PACKED), blocks
 
-    candidates, _ = packed(rows)
+    candidates, candidate_blocks = packed(rows)
     queries, blocks = packed(rows.where("asks"))
     queries = queries.select("width", F.col("block").alias("query_block"), F.col("keys").alias("query_keys"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     pairs = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(queries, ["query_block", "width"])
+    # A pair of blocks is the unit of work, so the pairs are dealt out evenly, not by the bytes that they hold.
+    pairs = pairs.repartition(min(candidate_blocks * blocks, 8 * rows.sparkSession.sparkContext.defaultParallelism))
     found = pairs.mapInArrow(_search(k), "query_key long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
