@@ -36,3 +36,9 @@ def test_round_trip_with_revisits(spark):
 def test_a_wrong_length_is_an_error():
     with pytest.raises(ValueError, match="declares no valid length"):
         list(parse_arc(arc(1, V1, [(b"http://a", b"x")])[:-2]))
+
+
+@pytest.mark.parametrize(("version", "names"), [(1, V1), (2, V2)])
+def test_a_url_with_spaces_keeps_the_other_fields(version, names):
+    ((_, given, body),) = parse_arc(arc(version, names, [(b"http://a/b c  d", b"x y")]))
+    assert (given["URL"], given["IP-address"], given["Archive-date"], given["Content-type"], body) == ("http://a/b c  d", "1.2.3.4", "20010203040506", "text/html", b"x y")

@@ -47,7 +47,11 @@ def parse_arc(content):
             raise ValueError(f"ARC header line without end at byte {at}")
         values = content[at:end].decode("utf-8", "replace").rstrip("\r").split(" ")
         first = content.startswith(b"filedesc://", at)
-        given = dict(zip(names, values, strict=False)) if len(values) == len(names) else {"URL": values[0], "Archive-length": values[-1]}
+        spaces = len(values) - len(names)  # only the URL, which comes first, can hold any
+        if spaces >= 0:
+            given = dict(zip(names, [" ".join(values[: spaces + 1]), *values[spaces + 1 :]], strict=True))
+        else:
+            given = {"URL": values[0], "Archive-length": values[-1]}
         if not given["Archive-length"].isdigit() or end + 1 + int(given["Archive-length"]) > len(content):
             raise ValueError(f"ARC record at byte {at} declares no valid length")
         body = content[end + 1 : end + 1 + int(given["Archive-length"])]
