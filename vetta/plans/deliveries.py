@@ -36,7 +36,7 @@ def current_contact_rows(spark, base_dir, out_dir=None):
             return contacts.current_contact_rows(contact_rows, delivered_files)
         return contacts.upsert_current_contacts(stored, contact_rows, delivered_files)
 
-    return upsert_table(spark, f"{out_dir}/current_contacts", merge)
+    return upsert_table(spark, f"{out_dir}/current_contacts", merge).drop("delivered_at")
 
 
 def typed_contact_rows(spark, base_dir, out_dir=None):

@@ -34,7 +34,7 @@ def current_contacts(rows_with_files):
 
     ``rows_with_files`` carries the contact columns plus feed_id, file_name and
     delivered_at. The latest delivery of a file name wins (ties to the larger
-    file_id); within it the largest row_id. The reduction is an aggregate
+    file_id); within it the largest row_id. ``delivered_at`` stays with the row. The reduction is an aggregate
     keyed by the line, so partial aggregation keeps at most one candidate per
     line and task before the shuffle, however often a file was re-sent.
     """
@@ -43,7 +43,7 @@ def current_contacts(rows_with_files):
     return (
         rows_with_files.groupBy("feed_id", "file_name", "line_no")
         .agg(best.alias("b"))
-        .select("feed_id", "file_name", "line_no", *[F.col("b.r." + c).alias(c) for c in payload])
+        .select("feed_id", "file_name", "line_no", *[F.col("b.r." + c).alias(c) for c in payload], "b.delivered_at")
     )
 
 
@@ -59,15 +59,13 @@ def upsert_current_contacts(current, new_rows, delivered_files):
     ``current`` has the output columns of :func:`current_contact_rows`;
     ``new_rows`` has the contact_rows columns. A later copy of a file replaces
     its lines, an earlier copy changes nothing, and reapplying rows is a no-op.
-    ``delivered_files`` may list the new files alone: a stored row whose file it
-    lacks counts as delivered when it was ingested.
+    ``delivered_files`` may list the new files alone: each stored row keeps the
+    time at which its file was delivered.
     """
     files = loaded_files(delivered_files).select("file_id", "feed_id", "file_name", "delivered_at")
     incoming = new_rows.join(files, "file_id")
-    existing = current.join(files.select("file_id", "delivered_at"), "file_id", "left")
-    existing = existing.withColumn("delivered_at", F.coalesce("delivered_at", "ingested_at"))
     cols = ["feed_id", "file_name", "line_no", "row_id", "file_id", *CONTACT_FIELDS, "ingested_at", "delivered_at"]
-    return current_contacts(existing.select(cols).unionByName(incoming.select(cols)))
+    return current_contacts(current.select(cols).unionByName(incoming.select(cols)))
 
 
 def typed_contacts(contact_rows):
