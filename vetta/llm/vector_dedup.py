@@ -14,8 +14,6 @@ spread evenly in all directions leave the grid little to rule out; the more they
 cluster, the more it does.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
