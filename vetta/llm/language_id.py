@@ -18,7 +18,8 @@ from vetta.llm.lanes import pieces, steps
 from vetta.llm.words import slices, utf8_buffer
 
 UNKNOWN = "und"
-MAX_SYMBOLS = 120
+MAX_LETTERS = 58
+DIGITS = 64
 
 
 def suffix_automaton(symbols, size):
@@ -59,7 +60,12 @@ def _parser(moves):
 
 
 class CrossParser:
-    """Automata of all languages over one alphabet of the letters in the labelled text; 0 is any blank or sign, 1 any other letter."""
+    """Automata of all languages over one alphabet, in which 0 is any blank or sign.
+
+    The most frequent letters of the labelled text have a symbol each; every
+    other letter is spelled with three digits. So all letters of all scripts
+    are told apart, and the automata stay small.
+    """
 
     def __init__(self, samples):
         counts = defaultdict(int)
@@ -67,24 +73,21 @@ class CrossParser:
             for c in text.lower():
                 if c.isalpha():
                     counts[c] += 1
-        letters = sorted(sorted(counts), key=lambda c: -counts[c])[:MAX_SYMBOLS]
-        self.size = len(letters) + 2
-        self.symbols = {c: i + 2 for i, c in enumerate(letters)}
+        self.letters = sorted(sorted(counts), key=lambda c: -counts[c])[:MAX_LETTERS]
+        self.size = 1 + len(self.letters) + DIGITS
         self.languages = sorted(samples)
         self.codes = self._code_table()
         self.tables = [_parser(suffix_automaton(self.encode(samples[lang])[0].tolist(), self.size)) for lang in self.languages]
 
     def _code_table(self):
-        table = np.zeros(0x110000, np.uint8)
-        for c in range(0x80, 0x110000):
-            if chr(c).isalpha():
-                table[c] = 1
-        for c in range(0x41, 0x5B):
-            table[c] = table[c + 32] = 1
-        for c, code in self.symbols.items():
-            table[ord(c)] = code
-            if len(c.upper()) == 1:
-                table[ord(c.upper())] = code
+        """Per character: 0 for a sign, the symbol of a frequent letter, or ``self.size`` and the code point of another one in lower case."""
+        table = np.zeros(0x110000, np.int32)
+        symbols = {c: i for i, c in enumerate(self.letters, 1)}
+        for code in range(0x41, 0x110000):
+            c = chr(code)
+            if c.isalpha():
+                c = c.lower() if len(c.lower()) == 1 else c
+                table[code] = symbols.get(c, self.size + ord(c))
         return table
 
     def encode(self, text):
@@ -92,7 +95,14 @@ class CrossParser:
         codes = self.codes[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
         keep = codes > 0
         keep[1:] |= codes[:-1] > 0
-        return codes[keep], np.flatnonzero(keep)
+        codes, at = codes[keep], np.flatnonzero(keep)
+        sizes = np.where(codes < self.size, 1, 3)
+        if len(codes) == sizes.sum():
+            return codes, at
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        codes, at = np.repeat(codes, sizes), np.repeat(at, sizes)
+        digit = (codes - self.size >> 6 * (2 - place)) % DIGITS
+        return np.where(codes < self.size, codes, 1 + len(self.letters) + digit), at
 
     def phrases(self, symbols, first):
         """Phrases each language needs for each text."""
@@ -133,12 +143,14 @@ def training_texts(labelled, chars=30_000, longest=8_000):
     """
     rows = labelled.where((F.length("text") <= longest) & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     rows = rows.select("lang", "text", F.xxhash64("text").alias("key"))
-    ranked = rows.select("lang", "key").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
-    chosen = rows.join(F.broadcast(ranked.where(F.col("rank") <= chars // 200)), ["lang", "key"]).distinct()
+    in_order = Window.partitionBy("lang").orderBy("key")
+    # No text is empty, so the first ``chars`` ones always suffice; the rank lets each task drop the others early.
+    ranked = rows.select("lang", "key", F.length("text").alias("size")).distinct().withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= chars)
+    needed = ranked.withColumn("before", F.sum("size").over(in_order) - F.col("size")).where(F.col("before") < chars)
+    chosen = rows.join(F.broadcast(needed.select("lang", "key", "rank")), ["lang", "key"]).distinct()
     kept = defaultdict(list)
     for row in sorted(chosen.collect(), key=lambda r: (r.lang, r.rank, r.text)):
-        if sum(map(len, kept[row.lang])) < chars:
-            kept[row.lang].append(row.text)
+        kept[row.lang].append(row.text)
     return {lang: "\n".join(texts) for lang, texts in kept.items()}
 
 
