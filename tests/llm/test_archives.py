@@ -42,3 +42,16 @@ def test_a_wrong_length_is_an_error():
 def test_a_url_with_spaces_keeps_the_other_fields(version, names):
     ((_, given, body),) = parse_arc(arc(version, names, [(b"http://a/b c  d", b"x y")]))
     assert (given["URL"], given["IP-address"], given["Archive-date"], given["Content-type"], body) == ("http://a/b c  d", "1.2.3.4", "20010203040506", "text/html", b"x y")
+
+
+def test_repeated_archives_and_none(spark):
+    big = b"x" * 2000
+    row = ("one", arc(1, V1, [(b"http://a/1", big), (b"http://a/2", big), (b"http://a/3", b"")]))
+    archives = spark.createDataFrame([row, row], "path string, content binary")
+    folder, none = new_archive_folder(spark), new_archive_folder(spark)
+    convert(archives, folder)
+    got = sorted((r.uri, r.record_type, r.payload_bytes) for r in read_warc(spark, folder).collect())
+    assert [(uri, n) for uri, _, n in got] == [(f"http://a/{i}", n) for i, n in ((1, 2000), (2, 2000), (3, 0)) for _ in range(2)]
+    assert sorted(kind for _, kind, _ in got) == ["resource"] * 4 + ["revisit"] * 2
+    convert(archives.limit(0), none)
+    assert read_warc(spark, none).collect() == []

@@ -115,14 +115,16 @@ def convert(archives, path, preference=None, least_bytes=1000):
     Among records with equal payloads of at least ``least_bytes`` the one
     with the greatest ``preference`` (a column over ``uri`` and ``date``; the
     latest date by default) keeps its payload, ties go to the greater
-    ``record_id``. A broken header line or length fails the job.
+    ``record_id``. A broken header line or length fails the job. An archive
+    given twice is written twice, with the same records and ids. An empty
+    payload is a record of its own; without archives there are no records.
     """
     archives = archives.select("path", "content")
     order = F.struct((preference if preference is not None else F.col("date")).alias("preference"), "record_id", "uri")
     brief = archives.mapInArrow(_records(False), _RECORD).where(F.col("payload_bytes") >= least_bytes)
     brief = stored(brief.select("record_id", "digest", order.alias("rank")), "digests")
     kept = brief.groupBy("digest").agg(F.max("rank").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = brief.join(kept, "digest").where("record_id <> kept.record_id").select("record_id", F.col("kept.record_id").alias("refers_to"), F.col("kept.uri").alias("refers_to_uri"))
+    revisits = brief.join(kept, "digest").where("record_id <> kept.record_id").select("record_id", F.col("kept.record_id").alias("refers_to"), F.col("kept.uri").alias("refers_to_uri")).distinct()
     records = archives.mapInArrow(_records(True), _RECORD).join(revisits, "record_id", "left")
     lines = records.mapInArrow(_warc, "record binary").select(F.col("record").cast("string").alias("value"))
     lines.write.option("lineSep", _TERMINATOR.decode()).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
