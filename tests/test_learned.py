@@ -69,3 +69,14 @@ def test_frequent_shapes_gather_in_no_task(spark):
     rows = shape_anomaly_scores(df, ["a"])
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and rows.count() == 20_000
+
+
+def test_equal_values_are_classified_once(spark, sf001, monkeypatch):
+    classified = []
+    predict = learned.learn.predict
+    monkeypatch.setattr(learned.learn, "predict", lambda model, labels, df, *a: classified.append(df) or predict(model, labels, df, *a))
+    learned.learned_semantic_type(spark, sf001)
+    values = classified[-1]
+    assert values.select("column_name", "value").distinct().count() == values.count()
+    rows = pd.read_parquet(os.path.join(sf001, "contact_rows.parquet"))
+    assert values.agg(F.sum("copies")).first()[0] == rows[list(CONTACT_FIELDS)].notna().sum().sum()

@@ -67,9 +67,12 @@ def holdout_split(labeled, key="value_id", modulus=5):
     return labeled.where(~held), labeled.where(held)
 
 
-def column_votes(predicted, column="column_name"):
-    """Per column: the most frequent prediction (ties to the smaller label) and its share."""
-    counts = predicted.groupBy(column, "predicted_type").agg(F.count(F.lit(1)).alias("n"))
+def column_votes(predicted, column="column_name", weight=None):
+    """Per column: the most frequent prediction (ties to the smaller label) and its share.
+
+    A row counts once, or as often as its column ``weight`` says.
+    """
+    counts = predicted.groupBy(column, "predicted_type").agg(F.sum(weight or F.lit(1)).alias("n"))
     w = Window.partitionBy(column).orderBy(F.col("n").desc(), F.col("predicted_type").asc())
     totals = counts.groupBy(column).agg(F.sum("n").alias("__total"))
     top = counts.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") == 1)

@@ -14,7 +14,8 @@ def learned_semantic_type(spark, base_dir):
 
     The classifier trains on labelled values with value_id % 5 != 0 and is
     scored on the rest (holdout_accuracy). Every non-NULL value of each
-    contact field is then classified, with the field name as column name.
+    contact field is then classified, with the field name as column name;
+    equal values of a field are classified once and vote with their number.
     """
     labeled, contact_rows = tables(spark, base_dir, "labeled_values", "contact_rows")
     train_set, held = learn.holdout_split(labeled)
@@ -22,7 +23,8 @@ def learned_semantic_type(spark, base_dir):
     scored = learn.predict(model, labels, held.withColumnRenamed("semantic_label", "__truth"))
     acc = scored.agg(F.avg((F.col("predicted_type") == F.col("__truth")).cast("double"))).scalar()
     values = unpivot(contact_rows, CONTACT_FIELDS, value=lambda c: col(c)).where(F.col("value").isNotNull())
-    votes = learn.column_votes(learn.predict(model, labels, values))
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("copies"))
+    votes = learn.column_votes(learn.predict(model, labels, counted), weight="copies")
     return votes.select("column_name", "predicted_type", "share", acc.alias("holdout_accuracy"))
 
 
