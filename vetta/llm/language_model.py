@@ -1,81 +1,99 @@
 """Scoring texts with a probabilistic suffix tree learned from a corpus.
 
-Method: a text is its words, A-Z as a-z, and an end mark. The tree spells each
-word: its symbols are the word's bytes and a blank, its contexts the symbols
-before them within the word, up to ``DEPTH``. A context is retained when its
-next-symbol distribution diverges from that of its own longest suffix by more
-than its parameters cost (the log-likelihood gain exceeds half a log of its
-count per symbol). Each distribution is smoothed with its suffix's, and each
-symbol is scored in the state of its longest retained context. So the
-probabilities of all texts add up to 1, unseen words included.
+Method: a text is its words, A-Z as a-z, each with one blank after it, and an
+end mark. The tree's symbols are these bytes. Its contexts are the symbols
+before them, up to ``DEPTH``, whichever words they belong to; before a text
+stand zeros. A context is retained when its next-symbol distribution diverges
+from that of its own longest suffix by more than its parameters cost (the
+log-likelihood gain exceeds half a log of its count per symbol). Each
+distribution is smoothed with its suffix's, and each symbol is scored in the
+state of its longest retained context. So the probabilities of all texts add
+up to 1, unseen words included.
 
 The tree is a table with a row per context and next symbol, built by joining
 each length of context to the next shorter one. It grows with the corpus. No
 join or window of it has a hot key: a context has at most 256 next symbols and
-256 extensions. Each distinct word is scored once; texts add up their words.
+256 extensions. The texts are dealt into groups of bounded size. Each group
+lists the symbol runs and words that it holds once, however often they occur,
+gets their values by a join and adds them up along its texts.
 
 The baseline is word frequency with one added to every count. It gives each
 unseen word the same share, however many there are, so its values add up to
-more than 1 and are often above the tree's.
+more than 1 and can be above the tree's.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vetta.llm.steps import stored, text_bytes
-from vetta.llm.words import NOT_BLANK, mix, slices, split_words
+from vetta.llm.words import NOT_BLANK, split_words
 
 DEPTH = 5
 LEAST_COUNT = 4
-SHARE = 2e-5
-GROUP_BYTES = 24 << 20
-END_WORD, END = 1, b"\n"
+GROUP_BYTES = 12 << 20
+#: Tables of counts that a group holds before they are added up.
+MERGED = 8
+END_WORD, END = 1, 0x0A
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
-def _vocabulary(batches):
-    """The distinct words of each slice of texts, how often they are ``seen`` there and how often in training texts."""
-    for batch in batches:
-        learn = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        for words in split_words(batch.column(0), lower=True):
-            learned = learn[words.rows]
-            codes, at, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-            seen = np.bincount(word, minlength=len(codes))
-            n = np.bincount(word, np.repeat(learned, words.counts), len(codes)).astype(np.int64)
-            letters = _LOWER.take(words.data[NOT_BLANK.take(words.data)])
-            offsets = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
-            spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words.hashes), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-            ends = pa.array([END], pa.binary()), pa.array([END_WORD]), pa.array([len(learned)]), pa.array([int(learned.sum())])
-            for columns in (ends, (spelled.take(pa.array(at)).cast(pa.binary()), pa.array(codes.view(np.int64)), pa.array(seen), pa.array(n))):
-                yield pa.RecordBatch.from_arrays(list(columns), names=["spelled", "word", "seen", "n"])
-
-
-def _runs(batches):
-    """Each symbol of each word with the ``DEPTH`` ones before it (0 before the word), packed into a long with the newest lowest."""
-    for batch in batches:
-        spelled = batch.column(0).cast(pa.large_binary())
-        offsets = np.frombuffer(spelled.buffers()[1], np.int64)[spelled.offset : spelled.offset + len(spelled) + 1]
-        data = np.frombuffer(spelled.buffers()[2], np.uint8)
-        code, n = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-        for rows in slices(offsets):
-            sizes = np.diff(offsets[rows.start : rows.stop + 1])
-            word = np.repeat(np.arange(len(sizes)), sizes)
-            stream = np.zeros(int(sizes.sum()) + len(sizes) * (DEPTH + 1), np.uint8)
-            stream[np.arange(len(word)) + word * (DEPTH + 1) + DEPTH] = data[offsets[rows.start] : offsets[rows.stop]]
-            last = np.cumsum(sizes + DEPTH + 1) - 1
-            stream[last] = 0x20
-            own = np.ones(len(stream), bool)
-            for k in range(DEPTH):
-                own[last - sizes - 1 - k] = False
-            own[last[code[rows] == END_WORD]] = False
-            run = np.zeros(len(stream), np.int64)
-            for k in range(DEPTH + 1):
-                run[k:] |= stream[: len(stream) - k].astype(np.int64) << (8 * k)
-            owner = np.repeat(np.arange(len(sizes)), sizes + DEPTH + 1)[own]
-            yield pa.RecordBatch.from_arrays([pa.array(code[rows][owner]), pa.array(n[rows][owner]), pa.array(run[own])], names=["word", "n", "run"])
+def _runs(words):
+    """Each symbol of each text with the ``DEPTH`` ones before it, packed into a long with the newest lowest; the first and the number of each text's symbols."""
+    letters = _LOWER.take(words.data[NOT_BLANK.take(words.data)])
+    sizes = words.ends - words.starts
+    text = np.repeat(np.arange(len(words.counts)), words.counts)
+    # Before a word stand a blank per earlier word, an end per earlier text and the zeros of each text so far.
+    shift = np.arange(len(sizes)) + text * (DEPTH + 1) + DEPTH
+    stream = np.zeros(len(letters) + len(sizes) + len(words.counts) * (DEPTH + 1), np.uint8)
+    stream[np.arange(len(letters)) + np.repeat(shift, sizes)] = letters
+    blanks = np.cumsum(sizes) + shift
+    stream[blanks] = 0x20
+    symbols = np.bincount(text, sizes + 1, len(words.counts)).astype(np.int64) + 1
+    ends = np.cumsum(symbols + DEPTH) - 1
+    stream[ends] = END
+    run = np.zeros(len(stream), np.int64)
+    for k in range(DEPTH + 1):
+        run[k:] |= stream[: len(stream) - k].astype(np.int64) << (8 * k)
+    own = np.ones(len(stream), bool)
+    for k in range(DEPTH):
+        own[ends - symbols - k] = False
+    return run[own], np.cumsum(symbols) - symbols, symbols
+
+
+def _counted(codes, learned):
+    """The distinct codes of training texts with their counts, then those of the other texts with 0."""
+    found = []
+    for part, weight in ((codes[learned], 1), (codes[~learned], 0)):
+        part.sort()
+        first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+        found.append(pa.table({"code": part[first], "n": np.diff(first, append=len(part)) * weight}))
+    return found
+
+
+def _added(tables):
+    """One row per code."""
+    return pa.concat_tables(tables).group_by("code", use_threads=False).aggregate([("n", "sum")]).rename_columns(["code", "n"])
+
+
+def _contents(table):
+    """The distinct runs and words of a group of texts, and how often they occur in its training texts."""
+    group, learn = table.column("group")[0], table.column("learn").to_numpy()
+    runs, known = [], [pa.table({"code": [END_WORD], "n": [int(learn.sum())]})]
+    for words in split_words(table.column("text"), lower=True):
+        run, _, symbols = _runs(words)
+        runs += _counted(run, np.repeat(learn[words.rows], symbols))
+        known += _counted(words.hashes.view(np.int64), np.repeat(learn[words.rows], words.counts))
+        if len(runs) > MERGED:
+            runs, known = [_added(runs)], [_added(known)]
+    parts = []
+    # In order, codes take less room on disk.
+    for is_word, part in ((False, _added(runs).sort_by("code")), (True, _added(known).sort_by("code"))):
+        parts.append(pa.table({"group": pa.repeat(group, len(part)), "is_word": pa.repeat(is_word, len(part)), "code": part["code"], "n": part["n"]}))
+    return pa.concat_tables(parts)
 
 
 def suffix_tree(runs):
@@ -99,99 +117,21 @@ def suffix_tree(runs):
     return tree
 
 
-def lexicon(docs, learn):
-    """Every word of the texts: its hash ``word``, how often it is ``seen``, its count ``n`` in the training texts and the tree's log10 probability ``log``."""
-    found = docs.select("text", learn.alias("learn")).mapInArrow(_vocabulary, "spelled binary, word long, seen long, n long")
-    found = stored(found.groupBy("spelled", "word").agg(F.sum("seen").alias("seen"), F.sum("n").alias("n")), "vocabulary")
-    runs = found.select("spelled", "word", "n").mapInArrow(_runs, "word long, n long, run long")
-    tree = stored(suffix_tree(runs.groupBy("run").agg(F.sum("n").alias("n"))), "suffix_tree")
-    chances = runs.select("word", "run").join(tree, "run").groupBy("word").agg(F.sum(F.log10("p")).alias("log"))
-    return stored(found.select("word", "seen", "n").join(chances, "word"), "lexicon")
-
-
-_PACKED = "bucket int, id array<long>, keys array<long>, n_tokens array<long>, known array<long>, logs array<double>, scores array<double>, owners binary, sizes binary, words binary"
-
-
-def _dealt(frequent, buckets):
-    """Per slice: a row with what its frequent words add to each text, and rows of its rarer words dealt by hash."""
-
-    def run(batches):
-        common, counts, chances = frequent.value
-        names = [part.split()[0] for part in _PACKED.split(", ")]
-        kinds = [pa.int32(), *[pa.list_(pa.int64())] * 4, *[pa.list_(pa.float64())] * 2, *[pa.binary()] * 3]
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for words in split_words(batch.column(2), lower=True):
-                texts, own = len(words.counts), keys[words.rows]
-                spot = np.minimum(np.searchsorted(common, words.hashes), len(common) - 1)
-                is_common = common[spot] == words.hashes
-                text = np.repeat(np.arange(texts), words.counts)
-                end = np.searchsorted(common, np.uint64(END_WORD))
-                added = [np.bincount(text, np.where(is_common, x[spot], 0), texts) + x[end] for x in (counts > 0, np.log10(counts + 1), chances)]
-                rows = [(int(own[0] % buckets), batch.column(1)[words.rows].to_pylist(), own, words.counts + 1, added[0].astype(np.int64), *added[1:], *[b""] * 3)]
-                rare = np.flatnonzero(~is_common)
-                dealt = (words.hashes[rare] % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort((text[rare], dealt))
-                rare, dealt = rare[order], dealt[order]
-                edges = np.append(np.unique(dealt, return_index=True)[1], len(dealt))
-                for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-                    owners, sizes = np.unique(text[rare[a:b]], return_counts=True)
-                    rows.append((int(dealt[a]), *[[]] * 6, own[owners].tobytes(), sizes.astype(np.int32).tobytes(), words.hashes[rare[a:b]].tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
-
-    return run
-
-
-def _looked_up(buckets):
-    """Within a bucket, look up the rarer words and give every text its share of the sums."""
-
-    def run(table, words):
-        out, owners, hashes = [[], [], [], [], [], []], [], []
-        for row in table.to_pylist():
-            if row["keys"]:
-                for column, name in zip(out, ("keys", "id", "n_tokens", "known", "logs", "scores"), strict=True):
-                    column.extend(row[name])
-                continue
-            owners.append(np.repeat(np.frombuffer(row["owners"], np.int64), np.frombuffer(row["sizes"], np.int32)))
-            hashes.append(np.frombuffer(row["words"], np.int64))
-        if owners:
-            known = words.column("word").to_numpy()
-            order = np.argsort(known)
-            spot = order[np.searchsorted(known, np.concatenate(hashes), sorter=order)]
-            count, chance = words.column("n").to_numpy()[spot], words.column("log").to_numpy()[spot]
-            texts, at = np.unique(np.concatenate(owners), return_inverse=True)
-            shares = (texts, [None] * len(texts), [0] * len(texts), np.bincount(at, count > 0).astype(int), np.bincount(at, np.log10(count + 1)), np.bincount(at, chance))
-            for column, share in zip(out, shares, strict=True):
-                column.extend(share)
-        return _homes(out, buckets)
-
-    return run
-
-
-_PARTS = "home int, key array<long>, doc_id array<long>, n_tokens array<long>, n_known array<long>, logs array<double>, score array<double>"
-
-
-def _homes(columns, buckets):
-    """Pack the shares of all texts by the group that adds them up."""
-    kinds = [pa.int64()] * 4 + [pa.float64()] * 2
-    arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-    home = (mix(np.array(columns[0], np.int64).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(home, kind="stable")
-    homes, at = np.unique(home[order], return_index=True)
-    offsets = pa.array(np.append(at, len(home)).astype(np.int32))
-    return pa.table([pa.array(homes.astype(np.int32)), *(pa.ListArray.from_arrays(offsets, a.take(pa.array(order))) for a in arrays)], names=[part.split()[0] for part in _PARTS.split(", ")])
-
-
-def _added(table):
-    """One row per text from its shares."""
-    columns = {c: table.column(c).combine_chunks().flatten() for c in table.column_names[1:]}
-    key, at = np.unique(columns["key"].to_numpy(), return_inverse=True)
-    ids = columns["doc_id"]
-    given = np.flatnonzero(ids.is_valid().to_numpy(zero_copy_only=False))
-    doc_id, known = np.zeros(len(key), np.int64), np.zeros(len(key), bool)
-    doc_id[at[given]], known[at[given]] = ids.take(pa.array(given)).to_numpy(), True
-    sums = {c: np.bincount(at, columns[c].to_numpy(), len(key)) for c in ("n_tokens", "n_known", "logs", "score")}
-    return pa.table({"doc_id": pa.array(doc_id, mask=~known), "n_tokens": sums["n_tokens"].astype(np.int64), "n_known": sums["n_known"].astype(np.int64), "logs": sums["logs"], "score": sums["score"]})
+def _scored(texts, values):
+    """Add up the values of the runs and words of each text."""
+    is_word, code, value = (values[name].to_numpy() for name in ("is_word", "code", "value"))
+    (known, logs), (runs, chances) = ((pd.Index(code[side]), value[side]) for side in (is_word, ~is_word))
+    end = logs[known.get_loc(END_WORD)]
+    found = []
+    for words in split_words(texts["text"], lower=True):
+        run, starts, _ = _runs(words)
+        text = np.repeat(np.arange(len(words.counts)), words.counts)
+        log = logs[known.get_indexer(words.hashes.view(np.int64))]
+        n_known, log = (np.bincount(text, x, len(words.counts)) + y for x, y in ((log > 0, end > 0), (log, end)))
+        score = np.add.reduceat(chances[runs.get_indexer(run)], starts)
+        found.append((words.counts + 1, n_known.astype(np.int64), log, score))
+    columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+    return pa.table([texts["doc_id"], *columns], names=["doc_id", "n_tokens", "n_known", "logs", "score"])
 
 
 def score_texts(docs, learn):
@@ -203,21 +143,19 @@ def score_texts(docs, learn):
     or empty text is its end alone. Repeated rows and ids are scored one by
     one. Without training rows every symbol has probability 1/256.
     """
-    learn = F.coalesce(learn, F.lit(False))
-    buckets = int(1 + text_bytes(docs) // GROUP_BYTES)
-    words = lexicon(docs, learn)
-    size = words.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("seen"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    # At most 1 / SHARE words are this frequent, so none of the others loads a single bucket.
-    frequent = words.where((F.col("seen") > size.seen * SHARE) | (F.col("word") == END_WORD)).toPandas()
-    common = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(common)
-    frequent = docs.sparkSession.sparkContext.broadcast((common[order], frequent["n"].to_numpy(np.int64)[order], frequent["log"].to_numpy(float)[order]))
-    rows = docs.select(F.monotonically_increasing_id().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    dealt = rows.mapInArrow(_dealt(frequent, buckets), _PACKED).repartition(buckets, "bucket").groupBy("bucket")
-    # The remainder of the hash as an unsigned number.
-    bucket = F.pmod(F.pmod("word", F.lit(buckets)) + F.when(F.col("word") < 0, (1 << 64) % buckets).otherwise(0), F.lit(buckets)).cast("int")
-    known = words.withColumn("bucket", bucket).repartition(buckets, "bucket").groupBy("bucket")
-    parts = dealt.cogroup(known).applyInArrow(_looked_up(buckets), _PARTS)
-    whole = parts.repartition(buckets, "home").groupBy("home").applyInArrow(_added, "doc_id long, n_tokens long, n_known long, logs double, score double")
+    groups = int(1 + text_bytes(docs) // GROUP_BYTES)
+    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int").alias("group")
+    texts = docs.select(group, F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), "text").repartitionById(groups, "group")
+    contents = texts.select("group", "learn", "text").groupBy("group").applyInArrow(_contents, "group int, is_word boolean, code long, n long")
+    contents = stored(contents, "contents")
+    counts = stored(contents.groupBy("is_word", "code").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where("is_word")
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
+    tree = suffix_tree(counts.where(~F.col("is_word")).select(F.col("code").alias("run"), "n"))
+    values = tree.select(F.lit(False).alias("is_word"), F.col("run").alias("code"), F.log10("p").alias("value"))
+    values = stored(values.unionByName(words.select("is_word", "code", F.log10(F.col("n") + 1).alias("value"))), "values")
+    needed = stored(contents.select("group", "is_word", "code").join(values, ["is_word", "code"]).select("group", "is_word", "code", "value"), "needed")
+    pairs = texts.select("group", "doc_id", "text").groupBy("group").cogroup(needed.repartitionById(groups, "group").groupBy("group"))
+    whole = pairs.applyInArrow(_scored, "doc_id long, n_tokens long, n_known long, logs double, score double")
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(size.n + size.v + 1)))
     return whole.select("doc_id", "n_tokens", "n_known", F.lit(size.n).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
