@@ -109,3 +109,29 @@ def test_components_with_a_hot_key(spark):
         else:
             owner[k] = n
     assert comps == {n: find(n) for n, _ in edges}
+
+
+def test_each_round_has_less_left_to_merge(spark, monkeypatch):
+    from vetta.operators import clusters
+
+    # Many pairs that are merged at once, and one long chain that needs several rounds.
+    edges = [(i, f"pair{i // 2}") for i in range(1000, 3000)]
+    edges += [(i, f"k{i}") for i in range(200)] + [(i + 1, f"k{i}") for i in range(200)]
+    sizes, stored = [], clusters.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "component-links":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(clusters, "stored", counted)
+    comps = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "node bigint, key string")).collect()}
+    assert comps == {n: n // 2 * 2 if n >= 1000 else 0 for n, _ in edges}
+    assert sizes[1] <= 400 < sizes[0] and sizes[-1] == 0
+    assert all(later < earlier for earlier, later in zip(sizes, sizes[1:]))
+
+
+def test_ids_that_are_text(spark):
+    df = spark.createDataFrame([("b", 1), ("c", 1), ("c", 2), ("a", 2), ("d", 3), (None, 3), ("e", None)], "node string, key int")
+    assert {tuple(r) for r in connected_components(df).collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d")}

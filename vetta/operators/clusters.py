@@ -3,55 +3,88 @@
 Records and keys form a bipartite graph: each record points to its keys,
 never to the other records holding the same key, so a key shared by a third
 of all rows costs one edge per row instead of a quadratic number of pairs.
-Components are found by minimum-label propagation: every record starts
-with its own id as label, a key takes the smallest label of its records,
-a record the smallest label of its keys, and a record's label also jumps to
-the label of the record it names (pointer jumping), which shortens long
-chains. Rounds repeat until no label changes; labels only decrease, so this
-ends. The per-key minimum is a partial aggregate (a hot key collapses inside
-each task); the lookup back from a key to its rows is a salted join, so a
-key holding a third of the rows is spread over many tasks. Each round's labels are checkpointed to the shared checkpoint folder,
-which cuts the lineage and survives executor loss.
+
+Each round merges records and goes on with what is left. A key passes to the
+record that comes first among its records, and each record merges into the
+first of those it reaches through its keys. Keys whose records have all become
+one are finished and drop out, so the graph shrinks by a good part every round
+and later rounds cost little. Records are ordered by a scrambled id, since long
+chains of rising ids would otherwise merge one link at a time. At the end the
+merges are followed back from the last to the first.
+
+The first record of a key is a partial aggregate (a hot key collapses inside
+each task); every lookup back is a salted join, so a key or a component that
+holds a third of the rows is spread over many tasks. Each round's tables are
+written to the shared checkpoint folder and survive executor loss.
 """
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vetta.llm.steps import stored
+from vetta.operators.skew import salted_join
+
+# Rows up to which no key is hot (see :func:`vetta.operators.skew.hot_keys`).
+SMALL = 100_000
+
+
+def _scrambled(df, name):
+    """A value that is different for every id and in no order: XXH64 maps whole numbers one to one; other ids go along."""
+    hashed = F.xxhash64(name)
+    return hashed if isinstance(df.schema[name].dataType, T.IntegralType) else F.struct(hashed, name)
+
+
+def _looked_up(big, small, key, salt_by, salts, how="inner"):
+    """:func:`salted_join`, or a plain join where ``big``, a stored table, is too small to have a hot key."""
+    if big.count() <= SMALL:
+        return big.join(small, key, how)
+    return salted_join(big, small, key, salt_by, salts, how)
+
 
-from vetta.operators.skew import hot_keys, salt_large_side, salted_join
-from vetta.storage import cut_lineage
+def _followed(moves, later, salts):
+    """``moves`` (columns ``vertex``, ``to``) with ``to`` moved on by ``later``, where that has a row for it."""
+    later = later.select(F.col("vertex").alias("to"), F.col("to").alias("next"))
+    return _looked_up(moves, later, "to", "vertex", salts, "left").select("vertex", F.coalesce("next", "to").alias("to"))
 
 
 def connected_components(node_keys, max_rounds=None, salts=64):
     """Components of ``node_keys`` (columns ``node``, ``key``): ``node, component`` (smallest node id).
 
     Nodes without keys do not appear. ``max_rounds`` only guards against a
-    runaway loop; by default the rounds run until nothing changes. The
-    lookup from a key back to its rows is a salted join over keys found hot
-    once, up front; the pointer-jumping lookup (one row per label on the
-    small side) leaves a large component's label to adaptive skew splitting.
+    runaway loop; by default the rounds run until nothing is left to merge.
     """
-    edges = cut_lineage(node_keys.select("node", "key").distinct())
-    hot = cut_lineage(hot_keys(edges, "key"))
-    salted_edges = cut_lineage(salt_large_side(edges, "key", "node", hot, salts))
-    labels = cut_lineage(edges.groupBy("node").agg(F.col("node").alias("label")))
-    rounds = 0
-    while True:
+    edges = node_keys.where("node is not null and key is not null")
+    edges = stored(edges.select("node", _scrambled(edges, "node").alias("vertex"), "key"), "component-edges")
+    firsts = edges.groupBy("key").agg(F.min("vertex").alias("first"))
+    links = stored(_looked_up(edges, firsts, "key", "vertex", salts).select("node", "vertex", "first"), "component-links")
+    start = stored(links.groupBy("node", "vertex").agg(F.min("first").alias("to")), "component-nodes")
+    links, moves = links.select("vertex", "first"), start.select("vertex", "to")
+    merges, rounds = [], 1
+    while max_rounds is None or rounds < max_rounds:
         rounds += 1
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = salted_join(salted_edges, key_label, "key", "node", salts, hot=hot).groupBy("node").agg(F.min("klabel").alias("new"))
-        step = labels.join(via_keys, "node").select("node", F.col("label").alias("old"), F.least("label", "new").alias("label"))
-        # Pointer jumping: take the label of the node named by the label, when smaller.
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("hop", "label")).alias("label")
-        )
-        new_labels = cut_lineage(jumped.select("node", "label", (F.col("label") < F.col("old")).alias("changed")))
-        changed = new_labels.where(F.col("changed")).limit(1).count()
-        labels = new_labels.drop("changed")
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            return labels.select("node", F.col("label").alias("component"))
+        # The record that a key passed to now stands for the key.
+        edges = _looked_up(links, moves, "vertex", "first", salts)
+        edges = stored(edges.select(F.col("to").alias("vertex"), F.col("first").alias("key")).distinct(), "component-edges")
+        firsts = edges.groupBy("key").agg(F.min("vertex").alias("first"), F.max("vertex").alias("last")).where(F.col("first") < F.col("last"))
+        links = stored(_looked_up(edges, firsts, "key", "vertex", salts).select("vertex", "first"), "component-links")
+        if links.isEmpty():
+            break
+        moves = stored(links.groupBy("vertex").agg(F.min("first").alias("to")), "component-moves")
+        merges.append(moves)
+    # The last merges are the fewest, so they are followed back from there; the nodes are looked up once, at the end.
+    places = None
+    for moves in reversed(merges):
+        places = moves if places is None else stored(_followed(moves, places, salts), "component-places")
+    ends = stored(start.groupBy(F.col("to").alias("vertex")).agg(F.min("node").alias("node"), F.any_value("to").alias("to")), "component-ends")
+    if places is not None:
+        places = places.withColumnRenamed("to", "end")
+        ends = stored(ends.join(places, "vertex", "left").select("vertex", "node", F.coalesce("end", "to").alias("to")), "component-ends")
+    smallest = ends.groupBy("to").agg(F.min("node").alias("component"))
+    ends = _looked_up(ends, smallest, "to", "vertex", salts).select(F.col("vertex").alias("to"), "component")
+    return stored(_looked_up(start, ends, "to", "node", salts).select("node", "component"), "components")
 
 
 def components_with_size(components, min_size=2):
     """Add ``size`` (nodes per component) and keep components of at least ``min_size``."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return components.join(sizes, "component").where(F.col("size") >= min_size)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_size)
+    return _looked_up(components, sizes, "component", "node", 64)

@@ -183,11 +183,9 @@ def contact_duplicate_clusters(spark, base_dir):
     from vetta.operators.clusters import components_with_size, connected_components
 
     df = _contacts(spark, base_dir)
-    keys = F.array(
-        F.when(email_key("email").isNotNull(), F.concat(F.lit("e:"), email_key("email"))),
-        F.when(phone_key("phone").isNotNull(), F.concat(F.lit("p:"), phone_key("phone"))),
-    )
-    node_keys = df.select(F.col("row_id").alias("node"), F.explode(F.array_compact(keys)).alias("key"))
+    # A missing email or phone gives a null key, which links nothing.
+    keys = F.array(F.concat(F.lit("e:"), email_key("email")), F.concat(F.lit("p:"), phone_key("phone")))
+    node_keys = df.select(F.col("row_id").alias("node"), F.explode(keys).alias("key"))
     comps = components_with_size(connected_components(node_keys))
     return comps.select(
         F.col("node").alias("row_id"), F.col("component").alias("cluster_id"), F.col("size").cast("bigint").alias("cluster_size")
