@@ -314,3 +314,15 @@ def test_default_thresholds():
     from vetta.operators.engine import Rule
 
     assert (Rule(1, "a", "unique", ("x",)).threshold, Rule(1, "a", "regex", ("x",)).threshold) == (0.0, 0.05)
+
+
+def test_only_date_columns_are_compared_as_dates(spark, monkeypatch):
+    from vetta.operators import suggest
+
+    rows = [(i, f"word {i}", f"2024-01-{i + 1:02d}", f" 2024-02-{i + 1:02d} 10:00") for i in range(20)]
+    df = spark.createDataFrame(rows, "row_id bigint, note string, ordered string, shipped string")
+    compared, date_order = [], suggest._date_order
+    monkeypatch.setattr(suggest, "_date_order", lambda df, cols, keys: compared.extend(cols) or date_order(df, cols, keys))
+    rules = suggest.suggest_rules(df, ["note", "ordered", "shipped"]).where("rule_type = 'cross_column'").collect()
+    assert compared == ["ordered", "shipped"]
+    assert [r["target_columns"] for r in rules] == [["shipped", "ordered"]]

@@ -87,7 +87,7 @@ def _numeric_evidence(df, cols, keys):
     return bounds, found.select(*keys, F.inline(F.array(*related))) if pairs else None
 
 
-def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None, counts=None):
+def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None, counts=None, types=None):
     """Proposed rule table over ``cols``.
 
     Columns: *keys, rule_id, rule_category, rule_type, target_columns,
@@ -105,7 +105,8 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
     dq_01, dq_02... per group by first target position, rule type and targets.
     ``allowed`` (keys plus an ``allowed`` array of column names) limits each
     group's rules to targets it promises, before numbering. ``counts`` is an
-    existing value-count aggregate of ``df`` over ``cols`` and ``keys``.
+    existing value-count aggregate of ``df`` over ``cols`` and ``keys``, and
+    ``types`` an existing result of :func:`semantic_types` for them.
     """
     cols = list(cols)
     spark = df.sparkSession
@@ -120,7 +121,8 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
 
     text, numbers = of_type(T.StringType), of_type(T.NumericType)
     dated = of_type(T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
-    types = semantic_types(df, dated, keys, min_share, counts=counts) if dated else None
+    if types is None and dated:
+        types = cut_lineage(semantic_types(df, dated, keys, min_share, counts=counts))
     is_text = F.col("column_name").isin(text)
     countable = F.col("column_name").isin(of_type(T.StringType, T.IntegralType))
     none = F.array().cast("array<struct<name:string,value:string>>")
@@ -157,7 +159,9 @@ def suggest_rules(df, cols, keys=(), min_share=0.8, pair_share=0.8, allowed=None
         if related is not None:
             around = _params(min=F.col("r") - 0.1, max=F.col("r") + 0.1)
             parts.append(rule(related.where(F.abs("r") >= 0.8), "correlation_check", "low", F.col("pair"), params=around))
-    order = _date_order(df, dated, keys)
+    # Only columns that hold dates in some group are read as dates and compared.
+    found = {r["column_name"] for r in types.where(F.col("semantic_type") == "date").select("column_name").distinct().collect()} if dated else ()
+    order = _date_order(df, [c for c in dated if c in found], keys)
     if order is not None:
         dates = types.where(F.col("semantic_type") == "date").select(*keys, "column_name")
         pairs = (
